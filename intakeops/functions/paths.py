@@ -61,3 +61,15 @@ def ancestors_of(path: str | Column = "rel_path") -> Column:
         n > 1,
         F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.array_join(F.slice(parts, 1, i), "/")),
     ).otherwise(F.array().cast("array<string>"))
+
+
+def self_and_ancestors_of(path: str | Column = "rel_path") -> Column:
+    """The entry's own path followed by its proper ancestors."""
+    return F.concat(F.array(_c(path)), ancestors_of(path))
+
+
+def strip_prefix(path: str | Column, prefix: str | Column) -> Column:
+    """``path`` without its first ``length(prefix)`` characters."""
+    p = _c(path)
+    pre = _c(prefix)
+    return F.substring(p, F.length(pre) + 1, F.length(p))
