@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -48,24 +48,22 @@ def starts_with_any(col: str | Column, prefixes: Iterable[str]) -> Column:
     return cond
 
 
-def ancestors_of(path: str | Column = "rel_path") -> Column:
-    """Array of the proper ancestor paths of an entry, nearest last.
+def explode_ancestors(df: DataFrame, path_col: str = "rel_path", out_col: str = "ancestor",
+                      include_self: bool = False) -> DataFrame:
+    """One row per (entry, proper ancestor path) — plus the entry itself with ``include_self``.
 
-    ``a/b/c`` gives ``[a, a/b]``.  Exploding it turns "lies below folder X"
-    into an equi-join on the ancestor path, which hash-partitions, instead of
-    a prefix comparison that only a nested-loop join can evaluate.
+    ``a/b/c`` gives ancestors ``a`` and ``a/b``.  Joining on the exploded
+    ancestor turns "lies below folder X" into an equi-join, which
+    hash-partitions, instead of a prefix comparison that only a nested-loop
+    join can evaluate.  Built from ``sequence`` and ``substring_index``, so it
+    stays in generated code.
     """
-    parts = F.split(_c(path), "/")
-    n = F.size(parts)
-    return F.when(
-        n > 1,
-        F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.array_join(F.slice(parts, 1, i), "/")),
-    ).otherwise(F.array().cast("array<string>"))
-
-
-def self_and_ancestors_of(path: str | Column = "rel_path") -> Column:
-    """The entry's own path followed by its proper ancestors."""
-    return F.concat(F.array(_c(path)), ancestors_of(path))
+    p = F.col(path_col)
+    top = depth_of(p) if include_self else depth_of(p) - 1
+    rows = df if include_self else df.filter(F.instr(p, "/") > 0)
+    return rows.withColumn("_i", F.explode(F.sequence(F.lit(1), top))).withColumn(
+        out_col, F.call_function("substring_index", p, F.lit("/"), F.col("_i"))
+    ).drop("_i")
 
 
 def strip_prefix(path: str | Column, prefix: str | Column) -> Column:

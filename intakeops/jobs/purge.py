@@ -79,8 +79,8 @@ def batch_clear_down(spark: SparkSession, source: str, as_of: dt.datetime = C.DE
     """Per-table counts of the nightly purge; with ``publish_to``, also publish the new version.
 
     Without ``publish_to`` nothing is written: the counts are the plan.  With
-    it, survivors are written under ``publish_to`` and its ``CURRENT`` pointer
-    is switched, so ``publish_to`` becomes the source of the next run.
+    it, survivors are written under ``publish_to`` as a new committed version,
+    so ``publish_to`` becomes the source of the next run.
     """
     if publish_to is not None:
         return purge_commit.publish_purge(spark, source, publish_to, as_of, days)

@@ -7,12 +7,12 @@ Steps, each safe to repeat:
    if executors are lost and stages recompute;
 2. the surviving rows of every purged table (all columns, known or not) are
    written to a fresh version folder;
-3. one manifest naming every table's path is written and the ``CURRENT``
-   pointer is switched to it by a rename.
+3. one manifest naming every table's path is written and committed (see
+   ``intakeops.plans.versions``).
 
 Until step 3 the previous version stays live; a stopped run is simply run
 again.  After step 3 a rerun finds nothing left to purge.  Purged rows remain
-in the previous version's files until ``drop_version`` removes them.
+in the previous version's files until the storage's retention removes them.
 """
 
 from __future__ import annotations

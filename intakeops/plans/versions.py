@@ -1,15 +1,20 @@
-"""Table versions of a source, switched by one pointer file.
+"""Table versions of a source, switched by one commit marker.
 
 Parquet has no multi-table transactions, so a purge that rewrites seven tables
-publishes them as one new *version*: the new datasets are written first under
-``<source>/_versions/<n>/``, then a manifest listing every table's path is
-written, and finally the ``CURRENT`` pointer is replaced by a rename.  Readers
-resolve tables through the pointer, so they see either the old version or the
-new one, never a mix.  A failure before the rename leaves the old version
-live and readable.  One writer at a time is assumed.
-
-File operations go through the Hadoop FileSystem API of the session, so the
-same code works on local disks, HDFS and object stores.
+publishes them as one new *version*:
+
+1. the new datasets are written under ``<source>/_versions/<n>/``;
+2. a manifest ``_versions/manifest-<n>.json`` lists every table's path;
+3. the empty marker ``_versions/COMMITTED-<n>`` is created.
+
+Readers take the highest committed version, so they see either the old
+version or the new one, never a mix.  A failure before step 3 leaves the old
+version live and readable; a rerun writes the same version again.  Nothing
+is ever renamed over or deleted, and one writer at a time is assumed.  Files
+of superseded versions stay until the storage's own retention removes them.
+
+File operations use the Hadoop FileSystem API of the session, so the same
+code works on local disks, HDFS and object stores.
 """
 
 from __future__ import annotations
@@ -18,8 +23,8 @@ import json
 
 from pyspark.sql import SparkSession
 
-POINTER = "CURRENT"
 VERSIONS_DIR = "_versions"
+COMMIT_PREFIX = "COMMITTED-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -57,28 +62,30 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Move ``src`` onto ``dst``, replacing it."""
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    if fs.exists(d):
-        fs.delete(d, False)
-    if not fs.rename(s, d):
-        raise OSError(f"could not rename {src} to {dst}")
+def committed_versions(spark: SparkSession, source: str) -> list[int]:
+    root = f"{source.rstrip('/')}/{VERSIONS_DIR}"
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith(COMMIT_PREFIX) and name[len(COMMIT_PREFIX):].isdigit():
+            out.append(int(name[len(COMMIT_PREFIX):]))
+    return sorted(out)
 
 
 def current_manifest(spark: SparkSession, source: str) -> dict | None:
-    """The manifest of the live version, or None for a plain source."""
-    pointer = f"{source.rstrip('/')}/{POINTER}"
-    if not exists(spark, pointer):
+    """The manifest of the newest committed version, or None for a plain source."""
+    done = committed_versions(spark, source)
+    if not done:
         return None
-    name = read_text(spark, pointer).strip()
-    return json.loads(read_text(spark, f"{source.rstrip('/')}/{VERSIONS_DIR}/{name}"))
+    return json.loads(read_text(spark, f"{source.rstrip('/')}/{VERSIONS_DIR}/manifest-{done[-1]}.json"))
 
 
 def next_version(spark: SparkSession, source: str) -> int:
-    manifest = current_manifest(spark, source)
-    return 1 if manifest is None else int(manifest["version"]) + 1
+    done = committed_versions(spark, source)
+    return (done[-1] if done else 0) + 1
 
 
 def version_dir(source: str, version: int) -> str:
@@ -86,16 +93,13 @@ def version_dir(source: str, version: int) -> str:
 
 
 def publish(spark: SparkSession, source: str, version: int, tables: dict[str, str], base: dict[str, str]) -> dict:
-    """Write the manifest of ``version`` and switch the pointer to it.
+    """Write the manifest of ``version`` and commit it.
 
     ``tables`` maps each rewritten table to its new path; ``base`` gives the
     paths of every other table, which the new version shares unchanged.
     """
-    root = source.rstrip("/")
+    root = f"{source.rstrip('/')}/{VERSIONS_DIR}"
     manifest = {"version": version, "tables": {**base, **tables}}
-    name = f"manifest-{version}.json"
-    write_text(spark, f"{root}/{VERSIONS_DIR}/{name}", json.dumps(manifest, sort_keys=True))
-    tmp = f"{root}/{VERSIONS_DIR}/.{POINTER}-{version}"
-    write_text(spark, tmp, name)
-    rename(spark, tmp, f"{root}/{POINTER}")
+    write_text(spark, f"{root}/manifest-{version}.json", json.dumps(manifest, sort_keys=True))
+    write_text(spark, f"{root}/{COMMIT_PREFIX}{version}", "")
     return manifest

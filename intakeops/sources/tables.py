@@ -2,9 +2,8 @@
 
 A *source* is a directory holding one Parquet dataset per table,
 ``<source>/<table>.parquet``.  A source that has been through a published
-purge also holds a ``CURRENT`` pointer naming the manifest of the live
-version; tables are then read from the paths that manifest lists (see
-``intakeops.plans.versions``).
+purge also holds committed versions; tables are then read from the paths the
+newest committed manifest lists (see ``intakeops.plans.versions``).
 
 Reading never casts: a dataset that lacks a declared column, or stores one
 with another type, fails with ``SchemaMismatch``.  Columns the declaration
