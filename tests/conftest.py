@@ -92,3 +92,15 @@ def assert_same_rows(df, source: str, sql: str, ordered: bool = False):
         got, expected = sorted(got), sorted(expected)
     assert len(got) == len(expected), (len(got), len(expected))
     assert got == expected
+
+
+def frame(spark, table: str, rows: list[tuple]):
+    """A DataFrame of ``rows`` with the declared schema of ``table``."""
+    return spark.createDataFrame(rows, TABLE_SCHEMAS[table])
+
+
+def write_source(spark, folder: str, tables: dict[str, list[tuple]]) -> str:
+    """Write small tables as a source folder of Parquet datasets; return the folder."""
+    for name, rows in tables.items():
+        frame(spark, name, rows).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
