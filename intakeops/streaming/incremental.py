@@ -24,6 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intakeops import config as C
 from intakeops.config import RoutingFlags
 from intakeops.functions.joins import bounded_broadcast
 from intakeops.operators import routing as RO
@@ -130,7 +131,9 @@ def intake_routing_stream(spark: SparkSession, source: str, state_dir: str | Non
 
     Every micro-batch appends its listing rows to the state's inventory, then
     routes the markers that arrived and were not routed before, over the
-    inventory seen so far.  Routed batches are recorded per micro-batch; a
+    inventory seen so far.  Only the areas routing reads (pre-OCR and the OCR
+    queues) are kept, so the state grows with the work in flight rather than
+    with every stored file.  Routed batches are recorded per micro-batch; a
     replayed micro-batch rewrites the same record.
     """
     state = state_folder(spark, "intake_routing", state_dir)
@@ -148,8 +151,9 @@ def intake_routing_stream(spark: SparkSession, source: str, state_dir: str | Non
         summary.select(*[c.split()[0] for c in ROUTED_SCHEMA.split(", ")]).write.mode("overwrite") \
             .parquet(f"{routed}/epoch={epoch_id}")
 
+    areas = [C.PRE_OCR, *C.OCR_QUEUES]
     query = (
-        stream_table(spark, source, "file_inventory", max_files=1).writeStream
+        stream_table(spark, source, "file_inventory", max_files=1).filter(F.col("area").isin(areas)).writeStream
         .foreachBatch(route)
         .option("checkpointLocation", f"{state}/checkpoint")
         .trigger(availableNow=True)
