@@ -29,7 +29,7 @@ from intakeops.config import RoutingFlags
 from intakeops.functions.joins import bounded_broadcast
 from intakeops.operators import routing as RO
 from intakeops.operators.reports import _identified
-from intakeops.plans import versions
+from intakeops.plans import file_plan, versions
 from intakeops.schemas import TABLE_SCHEMAS
 from intakeops.session import checkpoint_dir
 from intakeops.sources.feed import KEY, parse_review_feed, review_ledger
@@ -126,7 +126,8 @@ ROUTED_SCHEMA = ("batch_path string, batch_name string, documents bigint, to_pos
 
 
 def intake_routing_stream(spark: SparkSession, source: str, state_dir: str | None = None,
-                          flags: RoutingFlags = RoutingFlags()) -> DataFrame:
+                          flags: RoutingFlags = RoutingFlags(), roots: dict[str, str] | None = None,
+                          dry_run: bool = True) -> DataFrame:
     """Route each ready batch exactly once as folder-listing rows stream in.
 
     Every micro-batch appends its listing rows to the state's inventory, then
@@ -135,6 +136,11 @@ def intake_routing_stream(spark: SparkSession, source: str, state_dir: str | Non
     queues) are kept, so the state grows with the work in flight rather than
     with every stored file.  Routed batches are recorded per micro-batch; a
     replayed micro-batch rewrites the same record.
+
+    With ``roots``, each micro-batch also carries out the file plan of the
+    batches it routed (``dry_run=False`` to touch files); statuses are kept
+    under the state folder per micro-batch.  Plan actions are repeatable, so
+    a replayed micro-batch completes rather than repeats them.
     """
     state = state_folder(spark, "intake_routing", state_dir)
     inventory, routed = f"{state}/inventory", f"{state}/routed"
@@ -147,8 +153,11 @@ def intake_routing_stream(spark: SparkSession, source: str, state_dir: str | Non
         if versions.exists(spark, routed):
             done = spark.read.parquet(routed).filter(F.col("epoch") < epoch_id).select("batch_path")
             ready = ready.join(done, "batch_path", "left_anti")
-        summary = RO.RoutingRun(seen, docinfo, flags, ready=ready).summary()
-        summary.select(*[c.split()[0] for c in ROUTED_SCHEMA.split(", ")]).write.mode("overwrite") \
+        run = RO.RoutingRun(seen, docinfo, flags, ready=ready)
+        if roots is not None:
+            file_plan.apply_file_plan(spark, file_plan.routing_plan(run), roots, dry_run=dry_run,
+                                      state_dir=f"{state}/plans/epoch={epoch_id}")
+        run.summary().select(*[c.split()[0] for c in ROUTED_SCHEMA.split(", ")]).write.mode("overwrite") \
             .parquet(f"{routed}/epoch={epoch_id}")
 
     areas = [C.PRE_OCR, *C.OCR_QUEUES]
