@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from intakeops import config as C
+from intakeops.functions import times
 from intakeops.operators import review as RV
 from intakeops.operators import snapshots as SN
 from intakeops.sources.feed import parse_review_feed, review_ledger
@@ -17,24 +18,29 @@ def review_feed_parse(spark: SparkSession, source: str) -> DataFrame:
     return parse_review_feed(Tables(spark, source).review_feed)
 
 
-def _new_docs(spark: SparkSession, source: str, as_of: dt.datetime) -> tuple[Tables, DataFrame]:
+def _new_docs(spark: SparkSession, source: str, as_of: dt.datetime,
+              feed: dt.datetime | None = None) -> tuple[Tables, DataFrame]:
     t = Tables(spark, source)
     parsed = parse_review_feed(t.review_feed)
-    return t, RV.review_new_documents(parsed, review_ledger(t.file_inventory), RV.latest_feed(parsed, as_of))
+    which = times.ts(feed) if feed is not None else RV.latest_feed(parsed, as_of)
+    return t, RV.review_new_documents(parsed, review_ledger(t.file_inventory), which)
 
 
-def review_queue_run(spark: SparkSession, source: str, as_of: dt.datetime = C.DEFAULT_AS_OF) -> DataFrame:
-    """Forms of the newest feed not sent to review before, with their work folders."""
-    return _new_docs(spark, source, as_of)[1]
+def review_queue_run(spark: SparkSession, source: str, as_of: dt.datetime = C.DEFAULT_AS_OF,
+                     feed: dt.datetime | None = None) -> DataFrame:
+    """Forms of one feed (default: the newest not after ``as_of``) not sent to review before."""
+    return _new_docs(spark, source, as_of, feed)[1]
 
 
-def review_image_manifest(spark: SparkSession, source: str, as_of: dt.datetime = C.DEFAULT_AS_OF) -> DataFrame:
-    t, docs = _new_docs(spark, source, as_of)
+def review_image_manifest(spark: SparkSession, source: str, as_of: dt.datetime = C.DEFAULT_AS_OF,
+                          feed: dt.datetime | None = None) -> DataFrame:
+    t, docs = _new_docs(spark, source, as_of, feed)
     return RV.review_image_manifest(docs, RV.store_images(t.file_inventory))
 
 
-def review_ledger_append(spark: SparkSession, source: str, as_of: dt.datetime = C.DEFAULT_AS_OF) -> DataFrame:
-    t, docs = _new_docs(spark, source, as_of)
+def review_ledger_append(spark: SparkSession, source: str, as_of: dt.datetime = C.DEFAULT_AS_OF,
+                         feed: dt.datetime | None = None) -> DataFrame:
+    t, docs = _new_docs(spark, source, as_of, feed)
     return RV.review_ledger_after(review_ledger(t.file_inventory), docs)
 
 

@@ -84,7 +84,8 @@ def test_review_run_records_keys_only_after_their_copies(spark, tmp_path):
             f"{src}/file_inventory.parquet")
 
     refresh_source()
-    first = run_review(spark, src, roots, as_of=T(2024, 3, 15, 12), dry_run=False)
+    first, invalid = run_review(spark, src, roots, as_of=T(2024, 3, 15, 12), dry_run=False)
+    assert invalid.count() == 0
     statuses = {(r.action, r.rel_path): r.status for r in first.collect()}
     assert statuses[("copy", "v0/day1/1/X1/0001.TIF")] == "done"
     assert statuses[("copy", "v0/day1/4/X4/0001.TIF")] == "failed"
@@ -93,6 +94,6 @@ def test_review_run_records_keys_only_after_their_copies(spark, tmp_path):
     assert os.path.isdir(tree / C.REVIEW_IMAGES / "1" / "X1") and os.path.isdir(tree / C.REVIEW_IMAGES / "3" / "X3")
     assert not os.path.exists(tree / C.REVIEW_IMAGES / "4" / "X4")
     refresh_source()
-    again = run_review(spark, src, roots, as_of=T(2024, 3, 15, 12), dry_run=False)
+    again, _ = run_review(spark, src, roots, feed=hour, dry_run=False)
     keys = {r.rel_path for r in again.filter("action = 'mkdir' AND area = 'review_work'").collect()}
     assert keys == {"4_X4_C4_AR01"}
