@@ -78,13 +78,15 @@ def batch_clear_down(spark: SparkSession, source: str, as_of: dt.datetime = C.DE
                      days: int = C.PURGE_DAYS, publish_to: str | None = None) -> DataFrame:
     """Per-table counts of the nightly purge; with ``publish_to``, also publish the new version.
 
-    Without ``publish_to`` nothing is written: the counts are the plan.  With
+    Without ``publish_to`` no table is written: the counts are the plan.  With
     it, survivors are written under ``publish_to`` as a new committed version,
-    so ``publish_to`` becomes the source of the next run.
+    so ``publish_to`` becomes the source of the next run.  Either way the key
+    sets are derived once and checkpointed, so the seven tables are counted
+    (or cut) against the same keys without re-deriving them per table.
     """
     if publish_to is not None:
         return purge_commit.publish_purge(spark, source, publish_to, as_of, days)
-    tables, _, keys = purge_commit.plan(spark, source, as_of, days)
+    tables, _, keys = purge_commit.plan(spark, source, as_of, days, freeze=True)
     return P.purge_counts(tables, keys)
 
 
