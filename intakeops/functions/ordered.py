@@ -19,16 +19,22 @@ rerun.  The sort key must be unique: collapse exact copies first.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from intakeops.session import checkpoint_dir
 
+# Functions of this module run inside Python workers; shipping them by value
+# lets executors run them without the package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
                   num_partitions: int | None = None) -> DataFrame:
