@@ -132,3 +132,35 @@ WHERE f.form_status = 17
   AND b.batch_name NOT LIKE 'EFS__%' AND b.batch_name NOT LIKE 'SC__%' AND b.batch_name NOT LIKE 'NI__%'
 ORDER BY f.form_barcode_date NULLS LAST, f.form_id
 """
+
+
+def scanner_daily_volume(spark: SparkSession, source: str) -> DataFrame:
+    """Batches scanned per scanner and day."""
+    return R.scanner_daily_volume(Tables(spark, source).batch)
+
+
+def form_status_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Forms per batch origin and status."""
+    t = Tables(spark, source)
+    return R.form_status_summary(t.form, t.envelope, t.batch, t.form_status_type)
+
+
+SCANNER_DAILY_VOLUME_SQL = """
+SELECT CAST(batch_scanned AS DATE) AS scan_date, batch_scanner_name, count(*) AS batches
+FROM batch GROUP BY 1, 2
+"""
+
+FORM_STATUS_SUMMARY_SQL = """
+WITH o AS (
+  SELECT coalesce(CASE WHEN b.batch_id IS NULL THEN NULL
+                       WHEN starts_with(b.batch_name, 'ENW_') THEN 'ENW' WHEN starts_with(b.batch_name, 'SC_') THEN 'SC'
+                       WHEN starts_with(b.batch_name, 'NI_') THEN 'NI' WHEN starts_with(b.batch_name, 'EFS_') THEN 'EFS'
+                       ELSE 'other' END, 'unknown') AS origin,
+         f.form_status
+  FROM form f LEFT JOIN envelope e ON f.form_envelope_id = e.envelope_id
+  LEFT JOIN batch b ON e.envelope_batch_id = b.batch_id
+)
+SELECT o.origin, o.form_status, t.form_status_type_description, count(*) AS forms
+FROM o LEFT JOIN form_status_type t ON o.form_status = t.form_status_type_id
+GROUP BY 1, 2, 3
+"""

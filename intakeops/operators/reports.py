@@ -155,3 +155,43 @@ def status_snapshot(form: DataFrame, envelope: DataFrame, batch: DataFrame, form
         )
         .orderBy(F.col("form_barcode_date").asc_nulls_last(), F.col("form_id").asc())
     )
+
+
+def batch_origin(name: F.Column) -> F.Column:
+    """Origin of a batch from its name prefix: 'ENW', 'SC', 'NI', 'EFS', or 'other'."""
+    return (
+        F.when(name.startswith("ENW_"), F.lit("ENW")).when(name.startswith("SC_"), F.lit("SC"))
+        .when(name.startswith("NI_"), F.lit("NI")).when(name.startswith("EFS_"), F.lit("EFS"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def scanner_daily_volume(batch: DataFrame) -> DataFrame:
+    """Batches scanned per scanner and calendar day, for capacity planning; a null scanner is one group."""
+    return batch.groupBy(
+        F.to_date("batch_scanned").alias("scan_date"), "batch_scanner_name"
+    ).agg(F.count(F.lit(1)).alias("batches"))
+
+
+def form_status_summary(form: DataFrame, envelope: DataFrame, batch: DataFrame,
+                        form_status_type: DataFrame) -> DataFrame:
+    """Forms per batch origin and status, with the status description where one exists.
+
+    Forms are counted per (envelope id, status) first, so the joins to
+    envelopes and batches see one row per envelope and status rather than
+    one per form; forms whose envelope or batch is missing count as origin
+    'unknown'.
+    """
+    per_env = form.groupBy("form_envelope_id", "form_status").agg(F.count(F.lit(1)).alias("n"))
+    env = envelope.select(F.col("envelope_id").alias("form_envelope_id"), "envelope_batch_id")
+    origins = batch.select(F.col("batch_id").alias("envelope_batch_id"), batch_origin(F.col("batch_name")).alias("origin"))
+    lookup = bounded_broadcast(form_status_type.select(
+        F.col("form_status_type_id").alias("form_status"), "form_status_type_description"))
+    return (
+        per_env.join(env, "form_envelope_id", "left")
+        .join(origins, "envelope_batch_id", "left")
+        .groupBy(F.coalesce(F.col("origin"), F.lit("unknown")).alias("origin"), "form_status")
+        .agg(F.sum("n").cast("bigint").alias("forms"))
+        .join(lookup, "form_status", "left")
+        .select("origin", "form_status", "form_status_type_description", "forms")
+    )
