@@ -14,7 +14,8 @@ final result once the source has been consumed.
 * ``review_key_stream``: each review key once, from its smallest line,
   remembered in the stream's state for ever, as seen keys never expire.
 * ``intake_routing_stream``: each ready batch routed once, when its marker
-  arrives, judged on the folder rows seen so far.
+  arrives, judged on the folder rows seen so far; the rows of routed
+  batches then leave the stream's state.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from intakeops import config as C
 from intakeops.config import RoutingFlags
+from intakeops.functions import paths
 from intakeops.functions.joins import bounded_broadcast
 from intakeops.operators import routing as RO
 from intakeops.operators.reports import _identified
@@ -125,17 +127,47 @@ ROUTED_SCHEMA = ("batch_path string, batch_name string, documents bigint, to_pos
                  "folder_action string, folder_dest string")
 
 
+def _epochs(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the ``epoch=<n>`` folders under ``folder``, ascending."""
+    fs, p = versions._fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    return sorted(int(n[6:]) for n in names if n.startswith("epoch=") and n[6:].isdigit())
+
+
+def _latest_row_per_entry(rows: DataFrame) -> DataFrame:
+    """One row per ``(area, rel_path)``: the one listed with the latest time (ties: largest)."""
+    newest = F.max(F.struct("mtime", "is_dir", "size_bytes")).alias("_r")
+    return rows.groupBy("area", "rel_path").agg(newest).select("area", "rel_path", "_r.is_dir", "_r.size_bytes",
+                                                                "_r.mtime")
+
+
+def _open_entries(seen: DataFrame, routed_paths: DataFrame) -> DataFrame:
+    """Listing rows still needed: pre-OCR rows outside every routed batch folder, and queue rows."""
+    pre = seen.filter(F.col("area") == C.PRE_OCR)
+    inside = (
+        paths.explode_ancestors(pre.select("rel_path"), out_col="batch_path", include_self=True)
+        .join(routed_paths, "batch_path", "left_semi")
+        .select("rel_path")
+    )
+    return pre.join(inside, "rel_path", "left_anti").unionByName(seen.filter(F.col("area") != C.PRE_OCR))
+
+
 def intake_routing_stream(spark: SparkSession, source: str, state_dir: str | None = None,
                           flags: RoutingFlags = RoutingFlags(), roots: dict[str, str] | None = None,
                           dry_run: bool = True) -> DataFrame:
     """Route each ready batch exactly once as folder-listing rows stream in.
 
-    Every micro-batch appends its listing rows to the state's inventory, then
-    routes the markers that arrived and were not routed before, over the
-    inventory seen so far.  Only the areas routing reads (pre-OCR and the OCR
-    queues) are kept, so the state grows with the work in flight rather than
-    with every stored file.  Routed batches are recorded per micro-batch; a
-    replayed micro-batch rewrites the same record.
+    The state carries the *open* listing from one micro-batch to the next:
+    pre-OCR rows of batches not routed yet, and the queue entries that queue
+    depths count.  Each micro-batch merges its rows into the open listing
+    (one row per entry, however often it is listed), writes that as its own
+    ``seen`` snapshot, routes the markers in it that were not routed before,
+    and records them.  The next micro-batch starts from the snapshot minus
+    every routed batch's rows, so the state holds the work in flight, not
+    the history of the folders.  A replayed micro-batch rewrites its own
+    snapshot and record from the same inputs.
 
     With ``roots``, each micro-batch also carries out the file plan of the
     batches it routed (``dry_run=False`` to touch files); statuses are kept
@@ -143,26 +175,36 @@ def intake_routing_stream(spark: SparkSession, source: str, state_dir: str | Non
     a replayed micro-batch completes rather than repeats them.
     """
     state = state_folder(spark, "intake_routing", state_dir)
-    inventory, routed = f"{state}/inventory", f"{state}/routed"
+    snapshots, routed = f"{state}/seen", f"{state}/routed"
     docinfo = Tables(spark, source).docinfo_line
+    columns = [c.split()[0] for c in ROUTED_SCHEMA.split(", ")]
+
+    def routed_before(epoch_id: int, inclusive: bool = False) -> DataFrame:
+        if not versions.exists(spark, routed):
+            return spark.createDataFrame([], "batch_path string")
+        bound = F.col("epoch") <= epoch_id if inclusive else F.col("epoch") < epoch_id
+        return spark.read.parquet(routed).filter(bound).select("batch_path")
 
     def route(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{inventory}/epoch={epoch_id}")
-        seen = spark.read.parquet(inventory).filter(F.col("epoch") <= epoch_id).drop("epoch")
-        ready = RO.ready_batches(seen)
-        if versions.exists(spark, routed):
-            done = spark.read.parquet(routed).filter(F.col("epoch") < epoch_id).select("batch_path")
-            ready = ready.join(done, "batch_path", "left_anti")
+        earlier = [e for e in _epochs(spark, snapshots) if e < epoch_id]
+        rows = batch.select("area", "rel_path", "is_dir", "size_bytes", "mtime")
+        if earlier:
+            prev = spark.read.parquet(f"{snapshots}/epoch={earlier[-1]}")
+            rows = _open_entries(prev, routed_before(earlier[-1], inclusive=True)).unionByName(rows)
+        target = f"{snapshots}/epoch={epoch_id}"
+        _latest_row_per_entry(rows).write.mode("overwrite").parquet(target)
+        seen = spark.read.parquet(target)
+        ready = RO.ready_batches(seen).join(routed_before(epoch_id), "batch_path", "left_anti")
         run = RO.RoutingRun(seen, docinfo, flags, ready=ready)
         if roots is not None:
             file_plan.apply_file_plan(spark, file_plan.routing_plan(run), roots, dry_run=dry_run,
                                       state_dir=f"{state}/plans/epoch={epoch_id}")
-        run.summary().select(*[c.split()[0] for c in ROUTED_SCHEMA.split(", ")]).write.mode("overwrite") \
-            .parquet(f"{routed}/epoch={epoch_id}")
+        run.summary().select(*columns).write.mode("overwrite").parquet(f"{routed}/epoch={epoch_id}")
 
-    areas = [C.PRE_OCR, *C.OCR_QUEUES]
+    counted = (F.col("area") == C.PRE_OCR) | (
+        F.col("area").isin(list(C.OCR_QUEUES)) & paths.starts_with_any(paths.name_of(), C.BATCH_PREFIXES))
     query = (
-        stream_table(spark, source, "file_inventory", max_files=1).filter(F.col("area").isin(areas)).writeStream
+        stream_table(spark, source, "file_inventory", max_files=1).filter(counted).writeStream
         .foreachBatch(route)
         .option("checkpointLocation", f"{state}/checkpoint")
         .trigger(availableNow=True)
@@ -170,6 +212,5 @@ def intake_routing_stream(spark: SparkSession, source: str, state_dir: str | Non
     )
     _run_to_end(query)
     out = _read_sink(spark, routed, ROUTED_SCHEMA)
-    first = out.groupBy("batch_path").agg(F.min_by(F.struct(*[c.split()[0] for c in ROUTED_SCHEMA.split(", ")[1:]]),
-                                                   F.col("epoch")).alias("_r"))
+    first = out.groupBy("batch_path").agg(F.min_by(F.struct(*columns[1:]), F.col("epoch")).alias("_r"))
     return first.select("batch_path", "_r.*")

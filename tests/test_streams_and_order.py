@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from conftest import frame, write_source
+from intakeops import config as C
 from intakeops.functions.ordered import replicate, with_previous
 from intakeops.streaming import incremental as S
 
@@ -74,6 +75,40 @@ def test_review_key_stream_emits_each_key_once_across_restarts(spark, tmp_path):
     assert got == {("1", "X1"): (1, "1_X1_C1_AR01"), ("2", "X2"): (5, "2_X2_C2_AR01")}
 
 
+def _listing(rows):
+    return [(area, path, is_dir, size, T(2024, 3, 15, 9)) for area, path, is_dir, size in rows]
+
+
+def test_routing_stream_routes_each_batch_once_and_drops_routed_rows(spark, tmp_path):
+    pre, q2 = C.PRE_OCR, C.HOTFOLDER2
+    batch_a = [(pre, "ENW_1", True, 0), (pre, "ENW_1/1_ENVELOPE", True, 0), (pre, "ENW_1/1_ENVELOPE/1.tif", False, 10),
+               (pre, "ENW_1/2_CS01", True, 0), (pre, "ENW_1/2_CS01/1.tif", False, 9_000_000),
+               (pre, "ENW_1/3_AR01", True, 0), (pre, "ENW_1/3_AR01/1.tif", False, 10)]
+    marker_a = [(pre, "ENW_1/batch.scanned", False, 0)]
+    batch_b = [(pre, "SC_2", True, 0), (pre, "SC_2/1_ENVELOPE", True, 0), (pre, "SC_2/2_COVLETT", True, 0),
+               (pre, "SC_2/2_COVLETT/1.tif", False, 10)]
+    marker_b = [(pre, "SC_2/batch.scanned", False, 0)]
+    queue = [(q2, "ENW_9", True, 0), (q2, "ENW_9/readme.txt", False, 5)]
+    src = str(tmp_path / "src")
+    write_source(spark, src, {"docinfo_line": []})
+    listing_dir = f"{src}/file_inventory.parquet"
+    state = str(tmp_path / "state")
+    # Batch B's folder arrives before its marker; batch A's marker is listed again after it was routed.
+    frame(spark, "file_inventory", _listing(batch_a + marker_a + batch_b + queue)).coalesce(1) \
+        .write.mode("append").parquet(listing_dir)
+    first = {r.batch_path for r in S.intake_routing_stream(spark, src, state_dir=state).collect()}
+    assert first == {"ENW_1"}
+    frame(spark, "file_inventory", _listing(marker_a + marker_b + queue[:1])).coalesce(1) \
+        .write.mode("append").parquet(listing_dir)
+    got = {r.batch_path: (r.documents, r.to_post_ocr, r.folder_action, r.folder_dest)
+           for r in S.intake_routing_stream(spark, src, state_dir=state).collect()}
+    assert got == {"ENW_1": (3, 2, "move", C.HOTFOLDER), "SC_2": (2, 2, "delete", None)}
+    latest = spark.read.parquet(f"{state}/seen").agg({"epoch": "max"}).first()[0]
+    carried = {r.rel_path for r in spark.read.parquet(f"{state}/seen/epoch={latest}").collect()}
+    assert not any(p.startswith("ENW_1/") and p != "ENW_1/batch.scanned" for p in carried)
+    assert "ENW_9/readme.txt" not in carried
+
+
 def _brute_previous(rows):
     out = {}
     by_key: dict = {}
