@@ -131,6 +131,19 @@ def test_listing_returns_files_directories_and_empty_entries(spark, tmp_path):
     assert len(rows) == 6
 
 
+def test_listing_splits_a_folder_that_holds_every_file_over_many_tasks(spark, tmp_path):
+    root = tmp_path / "image_store"
+    for i in range(40):
+        folder = root / "v0" / f"b{i:02d}"
+        folder.mkdir(parents=True)
+        (folder / "0001.TIF").write_bytes(b"x" * i)
+    listing = folder_listing(spark, {"image_store": str(root)}, partitions=8)
+    files = listing.filter(~F.col("is_dir"))
+    assert files.count() == 40
+    assert files.agg(F.sum("size_bytes")).first()[0] == sum(range(40))
+    assert files.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_plans_apply_once_and_refuse_unsafe_paths(spark, tmp_path):
     roots = _tree(str(tmp_path / "tree"))
     plan = spark.createDataFrame([
