@@ -40,7 +40,32 @@ def multiset_minus(a: Column, b: Column) -> Column:
     return F.array_sort(F.flatten(F.transform(F.array_distinct(a), surplus)))
 
 
-def snapshot_changes(snapshot: DataFrame) -> DataFrame:
+# Rows whose text and predecessor hold at most this many lines together are
+# compared inside the row; longer texts are compared by an aggregate over
+# their lines, so no row does work quadratic in its length.
+INLINE_LINES = 256
+
+
+def _line_changes_by_aggregate(rows: DataFrame) -> DataFrame:
+    """``added`` / ``removed`` of each row from per-line counts: +1 per line of the row, -1 per line before."""
+    ids = [KEY, VERSION, CONTENT]
+    lines = rows.select(*ids, F.explode(F.split(F.col(CONTENT), "\n", -1)).alias("line"), F.lit(1).alias("d")) \
+        .unionByName(rows.select(*ids, F.explode(F.split(F.col(f"prev_{CONTENT}"), "\n", -1)).alias("line"),
+                                 F.lit(-1).alias("d")))
+    net = lines.groupBy(*ids, "line").agg(F.sum("d").alias("n")).filter(F.col("n") != 0)
+    surplus = F.array_repeat(F.col("line"), F.abs(F.col("n")).cast("int"))
+    per_row = net.groupBy(*ids).agg(
+        F.array_sort(F.flatten(F.collect_list(F.when(F.col("n") > 0, surplus)))).alias("added"),
+        F.array_sort(F.flatten(F.collect_list(F.when(F.col("n") < 0, surplus)))).alias("removed"),
+    )
+    empty = F.array().cast("array<string>")
+    return rows.join(per_row, ids, "left").select(
+        *ids, F.lit(False).alias("is_baseline"),
+        F.coalesce(F.col("added"), empty).alias("added"), F.coalesce(F.col("removed"), empty).alias("removed"),
+    )
+
+
+def snapshot_changes(snapshot: DataFrame, inline_lines: int = INLINE_LINES) -> DataFrame:
     """Each key's first snapshot and every later one that differs from its predecessor.
 
     ``added`` and ``removed`` list the lines gained and lost against the
@@ -52,12 +77,14 @@ def snapshot_changes(snapshot: DataFrame) -> DataFrame:
     lines = F.split(F.col(CONTENT), "\n", -1)
     prev_lines = F.split(F.col(f"prev_{CONTENT}"), "\n", -1)
     empty = F.array().cast("array<string>")
-    return kept.select(
+    short = F.col("is_first") | (F.size(lines) + F.size(prev_lines) <= inline_lines)
+    inline = kept.filter(short).select(
         KEY, VERSION, CONTENT,
         F.col("is_first").alias("is_baseline"),
         F.when(F.col("is_first"), empty).otherwise(multiset_minus(lines, prev_lines)).alias("added"),
         F.when(F.col("is_first"), empty).otherwise(multiset_minus(prev_lines, lines)).alias("removed"),
     )
+    return inline.unionByName(_line_changes_by_aggregate(kept.filter(~short)))
 
 
 def snapshot_prune(snapshot: DataFrame, keep: int = C.SNAPSHOT_KEEP) -> DataFrame:

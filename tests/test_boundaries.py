@@ -7,7 +7,9 @@ unless a test says otherwise.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import frame
@@ -384,3 +386,31 @@ def test_snapshot_changes_and_prune(spark):
                                  "snapshot_key bigint, version bigint, content string")
     assert [(r.snapshot_key, r.version) for r in SN.snapshot_prune(many).collect()] == [(7, 1)]
     assert SN.snapshot_prune(many, keep=2).filter(F.col("snapshot_key") == 8).count() == 1
+
+
+def _brute_changes(rows):
+    from collections import Counter
+    out, by_key = [], {}
+    for k, v, c in sorted(rows):
+        by_key.setdefault(k, []).append((v, c))
+    for k, seq in by_key.items():
+        for i, (v, c) in enumerate(seq):
+            if i == 0:
+                out.append((k, v, c, True, [], []))
+            elif c != seq[i - 1][1]:
+                now, before = Counter(c.split("\n")), Counter(seq[i - 1][1].split("\n"))
+                out.append((k, v, c, False, sorted((now - before).elements()), sorted((before - now).elements())))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("inline_lines", [0, 3, 256])
+def test_snapshot_changes_match_brute_force_inline_and_by_aggregate(spark, inline_lines):
+    rng = random.Random(inline_lines)
+    words = ["a", "b", "", "c c", "b"]
+    rows = [(rng.randrange(3), rng.randrange(12), "\n".join(rng.choice(words) for _ in range(rng.randrange(1, 6))))
+            for _ in range(80)]
+    rows += [(9, 1, "x\ny\ny"), (9, 2, "y\nx\ny"), (9, 3, "y\nx\ny"), (9, 3, "y\nx\ny")]
+    snaps = spark.createDataFrame(rows, "snapshot_key bigint, version bigint, content string")
+    got = sorted((r.snapshot_key, r.version, r.content, r.is_baseline, list(r.added), list(r.removed))
+                 for r in SN.snapshot_changes(snaps, inline_lines=inline_lines).collect())
+    assert got == _brute_changes(rows)
