@@ -46,13 +46,47 @@ def check_schema(name: str, actual: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+def footer_schema(path: str) -> T.StructType | None:
+    """The stored schema of a Parquet dataset from one file's footer, read on the driver.
+
+    Only for a single file or a flat folder of data files; ``None`` for a
+    partitioned folder (whose partition columns are not in any footer) or a
+    path ``pyarrow.fs`` cannot reach, which Spark then infers itself.  This
+    spares the one-task Spark job that schema inference otherwise runs for
+    every table a job reads.
+    """
+    try:
+        import pyarrow.parquet as pq
+        from pyarrow import fs as pafs
+        from pyspark.sql.pandas.types import from_arrow_schema
+
+        filesystem, base = pafs.FileSystem.from_uri(path)
+        info = filesystem.get_file_info(base)
+        if info.type == pafs.FileType.File:
+            first = base
+        elif info.type == pafs.FileType.Directory:
+            entries = [e for e in filesystem.get_file_info(pafs.FileSelector(base))
+                       if not e.base_name.startswith(("_", "."))]
+            if not entries or any(e.type != pafs.FileType.File for e in entries):
+                return None
+            first = min(e.path for e in entries)
+        else:
+            return None
+        with filesystem.open_input_file(first) as fh:
+            return from_arrow_schema(pq.read_schema(fh), prefer_timestamp_ntz=True)
+    except Exception:
+        return None
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Scan one intake table, checking it against its declared schema.
 
     The Parquet footers give the stored schema without reading data; Catalyst
     then prunes columns and pushes filters into the scan as usual.
     """
-    df = spark.read.parquet(table_path(spark, source, name))
+    path = table_path(spark, source, name)
+    stored = footer_schema(path)
+    df = (spark.read.schema(stored) if stored is not None else spark.read).parquet(path)
     declared = TABLE_SCHEMAS.get(name)
     if declared is not None:
         check_schema(name, df.schema, declared)

@@ -18,7 +18,7 @@ from intakeops.jobs import purge as purge_jobs
 from intakeops.plans import file_plan
 from intakeops.plans import versions
 from intakeops.sources.listing import folder_listing
-from intakeops.sources.tables import SchemaMismatch, Tables, read_table
+from intakeops.sources.tables import SchemaMismatch, Tables, footer_schema, read_table
 
 T = dt.datetime
 AS_OF = T(2024, 3, 15, 12)
@@ -121,6 +121,20 @@ def _tree(root):
     return {a: f"{root}/{a}" for a in (C.PRE_OCR, C.HEADERS, C.POST_OCR, C.PRE_OCR_BACKUP)}
 
 
+def test_footer_schema_matches_spark_and_leaves_partitioned_folders_to_spark(spark, tmp_path):
+    rows = [(1, "ENW_1", "scan_ni", "op", T(2024, 3, 1), 6, None, "extra")]
+    df = spark.createDataFrame(rows, "batch_id bigint, batch_name string, batch_scanner_name string, "
+                                     "batch_scan_person string, batch_scanned timestamp_ntz, batch_status_id int, "
+                                     "batch_processed_date timestamp_ntz, note string")
+    flat, parted = str(tmp_path / "flat.parquet"), str(tmp_path / "parted.parquet")
+    df.repartition(3).write.parquet(flat)
+    df.write.partitionBy("batch_status_id").parquet(parted)
+    assert footer_schema(flat) == spark.read.parquet(flat).schema
+    assert footer_schema(parted) is None
+    assert footer_schema(str(tmp_path / "missing")) is None
+    assert read_table(spark, str(tmp_path), "parted").columns == spark.read.parquet(parted).columns
+
+
 def test_listing_returns_files_directories_and_empty_entries(spark, tmp_path):
     roots = _tree(str(tmp_path))
     rows = {(r.area, r.rel_path): (r.is_dir, r.size_bytes) for r in folder_listing(spark, roots).collect()}
