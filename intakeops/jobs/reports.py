@@ -145,6 +145,11 @@ def form_status_summary(spark: SparkSession, source: str) -> DataFrame:
     return R.form_status_summary(t.form, t.envelope, t.batch, t.form_status_type)
 
 
+def batch_turnaround(spark: SparkSession, source: str) -> DataFrame:
+    """Scan-to-processing hours per batch origin and scan month."""
+    return R.batch_turnaround(Tables(spark, source).batch)
+
+
 SCANNER_DAILY_VOLUME_SQL = """
 SELECT CAST(batch_scanned AS DATE) AS scan_date, batch_scanner_name, count(*) AS batches
 FROM batch GROUP BY 1, 2
@@ -164,3 +169,34 @@ SELECT o.origin, o.form_status, t.form_status_type_description, count(*) AS form
 FROM o LEFT JOIN form_status_type t ON o.form_status = t.form_status_type_id
 GROUP BY 1, 2, 3
 """
+
+# The percentile columns state the exact nearest-rank value, which the sketch
+# returns for groups below its accuracy (every group of the test tables).
+BATCH_TURNAROUND_SQL = """
+WITH b AS (
+  SELECT CASE WHEN starts_with(batch_name, 'ENW_') THEN 'ENW' WHEN starts_with(batch_name, 'SC_') THEN 'SC'
+              WHEN starts_with(batch_name, 'NI_') THEN 'NI' WHEN starts_with(batch_name, 'EFS_') THEN 'EFS'
+              ELSE 'other' END AS origin,
+         CAST(date_trunc('month', batch_scanned) AS DATE) AS scan_month,
+         CASE WHEN batch_processed_date >= batch_scanned
+              THEN date_diff('second', batch_scanned, batch_processed_date) / 3600.0 END AS hours
+  FROM batch WHERE batch_scanned IS NOT NULL
+),
+ranked AS (
+  SELECT origin, scan_month, hours,
+         row_number() OVER (PARTITION BY origin, scan_month ORDER BY hours) AS r,
+         count(hours) OVER (PARTITION BY origin, scan_month) AS n
+  FROM b WHERE hours IS NOT NULL
+),
+q AS (
+  SELECT origin, scan_month,
+         min(CASE WHEN r >= ceil(0.5 * n) THEN hours END) AS p50,
+         min(CASE WHEN r >= ceil(0.9 * n) THEN hours END) AS p90
+  FROM ranked GROUP BY 1, 2
+)
+SELECT b.origin, b.scan_month, count(*) AS batches, count(b.hours) AS processed,
+       any_value(q.p50) AS turnaround_p50_hours, any_value(q.p90) AS turnaround_p90_hours,
+       max(b.hours) AS turnaround_max_hours
+FROM b LEFT JOIN q ON b.origin = q.origin AND b.scan_month = q.scan_month
+GROUP BY b.origin, b.scan_month
+"""

@@ -173,6 +173,37 @@ def scanner_daily_volume(batch: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("batches"))
 
 
+# Rank accuracy of the turnaround percentiles: the reported value's rank is
+# within n / TURNAROUND_ACCURACY of the exact one, and exact for groups of
+# fewer rows than this.
+TURNAROUND_ACCURACY = 10_000
+
+
+def batch_turnaround(batch: DataFrame, accuracy: int = TURNAROUND_ACCURACY) -> DataFrame:
+    """Hours from scanning to processing, per batch origin and scan month.
+
+    ``batches`` counts every batch scanned in the month; ``processed`` those
+    with a processing time not before the scan, which alone enter the
+    median, 90th percentile and maximum.  Percentiles come from
+    ``percentile_approx``, a bounded-memory sketch merged map-side, so an
+    origin holding most batches never gathers its values in one task.
+    """
+    hours = F.timestamp_diff("SECOND", F.col("batch_scanned"), F.col("batch_processed_date")) / F.lit(3600.0)
+    done = F.col("batch_processed_date").isNotNull() & (F.col("batch_processed_date") >= F.col("batch_scanned"))
+    timed = F.when(done, hours)
+    quantiles = F.percentile_approx(timed, [0.5, 0.9], accuracy)
+    return (
+        batch.filter(F.col("batch_scanned").isNotNull())
+        .groupBy(batch_origin(F.col("batch_name")).alias("origin"),
+                 F.trunc(F.col("batch_scanned"), "month").alias("scan_month"))
+        .agg(F.count(F.lit(1)).alias("batches"), F.count(timed).alias("processed"),
+             quantiles.alias("_q"), F.max(timed).alias("turnaround_max_hours"))
+        .select("origin", "scan_month", "batches", "processed",
+                F.col("_q")[0].alias("turnaround_p50_hours"), F.col("_q")[1].alias("turnaround_p90_hours"),
+                "turnaround_max_hours")
+    )
+
+
 def form_status_summary(form: DataFrame, envelope: DataFrame, batch: DataFrame,
                         form_status_type: DataFrame) -> DataFrame:
     """Forms per batch origin and status, with the status description where one exists.

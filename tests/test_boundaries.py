@@ -414,3 +414,19 @@ def test_snapshot_changes_match_brute_force_inline_and_by_aggregate(spark, inlin
     got = sorted((r.snapshot_key, r.version, r.content, r.is_baseline, list(r.added), list(r.removed))
                  for r in SN.snapshot_changes(snaps, inline_lines=inline_lines).collect())
     assert got == _brute_changes(rows)
+
+
+def test_batch_turnaround_counts_and_nearest_rank_percentiles(spark):
+    scan = T(2024, 2, 10, 8)
+    rows = [(i, "ENW_1", "s", "op", scan, 6, scan + dt.timedelta(hours=i)) for i in range(1, 26)]
+    rows += [
+        (100, "ENW_2", "s", "op", scan, 6, scan - dt.timedelta(hours=1)),   # processed before its scan
+        (101, "ENW_3", "s", "op", scan, 6, None),
+        (102, None, "s", "op", T(2024, 3, 1), 1, T(2024, 3, 1, 0, 30)),
+        (103, "SC_1", "s", "op", None, 6, T(2024, 3, 2)),
+    ]
+    got = {(r.origin, r.scan_month): (r.batches, r.processed, r.turnaround_p50_hours, r.turnaround_p90_hours,
+                                      r.turnaround_max_hours)
+           for r in R.batch_turnaround(frame(spark, "batch", rows)).collect()}
+    assert got == {("ENW", dt.date(2024, 2, 1)): (27, 25, 13.0, 23.0, 25.0),
+                   ("other", dt.date(2024, 3, 1)): (1, 1, 0.5, 0.5, 0.5)}
