@@ -73,26 +73,25 @@ def purge_eligible(candidates: DataFrame, blocked: DataFrame) -> DataFrame:
 
 
 class PurgeKeys:
-    """The id sets the purge removes, derived once from the purged batches."""
+    """The id sets the purge removes, derived once from the purged batches.
 
-    def __init__(self, batches: DataFrame, envelope: DataFrame, form: DataFrame, covering_letter: DataFrame):
-        self.batches = batches.select("batch_id")
-        self.envelopes = _envelopes_of(self.batches, envelope).select("envelope_id")
-        self.forms = semi_join(form, self.envelopes, ["form_envelope_id"], ["envelope_id"]).select(
+    With ``freeze`` (for example a reliable checkpoint), each set is frozen
+    as soon as it is made and the next one is derived from the frozen one,
+    so freezing the four sets costs one join step each rather than
+    re-deriving eligibility and every parent set four times.
+    """
+
+    def __init__(self, batches: DataFrame, envelope: DataFrame, form: DataFrame, covering_letter: DataFrame,
+                 freeze=None):
+        keep = freeze or (lambda df: df)
+        self.batches = keep(batches.select("batch_id"))
+        self.envelopes = keep(_envelopes_of(self.batches, envelope).select("envelope_id"))
+        self.forms = keep(semi_join(form, self.envelopes, ["form_envelope_id"], ["envelope_id"]).select(
             "form_id", "form_envelope_id", "form_image_id"
-        )
-        self.letters = semi_join(
+        ))
+        self.letters = keep(semi_join(
             covering_letter, self.envelopes, ["covering_letter_envelope_id"], ["envelope_id"]
-        ).select("covering_letter_id", "covering_letter_envelope_id", "covering_letter_image_id")
-
-    def frozen(self, freeze) -> "PurgeKeys":
-        """The same key sets passed through ``freeze`` (for example a reliable checkpoint)."""
-        out = object.__new__(PurgeKeys)
-        out.batches = freeze(self.batches)
-        out.envelopes = freeze(self.envelopes)
-        out.forms = freeze(self.forms)
-        out.letters = freeze(self.letters)
-        return out
+        ).select("covering_letter_id", "covering_letter_envelope_id", "covering_letter_image_id"))
 
     def form_images(self) -> DataFrame:
         return self.forms.filter(F.col("form_image_id").isNotNull()).select(

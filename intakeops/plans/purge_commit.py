@@ -39,10 +39,10 @@ def plan(spark: SparkSession, source: str, as_of: dt.datetime = C.DEFAULT_AS_OF,
     candidates = P.purge_candidates(t.batch, as_of, days)
     blocked = P.purge_blocked(candidates, t.envelope, t.form)
     eligible = P.purge_eligible(candidates, blocked)
-    keys = P.PurgeKeys(eligible, t.envelope, t.form, t.covering_letter)
     if freeze:
         checkpoint_dir(spark)
-        keys = keys.frozen(lambda df: df.checkpoint(eager=True))
+    keys = P.PurgeKeys(eligible, t.envelope, t.form, t.covering_letter,
+                       freeze=(lambda df: df.checkpoint(eager=True)) if freeze else None)
     return tables, blocked, keys
 
 
