@@ -9,8 +9,9 @@ draws are compared exactly, and similar ones form groups.
 Every member of a band's bucket is compared with one member chosen at random,
 a different one per band, so a bucket of a million copies costs a million
 comparisons.  Where a bucket still holds documents of different groups after
-that, all pairs across these groups are compared as well, so no link between
-groups is lost.
+that, the pairs across these groups are compared as well.  Buckets with very many
+of these, such as that of a passage on every tenth page, are first split by the
+draws of further bands, which similar documents share and others do not.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakeops.llm.components import components
@@ -34,6 +35,9 @@ BANDS, ROWS = 12, 3
 #: Pairs that agree on fewer draws than this share are not similar: for a similarity of 0.8,
 #: 36 draws fall below half once in a million pairs.
 LEAST_AGREEMENT = 0.5
+#: A bucket with more pairs across groups than this is split: by each of the next four bands, then by one more, twice.
+#: What is still together after that is alike enough for all its pairs to be compared.
+MOST_ACROSS, SPLITS = 1000, (4, 1, 1)
 #: Document frequencies are counted per hash slot.  Texts of a few hundred words put about
 #: 0.2 % of all documents in every slot, whatever their number, which FREQUENT makes no odds.
 SLOTS = 1 << 18
@@ -140,12 +144,39 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(alike, pa.float64())], ["a", "b", "similarity"])
 
 
+def band_keys(draws: str = "draws") -> Column:
+    """One hash per band of draws."""
+    return F.array(*[F.xxhash64(F.lit(i), *[F.col(draws)[i * ROWS + j] for j in range(ROWS)]) for i in range(BANDS)])
+
+
+def agree(a: str, b: str) -> Column:
+    """Whether two documents share enough draws to be worth comparing."""
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda x: x)) >= LEAST_AGREEMENT * BANDS * ROWS
+
+
+def pairs_across(placed: DataFrame) -> DataFrame:
+    """Pairs (a, b) that agree, of different parts but one bucket, from rows (bucket, band, node, part, draws)."""
+    found = None
+    for further in (*SPLITS, 0):
+        sizes = placed.groupBy("bucket", "part").count().groupBy("bucket").agg(
+            ((F.pow(F.sum("count"), F.lit(2)) - F.sum(F.col("count") * F.col("count"))) / 2).alias("across")).filter("across > 0")
+        placed = saved(placed.join(sizes, "bucket"), "open-buckets")
+        few = placed.filter(F.col("across") <= MOST_ACROSS) if further else placed
+        other = few.select("bucket", F.col("part").alias("part2"), F.col("node").alias("node2"), F.col("draws").alias("draws2"))
+        pairs = few.join(other, (few["bucket"] == other["bucket"]) & (F.col("part") < F.col("part2")) & agree("draws", "draws2"))
+        pairs = pairs.select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b"))
+        found = pairs if found is None else found.unionByName(pairs)
+        placed = placed.filter(F.col("across") > MOST_ACROSS).withColumn("keys", band_keys())
+        if not further or placed.isEmpty():
+            return found.distinct()
+        bands = F.transform(F.sequence(F.lit(1), F.lit(further)), lambda k: (F.col("band") + k) % BANDS)
+        placed = placed.withColumn("band", F.explode(bands)).select(
+            F.xxhash64("bucket", F.col("keys")[F.col("band")]).alias("bucket"), "band", "node", "part", "draws")
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, docs: DataFrame, idf: Broadcast, threshold: float) -> DataFrame:
     """Those of the candidate pairs (a, b) of texts whose weighted Jaccard similarity reaches the threshold."""
-    sa = texts.select(F.col("node").alias("a"), F.col("draws").alias("da"))
-    sb = texts.select(F.col("node").alias("b"), F.col("draws").alias("db"))
-    agree = F.size(F.filter(F.zip_with("da", "db", lambda x, y: x == y), lambda x: x))
-    pairs = saved(pairs.join(sa, "a").join(sb, "b").filter(agree >= LEAST_AGREEMENT * BANDS * ROWS).select("a", "b"), "candidates")
+    pairs = saved(pairs, "candidates")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     first = texts.join(wanted, "node", "left_semi").select(F.col("node").alias("n"), F.col("key").alias("k"))
     whole = docs.join(first, (F.col("node") == F.col("n")) & F.col("key").eqNullSafe(F.col("k"))).select("node", "text")
@@ -171,26 +202,24 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", th
     rows = saved(docs.mapInArrow(partial(_signatures, idf=idf), f"node long, key {kind}, draws array<int>"), "signatures")
     texts = saved(rows.groupBy("node").agg(F.min("key").alias("key"), F.min("draws").alias("draws")), "texts")
 
-    bands = F.array(*[F.xxhash64(F.lit(i), *[F.col("draws")[i * ROWS + j] for j in range(ROWS)]) for i in range(BANDS)])
-    members = texts.select("node", F.explode(bands).alias("bucket"))
+    members = texts.select("node", F.posexplode(band_keys()).alias("band", "bucket"))
     rank = F.struct(F.xxhash64("node", "bucket").alias("rank"), F.col("node").alias("node"))
     heads = (members.groupBy("bucket").agg(F.min(rank)["node"].alias("head"), F.count("*").alias("n"))
              .filter("n > 1").drop("n"))
     shared = saved(members.join(heads, "bucket"), "buckets")
-    ordered = [F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b")]
-    links = similar_pairs(shared.filter("head <> node").select(*ordered).distinct(), texts, docs, idf, threshold)
+    draws_a = texts.select(F.col("node").alias("a"), F.col("draws").alias("da"))
+    draws_b = texts.select(F.col("node").alias("b"), F.col("draws").alias("db"))
+    pairs = shared.filter("head <> node").select(F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b")).distinct()
+    pairs = pairs.join(draws_a, "a").join(draws_b, "b").filter(agree("da", "db")).select("a", "b")
+    links = similar_pairs(pairs, texts, docs, idf, threshold)
     groups = components(links)
 
     # What the comparisons with heads left apart within a bucket.
     placed = shared.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("part"))
-    open_buckets = placed.groupBy("bucket").agg(F.min("part").alias("p"), F.max("part").alias("q")).filter("p <> q")
-    placed = saved(placed.join(open_buckets, "bucket", "left_semi"), "open-buckets")
-    parts = placed.select("bucket", "part").distinct()
-    across = parts.join(parts.withColumnRenamed("part", "part2"), "bucket").filter("part < part2")
-    rest = (across.join(placed.select("bucket", "part", F.col("node").alias("head")), ["bucket", "part"])
-            .join(placed.select("bucket", F.col("part").alias("part2"), "node"), ["bucket", "part2"]))
-    rest = rest.select(*ordered).distinct().join(links, ["a", "b"], "left_anti")
+        "bucket", "band", "node", F.coalesce("component", "node").alias("part"))
+    parted = placed.groupBy("bucket").agg(F.min("part").alias("p"), F.max("part").alias("q")).filter("p <> q").select("bucket")
+    placed = placed.join(parted, "bucket", "left_semi").join(texts.select("node", "draws"), "node")
+    rest = pairs_across(placed).join(links, ["a", "b"], "left_anti")
     links = links.unionByName(similar_pairs(rest, texts, docs, idf, threshold))
     groups = components(links)
 
