@@ -12,7 +12,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import frame
+from intake_support import frame
 from intakeops import config as C
 from intakeops.config import RoutingFlags
 from intakeops.operators import monitors as M

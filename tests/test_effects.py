@@ -12,7 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import frame, write_source
+from intake_support import frame, write_source
 from intakeops import config as C
 from intakeops.jobs import purge as purge_jobs
 from intakeops.plans import file_plan

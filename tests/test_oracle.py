@@ -16,7 +16,7 @@ import pkgutil
 import pytest
 
 import intakeops.jobs
-from conftest import assert_same_rows, data_root
+from intake_support import assert_same_rows, data_root
 
 ORDERED = {"scan_report_cardiff", "status_snapshot_report", "stale_batch_check", "intake_health_check"}
 

@@ -10,7 +10,7 @@ import pkgutil
 import pytest
 
 import intakeops.jobs
-from conftest import data_root
+from intake_support import data_root
 
 SKIP = {"identification_counts_stream", "review_key_stream", "intake_routing_stream", "snapshot_changes"}
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from conftest import frame, write_source
+from intake_support import frame, write_source
 from intakeops import config as C
 from intakeops.jobs import monitors
 from intakeops.plans.reports import write_report

@@ -12,7 +12,7 @@ import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import frame, write_source
+from intake_support import frame, write_source
 from intakeops import config as C
 from intakeops.functions.ordered import replicate, with_previous
 from intakeops.streaming import incremental as S
