@@ -20,6 +20,7 @@ BATCH_STATUS_FINISHED = 6
 TERMINAL_FORM_STATUSES = (8, 10, 12)
 INVALID_FORM_STATUSES = (3, 4, 13, 14, 15)
 HELD_FORM_STATUS = 17
+ACCEPTED_FORM_STATUS = 8
 
 # Form event types: identification, QA started, counted QA actions.
 EVENT_IDENTIFIED = 3

@@ -52,8 +52,32 @@ def batch_whereabouts(spark: SparkSession, source: str) -> DataFrame:
     return M.batch_whereabouts(t.batch, t.file_inventory)
 
 
+def alert_findings(spark: SparkSession, source: str, as_of: dt.datetime = C.DEFAULT_AS_OF, status: int = 1,
+                   write_to: str | None = None) -> DataFrame:
+    """Every finding behind the alerts of ``alert_digest``, as (check, finding).
+
+    With ``write_to`` the list is also written there as text, one folder
+    ``check=<name>`` per check, so that an alert can point to its own.
+    """
+    inv = Tables(spark, source).file_inventory
+    health = intake_health_check(spark, source)
+    entries = M.backlog_entries(inv).withColumn("_alert", M.backlog(inv).select("alert").scalar())
+    found = {
+        "stale": stale_batch_check(spark, source, status, as_of).select(F.col("batch_name").alias("finding")),
+        "health": health.select(F.when(F.col("section") == "invalid_form", F.col("form_id").cast("string"))
+                                .otherwise(F.concat_ws("/", "area", "rel_path")).alias("finding")),
+        "hung": hung_batch_check(spark, source, as_of).select(F.col("batch_name").alias("finding")),
+        "backlog": entries.filter("_alert").select(F.col("rel_path").alias("finding")),
+        "ocr_queues": ocr_queue_saturation(spark, source).filter("saturated").select(F.col("queue").alias("finding")),
+    }
+    out = M.named_findings(found)
+    if write_to is not None:
+        out.select("check", F.coalesce("finding", F.lit("")).alias("value")).write.mode("overwrite").partitionBy("check").text(write_to)
+    return out
+
+
 def alert_digest(spark: SparkSession, source: str, as_of: dt.datetime = C.DEFAULT_AS_OF, status: int = 1) -> DataFrame:
-    """One alert row per monitor with findings, for a single job to send."""
+    """One alert row per monitor with findings, for a single job to send; ``alert_findings`` names them all."""
     one = F.lit(1).cast("bigint").alias("n")
     stale = stale_batch_check(spark, source, status, as_of).select(one, F.col("batch_name").alias("subject"))
     health = intake_health_check(spark, source).select(
@@ -168,3 +192,14 @@ SELECT "check", CAST(n AS BIGINT) AS n_findings,
        TIMESTAMP '2024-03-15 12:00:00' AS as_of
 FROM checks WHERE n > 0
 """
+
+ALERT_FINDINGS_SQL = f"""
+WITH d AS ({_DEPTHS}), health AS ({_HEALTH_ROWS}), waiting AS (
+  SELECT rel_path FROM file_inventory WHERE area = 'Batches_DATA' AND strpos(rel_path, '/') = 0 AND NOT starts_with(rel_path, '.')
+)
+SELECT 'stale' AS "check", batch_name AS finding FROM ({_STALE_ROWS})
+UNION ALL SELECT 'health', CASE section WHEN 'invalid_form' THEN CAST(form_id AS VARCHAR) ELSE area || '/' || rel_path END FROM health
+UNION ALL SELECT 'hung', batch_name FROM ({HUNG_BATCH_CHECK_SQL})
+UNION ALL SELECT 'backlog', rel_path FROM waiting WHERE (SELECT count(*) FROM waiting) > 50
+UNION ALL SELECT 'ocr_queues', queue FROM d WHERE (SELECT bool_and(depth > 25) FROM d)
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from intakeops import config as C
 from intakeops.operators import purge as P
@@ -85,11 +86,43 @@ def batch_clear_down(spark: SparkSession, source: str, as_of: dt.datetime = C.DE
     (or cut) against the same keys without re-deriving them per table.
     """
     if publish_to is not None:
-        return purge_commit.publish_purge(spark, source, publish_to, as_of, days)
+        return purge_commit.publish_purge(spark, source, publish_to, as_of, days)[0]
     tables, _, keys = purge_commit.plan(spark, source, as_of, days, freeze=True)
     return P.purge_counts(tables, keys)
 
 
+def _image_rows(spark: SparkSession, source: str, as_of: dt.datetime, days: int) -> dict[str, DataFrame]:
+    t, keys = _keys(spark, source, as_of, days)
+    return P.mark_image_rows({name: getattr(t, name) for name in P.IMAGE_TABLES}, keys)
+
+
+def purge_image_children(spark: SparkSession, source: str, as_of: dt.datetime = C.DEFAULT_AS_OF,
+                         days: int = C.PURGE_DAYS) -> DataFrame:
+    """Events, exceptions and comments of purged form images; letter images lose none."""
+    rows = _image_rows(spark, source, as_of, days)["child_record"]
+    return rows.filter(F.col("_removed") & F.col("child_record_table").isin(*P.IMAGE_CHILDREN)).select(
+        F.col("child_record_table").alias("table_name"), F.col("child_record_image_id").alias("image_id"))
+
+
+def purge_attachments(spark: SparkSession, source: str, as_of: dt.datetime = C.DEFAULT_AS_OF,
+                      days: int = C.PURGE_DAYS) -> DataFrame:
+    """Attachments of purged forms, and those that use a purged form's image."""
+    return _image_rows(spark, source, as_of, days)["attachment"].filter("_removed").select(
+        "attachment_id", "attachment_form_id", "attachment_image_id")
+
+
+def image_clear_down(spark: SparkSession, source: str, as_of: dt.datetime = C.DEFAULT_AS_OF,
+                     days: int = C.PURGE_DAYS, publish_to: str | None = None) -> DataFrame:
+    """Counts of the images, child records and attachments that go with the purged batches.
+
+    With ``publish_to`` these three tables and the seven of ``batch_clear_down``
+    are published there as one new version.
+    """
+    if publish_to is not None:
+        return purge_commit.publish_purge(spark, source, publish_to, as_of, days, images=True)[1]
+    return P.image_purge_counts(_image_rows(spark, source, as_of, days))
+
+
 _CTE = """
 WITH candidates AS (
   SELECT batch_id, batch_processed_date FROM batch
@@ -162,3 +195,32 @@ BATCH_CLEAR_DOWN_SQL = _CTE + """
 )
 SELECT table_name, rows_before, rows_removed, rows_before - rows_removed AS rows_after FROM removed
 """
+
+_IMAGE_CTE = _CTE + """
+, p_img AS (SELECT form_image_id AS i FROM p_form WHERE form_image_id IS NOT NULL),
+p_any AS (SELECT i FROM p_img UNION ALL SELECT covering_letter_image_id FROM p_letter WHERE covering_letter_image_id IS NOT NULL),
+p_child AS (
+  SELECT * FROM child_record
+  WHERE child_record_table IN ('image_event', 'image_exception', 'image_comment') AND child_record_image_id IN (SELECT i FROM p_img)
+     OR child_record_table = 'form_issue' AND child_record_form_id IN (SELECT form_id FROM p_form)
+),
+p_att AS (
+  SELECT * FROM attachment
+  WHERE attachment_form_id IN (SELECT form_id FROM p_form) OR attachment_image_id IN (SELECT i FROM p_img)
+)
+"""
+PURGE_IMAGE_CHILDREN_SQL = _IMAGE_CTE + """
+SELECT child_record_table AS table_name, child_record_image_id AS image_id FROM p_child WHERE child_record_table <> 'form_issue'
+"""
+PURGE_ATTACHMENTS_SQL = _IMAGE_CTE + "SELECT attachment_id, attachment_form_id, attachment_image_id FROM p_att"
+IMAGE_CLEAR_DOWN_SQL = _IMAGE_CTE + """
+, counts AS (
+  SELECT 'image' AS table_name, (SELECT count(*) FROM image) AS rows_before,
+         (SELECT count(*) FROM image WHERE image_id IN (SELECT i FROM p_any)) AS rows_removed
+  UNION ALL SELECT 'attachment', (SELECT count(*) FROM attachment), (SELECT count(*) FROM p_att)
+  UNION ALL SELECT n, (SELECT count(*) FROM child_record WHERE child_record_table = n),
+                   (SELECT count(*) FROM p_child WHERE child_record_table = n)
+  FROM (VALUES ('image_event'), ('image_exception'), ('image_comment'), ('form_issue')) v(n)
+)
+SELECT table_name, rows_before, rows_removed, rows_before - rows_removed AS rows_after FROM counts
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from intakeops import config as C
 from intakeops.operators import reports as R
+from intakeops.plans.reports import report_lines, write_report
 from intakeops.sources.tables import Tables
 
 
@@ -134,6 +135,82 @@ ORDER BY f.form_barcode_date NULLS LAST, f.form_id
 """
 
 
+ACTIVITY_REPORTS = {
+    "scan_report_cardiff": scan_report_cardiff,
+    "scan_report_belfast": scan_report_belfast,
+    "scan_report_scotland": scan_report_scotland,
+    "identification_report_daily": identification_report_daily,
+    "identification_report_monthly": identification_report_monthly,
+    "qa_report_weekly": qa_report_weekly,
+    "qa_report_monthly": qa_report_monthly,
+    "storage_report": storage_report,
+    "status_snapshot_report": status_snapshot_report,
+}
+
+
+def report_run(spark: SparkSession, source: str, as_of: dt.datetime = C.DEFAULT_AS_OF, write_to: str | None = None) -> DataFrame:
+    """The lines of all activity reports of a run date.
+
+    With ``write_to`` each report is also written to its own folder there,
+    replacing the last one.
+    """
+    out = None
+    for name, job in ACTIVITY_REPORTS.items():
+        rows = job(spark, source) if name == "status_snapshot_report" else job(spark, source, as_of=as_of)
+        lines = report_lines(name, rows)
+        if write_to is not None:
+            write_report(lines, f"{write_to.rstrip('/')}/{name}")
+        out = lines if out is None else out.unionByName(lines)
+    return out
+
+
+def double_scans(spark: SparkSession, source: str) -> DataFrame:
+    """Barcodes that several form rows carry, with how many of these were accepted and in how many batches they came."""
+    t = Tables(spark, source)
+    return R.double_scans(t.form, t.envelope)
+
+
+def _text(column: str) -> str:
+    return f"translate(coalesce(CAST({column} AS VARCHAR), ''), chr(13) || chr(10), '  ')"
+
+
+_SCAN_LINE = f"""{_text('batch_id')} || ' ' || coalesce(strftime(batch_scanned, '%Y-%m-%d %H:%M:%S'), '') || ' ' ||
+  {_text('batch_name')} || ' ' || {_text('batch_scan_person')}"""
+_COUNT_LINE = f"{_text('account_username')} || ' = ' || {_text('event_count')}"
+_QA_LINE = f"{_text('account_username')} || ' ' || {_text('event_count')}"
+_SNAPSHOT_LINE = f"""{_text('form_barcode')} || ',' || coalesce(strftime(form_barcode_date, '%Y-%m-%d'), '') || ',' || {_text('batch_name')}"""
+
+
+def _numbered(report: str, rows: str, line: str, order: str = "line") -> str:
+    return f"""SELECT '{report}' AS report, row_number() OVER (ORDER BY {order}) AS line_no, line
+    FROM (SELECT *, {line} AS line FROM ({rows}))"""
+
+
+REPORT_RUN_SQL = " UNION ALL ".join([
+    _numbered("scan_report_cardiff", SCAN_REPORT_CARDIFF_SQL, _text("batch_name"), "batch_name NULLS LAST"),
+    _numbered("scan_report_belfast", SCAN_REPORT_BELFAST_SQL, _SCAN_LINE),
+    _numbered("scan_report_scotland", SCAN_REPORT_SCOTLAND_SQL, _SCAN_LINE),
+    _numbered("identification_report_daily", IDENTIFICATION_REPORT_DAILY_SQL, _COUNT_LINE),
+    _numbered("identification_report_monthly", IDENTIFICATION_REPORT_MONTHLY_SQL, _COUNT_LINE),
+    _numbered("qa_report_weekly", QA_REPORT_WEEKLY_SQL, _QA_LINE),
+    _numbered("qa_report_monthly", QA_REPORT_MONTHLY_SQL, _QA_LINE),
+    _numbered("storage_report", STORAGE_REPORT_SQL, _COUNT_LINE),
+    _numbered("status_snapshot_report", STATUS_SNAPSHOT_REPORT_SQL, _SNAPSHOT_LINE, "form_barcode_date NULLS LAST, form_id"),
+])
+
+DOUBLE_SCANS_SQL = """
+WITH f AS (
+  SELECT translate(trim(form_barcode, ' ' || chr(9)), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS barcode,
+         form_status, form_envelope_id
+  FROM form WHERE trim(form_barcode, ' ' || chr(9)) <> ''
+),
+n AS (SELECT barcode, count(*) AS forms, count(*) FILTER (WHERE form_status = 8) AS accepted FROM f GROUP BY barcode HAVING count(*) > 1)
+SELECT barcode, forms, accepted,
+       (SELECT count(DISTINCT envelope_batch_id) FROM f JOIN envelope ON form_envelope_id = envelope_id WHERE f.barcode = n.barcode) AS batches
+FROM n
+"""
+
+
 def scanner_daily_volume(spark: SparkSession, source: str) -> DataFrame:
     """Batches scanned per scanner and day."""
     return R.scanner_daily_volume(Tables(spark, source).batch)

@@ -49,6 +49,12 @@ def review_feed_replay(spark: SparkSession, source: str) -> DataFrame:
     return RV.review_replay(parse_review_feed(t.review_feed), review_ledger(t.file_inventory))
 
 
+def review_waiting_times(spark: SparkSession, source: str, as_of: dt.datetime = C.DEFAULT_AS_OF) -> DataFrame:
+    """How long each form has waited for manual review, to find those that wait too long or were missed."""
+    t = Tables(spark, source)
+    return RV.review_waiting_times(t.review_feed, parse_review_feed(t.review_feed), review_ledger(t.file_inventory), as_of)
+
+
 def snapshot_changes(spark: SparkSession, source: str) -> DataFrame:
     return SN.snapshot_changes(SN.snapshots_from_events(Tables(spark, source).events))
 
@@ -119,6 +125,20 @@ FROM (SELECT *, row_number() OVER (PARTITION BY batch_barcode, form_barcode ORDE
 WHERE rn = 1
 """
 
+REVIEW_WAITING_TIMES_SQL = _FEED + """
+, w AS (
+  SELECT batch_barcode, form_barcode, min(feed_pulled) AS first_listed, max(feed_pulled) AS last_listed, count(DISTINCT feed_pulled) AS feeds
+  FROM parsed WHERE valid AND feed_pulled <= TIMESTAMP '2024-03-15 12:00:00' GROUP BY ALL
+),
+o AS (
+  SELECT *, last_listed = (SELECT max(feed_pulled) FROM review_feed WHERE feed_pulled <= TIMESTAMP '2024-03-15 12:00:00') AS outstanding FROM w
+)
+SELECT batch_barcode, form_barcode, first_listed, last_listed, feeds, outstanding,
+       (batch_barcode, form_barcode) IN (SELECT (batch_barcode, form_barcode) FROM ledger) AS sent,
+       date_sub('hour', first_listed, CASE WHEN outstanding THEN TIMESTAMP '2024-03-15 12:00:00' ELSE last_listed END) AS waited_hours
+FROM o
+"""
+
 _SNAP = r"""
 WITH s AS (
   SELECT user_id AS snapshot_key, event_id AS version,

@@ -97,10 +97,15 @@ def hung_batches(inv: DataFrame, as_of: dt.datetime = C.DEFAULT_AS_OF, minutes:
     )
 
 
+def backlog_entries(inv: DataFrame, area: str = C.DATA) -> DataFrame:
+    """Visible direct children of the data folder."""
+    return inv.filter((F.col("area") == area) & paths.is_top_level() & ~F.col("rel_path").startswith("."))
+
+
 def backlog(inv: DataFrame, limit: int = C.BACKLOG_LIMIT, area: str = C.DATA) -> DataFrame:
     """One row: visible direct children of the data folder, and whether they exceed ``limit``."""
     return (
-        inv.filter((F.col("area") == area) & paths.is_top_level() & ~F.col("rel_path").startswith("."))
+        backlog_entries(inv, area)
         .agg(F.count(F.lit(1)).alias("entries"))
         .select("entries", (F.col("entries") > limit).alias("alert"))
     )
@@ -180,6 +185,15 @@ def batch_whereabouts(batch: DataFrame, inv: DataFrame, in_flight_areas: Sequenc
     )
 
 
+def named_findings(found: dict[str, DataFrame]) -> DataFrame:
+    """The findings of several checks (``finding``) in one table, by check."""
+    parts = [df.select(F.lit(check).alias("check"), "finding") for check, df in found.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def alert_rows(findings: dict[str, DataFrame], as_of: dt.datetime = C.DEFAULT_AS_OF) -> DataFrame:
     """One alert row per check that has findings; checks without findings give no row.
 

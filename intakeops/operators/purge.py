@@ -156,24 +156,48 @@ def purge_images(keys: PurgeKeys) -> DataFrame:
     return keys.form_images().unionByName(keys.letter_images()).distinct()
 
 
-def purge_image_children(table: DataFrame, keys: PurgeKeys, id_col: str) -> DataFrame:
-    """Rows of an image child table (events, exceptions, comments) on purged **form** images.
-
-    Letter images lose no child rows.
-    """
-    return semi_join(table, keys.form_images(), [id_col], ["image_id"])
+IMAGE_CHILDREN = ("image_event", "image_exception", "image_comment")
+IMAGE_TABLES = ("image", "child_record", "attachment")
 
 
-def purge_attachments(attachment: DataFrame, keys: PurgeKeys) -> DataFrame:
-    """Attachments whose form is purged, or whose image is a purged form's image; each row once.
+def mark_image_rows(tables: dict[str, DataFrame], keys: PurgeKeys) -> dict[str, DataFrame]:
+    """The tables ``image``, ``child_record`` and ``attachment`` with ``_removed``, true where the purge takes the row.
 
-    Two equi semi joins, combined by an anti join, rather than one join on an
-    ``OR`` of two keys, which only a nested-loop join can evaluate.
+    Image rows go with their form or letter; events, exceptions and comments
+    with a purged form's image; issues and attachments with a purged form;
+    attachments also with a purged form's image.  Each key set is joined once
+    and no row is split off, so every other column stays as it is.
     """
-    by_form = semi_join(attachment, keys.forms, ["attachment_form_id"], ["form_id"])
-    rest = anti_join(attachment, keys.forms, ["attachment_form_id"], ["form_id"])
-    by_image = semi_join(rest, keys.form_images(), ["attachment_image_id"], ["image_id"])
-    return by_form.unionByName(by_image)
+    forms = keys.forms.select(F.col("form_id").alias("_form")).distinct()
+    images = keys.form_images().withColumnRenamed("image_id", "_image")
+    both = purge_images(keys).withColumnRenamed("image_id", "_image")
+    image = tables["image"].join(both, F.col("image_id") == F.col("_image"), "left")
+    child = (tables["child_record"].join(images, F.col("child_record_image_id") == F.col("_image"), "left")
+             .join(forms, F.col("child_record_form_id") == F.col("_form"), "left"))
+    attachment = (tables["attachment"].join(images, F.col("attachment_image_id") == F.col("_image"), "left")
+                  .join(forms, F.col("attachment_form_id") == F.col("_form"), "left"))
+    of_image, of_form = F.col("_image").isNotNull(), F.col("_form").isNotNull()
+    kind = F.col("child_record_table")
+    gone = (kind.isin(*IMAGE_CHILDREN) & of_image) | ((kind == "form_issue") & of_form)
+    return {
+        "image": image.withColumn("_removed", of_image).drop("_image"),
+        "child_record": child.withColumn("_removed", F.coalesce(gone, F.lit(False))).drop("_image", "_form"),
+        "attachment": attachment.withColumn("_removed", of_image | of_form).drop("_image", "_form"),
+    }
+
+
+def image_purge_counts(marked: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, rows_before, rows_removed, rows_after)`` for image, attachment and the four child tables."""
+    names = ("image", "attachment", *IMAGE_CHILDREN, "form_issue")
+    rows = marked["image"].select(F.lit("image").alias("table_name"), "_removed")
+    rows = rows.unionByName(marked["attachment"].select(F.lit("attachment").alias("table_name"), "_removed"))
+    rows = rows.unionByName(marked["child_record"].filter(F.col("child_record_table").isin(*names[2:]))
+                            .select(F.col("child_record_table").alias("table_name"), "_removed"))
+    one = rows.agg(*[F.count(F.when((F.col("table_name") == n) & keep, 1)).alias(f"{c}{i}")
+                     for i, n in enumerate(names) for c, keep in (("n", F.lit(True)), ("r", F.col("_removed")))])
+    return one.select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("table_name"), F.col(f"n{i}").alias("rows_before"), F.col(f"r{i}").alias("rows_removed"),
+                 (F.col(f"n{i}") - F.col(f"r{i}")).alias("rows_after")) for i, n in enumerate(names)])))
 
 
 def purge_containers(keys: PurgeKeys, batch_event: DataFrame) -> DataFrame:

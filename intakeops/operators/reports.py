@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from intakeops import config as C
@@ -176,32 +176,52 @@ def scanner_daily_volume(batch: DataFrame) -> DataFrame:
 # Rank accuracy of the turnaround percentiles: the reported value's rank is
 # within n / TURNAROUND_ACCURACY of the exact one, and exact for groups of
 # fewer rows than this.
-TURNAROUND_ACCURACY = 10_000
-
-
-def batch_turnaround(batch: DataFrame, accuracy: int = TURNAROUND_ACCURACY) -> DataFrame:
+def batch_turnaround(batch: DataFrame) -> DataFrame:
     """Hours from scanning to processing, per batch origin and scan month.
 
     ``batches`` counts every batch scanned in the month; ``processed`` those
-    with a processing time not before the scan, which alone enter the
-    median, 90th percentile and maximum.  Percentiles come from
-    ``percentile_approx``, a bounded-memory sketch merged map-side, so an
-    origin holding most batches never gathers its values in one task.
+    with a processing time not before the scan, which alone enter the median,
+    90th percentile and maximum.  Batches are first counted by whole seconds, so
+    the percentiles are exact and an origin that holds most batches sends on one
+    row per distinct duration.
     """
-    hours = F.timestamp_diff("SECOND", F.col("batch_scanned"), F.col("batch_processed_date")) / F.lit(3600.0)
+    seconds = F.timestamp_diff("SECOND", F.col("batch_scanned"), F.col("batch_processed_date"))
     done = F.col("batch_processed_date").isNotNull() & (F.col("batch_processed_date") >= F.col("batch_scanned"))
-    timed = F.when(done, hours)
-    quantiles = F.percentile_approx(timed, [0.5, 0.9], accuracy)
-    return (
+    group = ["origin", "scan_month"]
+    counts = (
         batch.filter(F.col("batch_scanned").isNotNull())
         .groupBy(batch_origin(F.col("batch_name")).alias("origin"),
-                 F.trunc(F.col("batch_scanned"), "month").alias("scan_month"))
-        .agg(F.count(F.lit(1)).alias("batches"), F.count(timed).alias("processed"),
-             quantiles.alias("_q"), F.max(timed).alias("turnaround_max_hours"))
-        .select("origin", "scan_month", "batches", "processed",
-                F.col("_q")[0].alias("turnaround_p50_hours"), F.col("_q")[1].alias("turnaround_p90_hours"),
-                "turnaround_max_hours")
+                 F.trunc(F.col("batch_scanned"), "month").alias("scan_month"), F.when(done, seconds).alias("s"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    timed = F.when(F.col("s").isNotNull(), F.col("n")).otherwise(0)
+    whole = Window.partitionBy(*group)
+    counts = counts.withColumn("upto", F.sum(timed).over(whole.orderBy(F.col("s").asc_nulls_last()))).withColumn(
+        "all", F.sum(timed).over(whole))
+    hours = F.col("s") / F.lit(3600.0)
+    reached = lambda share: F.min(F.when(F.col("upto") >= F.ceil(F.col("all") * F.lit(share)), hours))
+    return counts.groupBy(*group).agg(
+        F.sum("n").alias("batches"), F.sum(timed).alias("processed"), reached(0.5).alias("turnaround_p50_hours"),
+        reached(0.9).alias("turnaround_p90_hours"), F.max(hours).alias("turnaround_max_hours"))
+
+
+def double_scans(form: DataFrame, envelope: DataFrame, accepted: int = C.ACCEPTED_FORM_STATUS) -> DataFrame:
+    """Barcodes on two or more form rows, padding and ASCII case aside: ``(barcode, forms, accepted, batches)``.
+
+    Batches are looked up for these forms alone, and an envelope without a row
+    adds no batch.
+    """
+    barcode = F.translate(F.btrim("form_barcode", F.lit(" \t")), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    forms = form.select(barcode.alias("barcode"), "form_status", "form_envelope_id").filter("barcode <> ''")
+    counts = forms.groupBy("barcode").agg(
+        F.count(F.lit(1)).alias("forms"), F.count(F.when(F.col("form_status") == accepted, 1)).alias("accepted")).filter("forms > 1")
+    batches = (
+        forms.join(counts, "barcode", "left_semi")
+        .join(envelope.select(F.col("envelope_id").alias("form_envelope_id"), "envelope_batch_id"), "form_envelope_id")
+        .groupBy("barcode").agg(F.count_distinct("envelope_batch_id").alias("batches"))
     )
+    return counts.join(batches, "barcode", "left").select(
+        "barcode", "forms", "accepted", F.coalesce("batches", F.lit(0)).cast("bigint").alias("batches"))
 
 
 def form_status_summary(form: DataFrame, envelope: DataFrame, batch: DataFrame,

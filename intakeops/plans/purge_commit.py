@@ -28,6 +28,8 @@ from intakeops.session import checkpoint_dir
 from intakeops.sources.tables import Tables, table_path
 
 PURGED_TABLES = ("batch", "envelope", "form", "covering_letter", "form_event", "batch_event", "entity_lock")
+#: Tables that may come with a source; the manifest lists those that do.
+OPTIONAL_TABLES = (*P.IMAGE_TABLES, "events", "file_plan")
 ALL_TABLES = PURGED_TABLES + ("form_status_type", "account", "file_inventory", "docinfo_line", "review_feed")
 
 
@@ -47,26 +49,35 @@ def plan(spark: SparkSession, source: str, as_of: dt.datetime = C.DEFAULT_AS_OF,
 
 
 def publish_purge(spark: SparkSession, source: str, target: str | None = None, as_of: dt.datetime = C.DEFAULT_AS_OF,
-                  days: int = C.PURGE_DAYS) -> DataFrame:
-    """Write the survivors of all seven tables as a new version and switch to it.
+                  days: int = C.PURGE_DAYS, images: bool | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """Write the survivors of all purged tables as a new version and switch to it.
 
     ``target`` is the root that receives the version (default: ``source``
-    itself).  Tables the purge does not touch keep their current paths.
-    Returns the per-table counts, computed from the frozen keys.
+    itself).  The image tables are purged with the rest where the source has
+    them, or in any case with ``images``.  Tables the purge does not touch keep
+    their current paths.  Returns the counts of the seven tables and of the
+    image tables, taken with the frozen keys.
     """
     target = target or source
+    there = [n for n in OPTIONAL_TABLES if versions.exists(spark, table_path(spark, source, n))]
     tables, blocked, keys = plan(spark, source, as_of, days, freeze=True)
-    # Seven rows, computed before the switch so they describe this run.
+    # A few rows, computed before the switch so they describe this run.
     counts_df = P.purge_counts(tables, keys)
-    counts = spark.createDataFrame(counts_df.collect(), counts_df.schema)
+    counts, image_counts = spark.createDataFrame(counts_df.collect(), counts_df.schema), None
     version = versions.next_version(spark, target)
     vdir = versions.version_dir(target, version)
+    survivors = {name: P.surviving_rows(tables[name], cols, key_set) for name, (cols, key_set) in P.removal_plan(keys).items()}
+    if images or images is None and set(P.IMAGE_TABLES) <= set(there):
+        t = Tables(spark, source)
+        marked = P.mark_image_rows({name: getattr(t, name) for name in P.IMAGE_TABLES}, keys)
+        counted = P.image_purge_counts(marked)
+        image_counts = spark.createDataFrame(counted.collect(), counted.schema)
+        survivors |= {name: df.filter("not _removed").drop("_removed") for name, df in marked.items()}
     written: dict[str, str] = {}
-    for name, (cols, key_set) in P.removal_plan(keys).items():
-        path = f"{vdir}/{name}.parquet"
-        P.surviving_rows(tables[name], cols, key_set).write.mode("overwrite").parquet(path)
-        written[name] = path
+    for name, df in survivors.items():
+        written[name] = f"{vdir}/{name}.parquet"
+        df.write.mode("overwrite").parquet(written[name])
     blocked.write.mode("overwrite").parquet(f"{vdir}/purge_blocked.parquet")
-    base = {n: table_path(spark, source, n) for n in ALL_TABLES if n not in written}
+    base = {n: table_path(spark, source, n) for n in (*ALL_TABLES, *there) if n not in written}
     versions.publish(spark, target, version, written, base)
-    return counts
+    return counts, image_counts

@@ -1,41 +1,58 @@
-"""Writing headerless text reports, replacing the previous one.
+"""Activity reports as text: how each report's lines read, and writing them.
 
-Layouts:
-
-* ``lines``: one column per line, a null printed empty;
-* ``name_count``: ``name = count`` lines;
-* ``csv``: the columns joined by commas, a null part printed empty.
-
-Rendering happens in Spark (``concat`` over ``coalesce``), and the text is
-written by the executors with ``mode('overwrite')``, so a report of any size
-never passes through the driver.  A sorted input keeps its order: a global
-sort range-partitions the rows, and part files follow partition order.
+A report is one headerless text file.  Rendering happens in Spark; a line break
+inside a value becomes a space, and a null is printed empty.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _text(c: str) -> F.Column:
-    return F.coalesce(F.col(c).cast("string"), F.lit(""))
+def text_of(c: str) -> Column:
+    return F.translate(F.coalesce(F.col(c).cast("string"), F.lit("")), "\r\n", "  ")
+
+
+def time_of(c: str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    return F.coalesce(F.date_format(c, pattern), F.lit(""))
+
+
+def joined(separator: str, *parts: Column) -> Column:
+    return F.concat_ws(separator, *parts)
+
+
+def report_line(report: str) -> Column:
+    """The line that a row of this report gives."""
+    if report == "scan_report_cardiff":
+        return text_of("batch_name")
+    if report.startswith("scan_report_"):
+        return joined(" ", text_of("batch_id"), time_of("batch_scanned"), text_of("batch_name"), text_of("batch_scan_person"))
+    if report.startswith("qa_report_"):
+        return joined(" ", text_of("account_username"), text_of("event_count"))
+    if report == "status_snapshot_report":
+        return joined(",", text_of("form_barcode"), time_of("form_barcode_date", "yyyy-MM-dd"), text_of("batch_name"))
+    if report == "stale_batch_check":
+        return text_of("batch_name")
+    return joined(" = ", text_of("account_username"), text_of("event_count"))
+
+
+#: Reports that keep an order of their own; the others are sorted by line.
+ORDERS = {
+    "scan_report_cardiff": ("batch_name",),
+    "status_snapshot_report": ("form_barcode_date", "form_id"),
+    "stale_batch_check": ("batch_id",),
+}
 
 
-def render(df: DataFrame, layout: str) -> DataFrame:
-    """One ``value`` column holding each report line."""
-    cols = df.columns
-    if layout == "lines":
-        line = F.concat_ws(" ", *[_text(c) for c in cols]) if len(cols) > 1 else _text(cols[0])
-    elif layout == "name_count":
-        line = F.concat(_text(cols[0]), F.lit(" = "), _text(cols[-1]))
-    elif layout == "csv":
-        line = F.concat_ws(",", *[_text(c) for c in cols])
-    else:
-        raise ValueError(f"unknown report layout {layout!r}")
-    return df.select(line.alias("value"))
+def report_lines(report: str, rows: DataFrame) -> DataFrame:
+    """(report, line_no, line) of a report's rows, numbered from 1 in the order in which they are written."""
+    order = [F.col(c).asc_nulls_last() for c in ORDERS.get(report, ("_line",))]
+    rows = rows.withColumn("_line", report_line(report))
+    number = F.row_number().over(Window.partitionBy(F.lit(report)).orderBy(*order))
+    return rows.select(F.lit(report).alias("report"), number.cast("bigint").alias("line_no"), F.col("_line").alias("line"))
 
 
-def write_report(df: DataFrame, path: str, layout: str = "lines") -> None:
-    """Replace the report at ``path`` with the rendered rows of ``df``."""
-    render(df, layout).write.mode("overwrite").text(path)
+def write_report(lines: DataFrame, path: str) -> None:
+    """Replace the report at ``path`` with these lines, as one file; without lines the file is empty."""
+    lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(path)

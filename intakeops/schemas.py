@@ -47,11 +47,11 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "review_feed": _struct(("line_no", _L), ("feed_pulled", _TS), ("line", _S)),
     # Tables of the wider purge cascade; present in some deployments only.
     "image": _struct(("image_id", _L)),
-    "image_event": _struct(("image_event_image_id", _L)),
-    "image_exception": _struct(("image_exception_image_id", _L)),
-    "image_comment": _struct(("image_id", _L)),
-    "form_issue": _struct(("form_issue_form_id", _L)),
-    "attachment": _struct(("attachment_form_id", _L), ("attachment_image_id", _L)),
+    "child_record": _struct(
+        ("child_record_table", _S), ("child_record_image_id", _L), ("child_record_form_id", _L),
+        ("child_record_type_id", _I), ("child_record_occurred", _TS), ("child_record_text", _S),
+    ),
+    "attachment": _struct(("attachment_id", _L), ("attachment_form_id", _L), ("attachment_image_id", _L)),
     # Generic event log the snapshot history is built from.
     "events": _struct(
         ("event_id", _L), ("ts", T.TimestampNTZType()), ("user_id", _L), ("event_type", _S),

@@ -10,8 +10,7 @@ import pytest
 
 from intakeops.schemas import TABLE_SCHEMAS
 
-ORACLE_TABLES = [n for n in TABLE_SCHEMAS if n not in
-                 ("image", "image_event", "image_exception", "image_comment", "form_issue", "attachment")]
+ORACLE_TABLES = list(TABLE_SCHEMAS)
 
 
 def data_root() -> str:
