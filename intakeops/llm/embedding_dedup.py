@@ -81,6 +81,7 @@ def cover_tree(vectors: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray,
         centre = points[path[starts]]
         node = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, n)))
         reach = np.maximum.reduceat(apart[centre[node], order], starts)
+        reach[np.diff(np.append(starts, n)) == 1] = 0
         levels.append((centre, parent[starts], reach))
         parent = node
     place = np.argsort(order)
@@ -89,18 +90,30 @@ def cover_tree(vectors: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray,
 
 
 def near_pairs(a: np.ndarray, tree_a: list, b: np.ndarray, tree_b: list, reach: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs within ``reach``, going down both trees at once."""
+    """Positions of all pairs of unit vectors within ``reach``, going down both trees at once."""
+    none = np.zeros(0, np.int64)
     alive = np.ones((1, 1), bool)
     for (ca, pa_, ra), (cb, pb, rb) in zip(tree_a, tree_b):
-        alive = alive[pa_][:, pb]
-        rows, cols = np.flatnonzero(alive.any(1)), np.flatnonzero(alive.any(0))
-        if not len(rows):
-            break
-        near = distances(a[ca[rows]], b[cb[cols]]) <= ra[rows][:, None] + rb[cols] + (reach + SLACK)
-        near &= alive[np.ix_(rows, cols)]
-        alive = np.zeros_like(alive)
-        alive[np.ix_(rows, cols)] = near
-    return np.nonzero(alive)
+        rows, cols = np.flatnonzero(alive.any(1)[pa_]), np.flatnonzero(alive.any(0)[pb])
+        if not len(rows) or not len(cols):
+            return none, none
+        found = []
+        # Nodes of a single vector, often most of them, are compared by themselves, so that wide ones don't loosen their bound.
+        for r in (rows[ra[rows] == 0], rows[ra[rows] > 0]):
+            for c in (cols[rb[cols] == 0], cols[rb[cols] > 0]):
+                if len(r) and len(c):
+                    cosine = a[ca[r]] @ b[cb[c]].T
+                    widest = ra[r].max() + rb[c].max() + reach + SLACK
+                    i, j = np.nonzero(cosine >= 1 - widest * widest / 2)
+                    cosine = cosine[i, j]
+                    i, j = r[i], c[j]
+                    near = alive[pa_[i], pb[j]] & (2 - 2 * cosine <= (ra[i] + rb[j] + reach + SLACK) ** 2)
+                    found.append((i[near], j[near]))
+        i, j = (np.concatenate(x) for x in zip(*found))
+        alive = np.zeros((len(ca), len(cb)), bool)
+        alive[i, j] = True
+    order = np.lexsort((j, i))
+    return i[order], j[order]
 
 
 def _block(group: pa.Table) -> pa.Table:
