@@ -11,7 +11,8 @@ a different one per band, so a bucket of a million copies costs a million
 comparisons.  Where a bucket still holds documents of different groups after
 that, the pairs across these groups are compared as well.  Buckets with very many
 of these, such as that of a passage on every tenth page, are first split by the
-draws of further bands, which similar documents share and others do not.
+draws of further bands, which similar documents share and others do not, and a
+finer sketch of these documents rules out pairs that are not quite similar enough.
 """
 
 from __future__ import annotations
@@ -50,7 +51,11 @@ _DRAWS = 1 << 16
 GAMMA = _GEN.gamma(2, 1, _DRAWS).astype(np.float32)
 LOG_GAMMA = np.log(_GEN.gamma(2, 1, _DRAWS)).astype(np.float32)
 UNIFORM = _GEN.random(_DRAWS, np.float32)
+#: The finer sketch has one bit of each of so many draws.  At a similarity of 0.8 its estimate is off by
+#: 0.027, so pairs estimated below 0.7 are not similar.
+FINE_DRAWS, LEAST_ESTIMATE = 512, 0.7
 DRAW_KEY = _GEN.integers(1, 2**62, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+FINE_KEY = _GEN.integers(1, 2**62, FINE_DRAWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def counted_shingles(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,13 +91,13 @@ def shingle_weights(docs: DataFrame, text: str = "text") -> np.ndarray:
     return np.log1p(total / np.maximum(df, max(total * FREQUENT, 1))).astype(np.float32)
 
 
-def draw(text: np.ndarray, h: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts that have shingles, and for each its BANDS * ROWS draws."""
+def draw(text: np.ndarray, h: np.ndarray, weight: np.ndarray, keys: np.ndarray = DRAW_KEY) -> tuple[np.ndarray, np.ndarray]:
+    """The texts that have shingles, and for each one draw per key."""
     first = np.flatnonzero(np.append(True, text[1:] != text[:-1])) if len(text) else np.zeros(0, np.int64)
-    out = np.zeros((len(first), BANDS * ROWS), np.int32)
+    out = np.zeros((len(first), len(keys)), np.int32)
     log_weight = np.log(weight)
-    for k in range(BANDS * ROWS if len(first) else 0):
-        pick = (h * DRAW_KEY[k]) >> np.uint64(48)
+    for k in range(len(keys) if len(first) else 0):
+        pick = (h * keys[k]) >> np.uint64(48)
         r = GAMMA[pick]
         t = np.floor(log_weight / r + UNIFORM[pick])
         score = LOG_GAMMA[pick] - r * (t - UNIFORM[pick] + np.float32(1))
@@ -116,16 +121,19 @@ def _signatures(batches: Iterator[pa.RecordBatch], idf: Broadcast) -> Iterator[p
                 ["node", "key", "draws"])
 
 
-def _vectors(batches: Iterator[pa.RecordBatch], idf: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Each text's shingle hashes (sorted) and weights, as bytes."""
+def _vectors(batches: Iterator[pa.RecordBatch], idf: Broadcast, fine: bool) -> Iterator[pa.RecordBatch]:
+    """Each text's shingle hashes (sorted) and weights, as bytes, and if asked for its finer sketch."""
     for batch in batches:
         for chunk in chunks(batch.column("text")):
             text, h, count = counted_shingles(chunk)
             weight = count.astype(np.float32) * idf.value[(h % np.uint64(SLOTS)).astype(np.int64)]
-            ends = np.searchsorted(text, np.arange(chunk.hi - chunk.lo + 1))
+            at, draws = draw(text, h, weight, FINE_KEY if fine else FINE_KEY[:0])
+            ends = np.append(np.searchsorted(text, at), len(text))
             made = [h[a:b].tobytes() + weight[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+            bits = np.packbits((draws & 1).astype(bool), axis=1).view(np.int64) if fine else np.zeros((len(at), 0), np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node").slice(chunk.lo, chunk.hi - chunk.lo), pa.array(made, pa.binary())], ["node", "vector"])
+                [batch.column("node").take(pa.array(at + chunk.lo)), pa.array(made, pa.binary()), pa.array(list(bits), pa.list_(pa.int64()))],
+                ["node", "vector", "bits"])
 
 
 def weighted_jaccard(a: bytes, b: bytes) -> float:
@@ -154,16 +162,24 @@ def agree(a: str, b: str) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda x: x)) >= LEAST_AGREEMENT * BANDS * ROWS
 
 
+def estimate(a: str, b: str) -> Column:
+    """Similarity by the finer sketches: unrelated draws agree in every other bit."""
+    differ = sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(FINE_DRAWS // 64)), F.lit(0))
+    return 1 - differ * 2.0 / FINE_DRAWS
+
+
 def pairs_across(placed: DataFrame) -> DataFrame:
-    """Pairs (a, b) that agree, of different parts but one bucket, from rows (bucket, band, node, part, draws)."""
+    """Pairs (a, b) that may be similar, of different parts but one bucket, from rows (bucket, band, node, part, draws, bits)."""
     found = None
     for further in (*SPLITS, 0):
         sizes = placed.groupBy("bucket", "part").count().groupBy("bucket").agg(
             ((F.pow(F.sum("count"), F.lit(2)) - F.sum(F.col("count") * F.col("count"))) / 2).alias("across")).filter("across > 0")
         placed = saved(placed.join(sizes, "bucket"), "open-buckets")
         few = placed.filter(F.col("across") <= MOST_ACROSS) if further else placed
-        other = few.select("bucket", F.col("part").alias("part2"), F.col("node").alias("node2"), F.col("draws").alias("draws2"))
-        pairs = few.join(other, (few["bucket"] == other["bucket"]) & (F.col("part") < F.col("part2")) & agree("draws", "draws2"))
+        other = few.select("bucket", F.col("part").alias("part2"), F.col("node").alias("node2"), F.col("draws").alias("draws2"),
+                           F.col("bits").alias("bits2"))
+        pairs = few.join(other, (few["bucket"] == other["bucket"]) & (F.col("part") < F.col("part2"))
+                         & (estimate("bits", "bits2") >= LEAST_ESTIMATE) & agree("draws", "draws2"))
         pairs = pairs.select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b"))
         found = pairs if found is None else found.unionByName(pairs)
         placed = placed.filter(F.col("across") > MOST_ACROSS).withColumn("keys", band_keys())
@@ -171,17 +187,19 @@ def pairs_across(placed: DataFrame) -> DataFrame:
             return found.distinct()
         bands = F.transform(F.sequence(F.lit(1), F.lit(further)), lambda k: (F.col("band") + k) % BANDS)
         placed = placed.withColumn("band", F.explode(bands)).select(
-            F.xxhash64("bucket", F.col("keys")[F.col("band")]).alias("bucket"), "band", "node", "part", "draws")
+            F.xxhash64("bucket", F.col("keys")[F.col("band")]).alias("bucket"), "band", "node", "part", "draws", "bits")
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, docs: DataFrame, idf: Broadcast, threshold: float) -> DataFrame:
-    """Those of the candidate pairs (a, b) of texts whose weighted Jaccard similarity reaches the threshold."""
-    pairs = saved(pairs, "candidates")
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    first = texts.join(wanted, "node", "left_semi").select(F.col("node").alias("n"), F.col("key").alias("k"))
+def shingle_vectors(nodes: DataFrame, texts: DataFrame, docs: DataFrame, idf: Broadcast, fine: bool = False) -> DataFrame:
+    """(node, vector, bits) of the texts named in ``nodes``, each read from its first document."""
+    first = texts.join(nodes, "node", "left_semi").select(F.col("node").alias("n"), F.col("key").alias("k"))
     whole = docs.join(first, (F.col("node") == F.col("n")) & F.col("key").eqNullSafe(F.col("k"))).select("node", "text")
-    vectors = saved(whole.mapInArrow(partial(_vectors, idf=idf), "node long, vector binary"), "shingle-vectors")
-    vectors = vectors.dropDuplicates(["node"])
+    found = whole.mapInArrow(partial(_vectors, idf=idf, fine=fine), "node long, vector binary, bits array<long>")
+    return saved(found, "shingle-vectors").dropDuplicates(["node"])
+
+
+def similar_pairs(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Those of the candidate pairs (a, b) of texts whose weighted Jaccard similarity reaches the threshold."""
     va = vectors.select(F.col("node").alias("a"), F.col("vector").alias("va"))
     vb = vectors.select(F.col("node").alias("b"), F.col("vector").alias("vb"))
     found = pairs.join(va, "a").join(vb, "b").select("a", "b", "va", "vb").mapInArrow(_compare, "a long, b long, similarity double")
@@ -210,17 +228,20 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", th
     draws_a = texts.select(F.col("node").alias("a"), F.col("draws").alias("da"))
     draws_b = texts.select(F.col("node").alias("b"), F.col("draws").alias("db"))
     pairs = shared.filter("head <> node").select(F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b")).distinct()
-    pairs = pairs.join(draws_a, "a").join(draws_b, "b").filter(agree("da", "db")).select("a", "b")
-    links = similar_pairs(pairs, texts, docs, idf, threshold)
+    pairs = saved(pairs.join(draws_a, "a").join(draws_b, "b").filter(agree("da", "db")).select("a", "b"), "candidates")
+    compared = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    links = similar_pairs(pairs, shingle_vectors(compared, texts, docs, idf), threshold)
     groups = components(links)
 
     # What the comparisons with heads left apart within a bucket.
     placed = shared.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
         "bucket", "band", "node", F.coalesce("component", "node").alias("part"))
     parted = placed.groupBy("bucket").agg(F.min("part").alias("p"), F.max("part").alias("q")).filter("p <> q").select("bucket")
-    placed = placed.join(parted, "bucket", "left_semi").join(texts.select("node", "draws"), "node")
-    rest = pairs_across(placed).join(links, ["a", "b"], "left_anti")
-    links = links.unionByName(similar_pairs(rest, texts, docs, idf, threshold))
+    placed = saved(placed.join(parted, "bucket", "left_semi"), "open-members")
+    vectors = shingle_vectors(placed.select("node").distinct(), texts, docs, idf, fine=True)
+    placed = placed.join(texts.select("node", "draws"), "node").join(vectors.select("node", "bits"), "node")
+    rest = saved(pairs_across(placed).join(links, ["a", "b"], "left_anti"), "candidates")
+    links = links.unionByName(similar_pairs(rest, vectors, threshold))
     groups = components(links)
 
     found = texts.select("node", "key").join(groups.withColumnRenamed("id", "node"), "node", "left").select(
