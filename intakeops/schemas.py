@@ -51,6 +51,10 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         ("child_record_table", _S), ("child_record_image_id", _L), ("child_record_form_id", _L),
         ("child_record_type_id", _I), ("child_record_occurred", _TS), ("child_record_text", _S),
     ),
+    "file_plan": _struct(
+        ("action_id", _L), ("step", _I), ("batch_name", _S), ("action", _S), ("area", _S), ("rel_path", _S),
+        ("dest_area", _S), ("dest_path", _S),
+    ),
     "attachment": _struct(("attachment_id", _L), ("attachment_form_id", _L), ("attachment_image_id", _L)),
     # Generic event log the snapshot history is built from.
     "events": _struct(

@@ -46,49 +46,70 @@ def check_schema(name: str, actual: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
-def footer_schema(path: str) -> T.StructType | None:
-    """The stored schema of a Parquet dataset from one file's footer, read on the driver.
-
-    Only for a single file or a flat folder of data files; ``None`` for a
-    partitioned folder (whose partition columns are not in any footer) or a
-    path ``pyarrow.fs`` cannot reach, which Spark then infers itself.  This
-    spares the one-task Spark job that schema inference otherwise runs for
-    every table a job reads.
+def footer_schemas(spark: SparkSession, path: str) -> list[T.StructType]:
+    """The different schemas that the files of a Parquet dataset are stored with.
+
+    Read from the footers: on the driver for a single file, by a Spark job for a
+    folder of files.  Empty for a partitioned folder (whose partition columns are
+    in no footer) and for a path that only Spark can open; Spark then infers the
+    schema itself.
     """
-    try:
-        import pyarrow.parquet as pq
-        from pyarrow import fs as pafs
-        from pyspark.sql.pandas.types import from_arrow_schema
+    import pyarrow as pa
+    from pyarrow import fs as pafs
+    from pyspark.sql.pandas.types import from_arrow_schema
 
+    try:
         filesystem, base = pafs.FileSystem.from_uri(path)
         info = filesystem.get_file_info(base)
-        if info.type == pafs.FileType.File:
-            first = base
-        elif info.type == pafs.FileType.Directory:
-            entries = [e for e in filesystem.get_file_info(pafs.FileSelector(base))
-                       if not e.base_name.startswith(("_", "."))]
-            if not entries or any(e.type != pafs.FileType.File for e in entries):
-                return None
-            first = min(e.path for e in entries)
-        else:
-            return None
-        with filesystem.open_input_file(first) as fh:
-            return from_arrow_schema(pq.read_schema(fh), prefer_timestamp_ntz=True)
-    except Exception:
-        return None
+    except (pa.ArrowException, OSError):
+        return []
+    if info.type == pafs.FileType.NotFound:
+        return []
+    files = [base]
+    if info.type == pafs.FileType.Directory:
+        entries = [e for e in filesystem.get_file_info(pafs.FileSelector(base)) if not e.base_name.startswith(("_", "."))]
+        if any(e.type != pafs.FileType.File for e in entries):
+            return []
+        files = [e.path for e in entries]
+
+    def stored(batches):
+        import pyarrow.parquet as pq
+
+        for batch in batches:
+            found = []
+            for name in batch.column(0).to_pylist():
+                with filesystem.open_input_file(name) as f:
+                    found.append(pq.read_schema(f).remove_metadata().serialize().to_pybytes())
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["schema"])
+
+    one = [pa.RecordBatch.from_arrays([pa.array(files, pa.string())], ["file"])]
+    if len(files) == 1:
+        found = {s for batch in stored(one) for s in batch.column(0).to_pylist()}
+    elif files:
+        listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 2 * spark.sparkContext.defaultParallelism))
+        found = {bytes(r.schema) for r in listed.mapInArrow(stored, "schema binary").distinct().collect()}
+    else:
+        found = set()
+    return [from_arrow_schema(pa.ipc.read_schema(pa.py_buffer(s)), prefer_timestamp_ntz=True) for s in sorted(found)]
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Scan one intake table, checking it against its declared schema.
+    """Scan one intake table, checking every file of it against the declared schema.
 
-    The Parquet footers give the stored schema without reading data; Catalyst
-    then prunes columns and pushes filters into the scan as usual.
+    Columns that only some of the files have are kept, null in the others.
+    Catalyst then prunes columns and pushes filters into the scan as usual.
     """
     path = table_path(spark, source, name)
-    stored = footer_schema(path)
-    df = (spark.read.schema(stored) if stored is not None else spark.read).parquet(path)
     declared = TABLE_SCHEMAS.get(name)
-    if declared is not None:
+    stored = footer_schemas(spark, path)
+    columns: dict[str, T.StructField] = {}
+    for schema in stored:
+        if declared is not None:
+            check_schema(name, schema, declared)
+        for field in schema.fields:
+            columns.setdefault(field.name, field)
+    df = (spark.read.schema(T.StructType(list(columns.values()))) if stored else spark.read).parquet(path)
+    if declared is not None and not stored:
         check_schema(name, df.schema, declared)
     return df
 

@@ -11,11 +11,14 @@ final result once the source has been consumed.
 * ``identification_counts_stream``: identification counts per day and user
   name, as stateful aggregation with no watermark, so late events weeks
   behind still count on their own day.
-* ``review_key_stream``: each review key once, from its smallest line,
-  remembered in the stream's state for ever, as seen keys never expire.
+* ``review_key_stream``: each review key once, from its smallest line; a key
+  that the sink holds is never written again, as seen keys do not expire.
 * ``intake_routing_stream``: each ready batch routed once, when its marker
-  arrives, judged on the folder rows seen so far; the rows of routed
-  batches then leave the stream's state.
+  arrives, judged on the folder listing as it then is.
+
+A stream stays on the files that it began with, also after a purge has published
+the table anew elsewhere: new rows still arrive there, and the purge's copies of
+old rows must not count twice.
 """
 
 from __future__ import annotations
@@ -38,12 +41,13 @@ from intakeops.sources.feed import KEY, parse_review_feed, review_ledger
 from intakeops.sources.tables import Tables, table_path
 
 
-def stream_table(spark: SparkSession, source: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A table of ``source`` as a stream of its Parquet files, in file order."""
-    path = table_path(spark, source, name)
+def stream_table(spark: SparkSession, source: str, name: str, state: str) -> DataFrame:
+    """A table of ``source`` as a stream of its Parquet files; ``state`` remembers where these lie."""
+    note = f"{state}/arrivals.txt"
+    if not versions.exists(spark, note):
+        versions.write_text(spark, note, table_path(spark, source, name))
+    path = versions.read_text(spark, note)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
     fs, p = versions._fs(spark, path)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
@@ -78,7 +82,7 @@ def identification_counts_stream(spark: SparkSession, source: str, state_dir: st
     state = state_folder(spark, "identification_counts", state_dir)
     account = bounded_broadcast(Tables(spark, source).account.select(
         F.col("account_id").alias("form_event_creator_id"), "account_username"))
-    events = _identified(stream_table(spark, source, "form_event", max_files=1))
+    events = _identified(stream_table(spark, source, "form_event", state))
     counts = (
         events.join(account, "form_event_creator_id", "inner")
         .groupBy(F.to_date("form_event_occurred").alias("event_date"), "account_username")
@@ -98,28 +102,37 @@ def identification_counts_stream(spark: SparkSession, source: str, state_dir: st
     return out.groupBy("event_date", "account_username").agg(latest.alias("event_count"))
 
 
+KEYS_SCHEMA = "batch_barcode string, form_barcode string, line_no bigint, company_number string, doc_type string"
+
+
+def _before(spark: SparkSession, sink: str, schema: str, epoch_id: int) -> DataFrame:
+    """What earlier micro-batches wrote."""
+    return _read_sink(spark, sink, schema).filter(F.col("epoch") < epoch_id)
+
+
 def review_key_stream(spark: SparkSession, source: str, state_dir: str | None = None) -> DataFrame:
     """Each review key not yet in the ledger, once, from its line with the smallest line number."""
     state = state_folder(spark, "review_keys", state_dir)
-    ledger = review_ledger(Tables(spark, source).file_inventory).withColumn("_seen", F.lit(True))
-    parsed = parse_review_feed(stream_table(spark, source, "review_feed", max_files=1)).filter("valid")
-    fresh = parsed.join(ledger, KEY, "left").filter(F.col("_seen").isNull())
-    first = fresh.groupBy(*KEY).agg(F.min(F.struct("line_no", "company_number", "doc_type")).alias("_first"))
+    ledger = review_ledger(Tables(spark, source).file_inventory)
     sink = f"{state}/keys"
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        fresh = parse_review_feed(batch).filter("valid").join(ledger, KEY, "left_anti")
+        first = fresh.groupBy(*KEY).agg(F.min(F.struct("line_no", "company_number", "doc_type")).alias("_first"))
+        new = first.join(_before(spark, sink, KEYS_SCHEMA, epoch_id).select(*KEY), KEY, "left_anti")
+        new.select(*KEY, "_first.*").write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id}")
+
     query = (
-        first.select(*KEY, "_first.*").writeStream.outputMode("update")
-        .foreachBatch(_epoch_writer(sink))
+        stream_table(spark, source, "review_feed", state).writeStream
+        .foreachBatch(write)
         .option("checkpointLocation", f"{state}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _run_to_end(query)
-    out = _read_sink(spark, sink, "batch_barcode string, form_barcode string, line_no bigint, "
-                                  "company_number string, doc_type string")
-    best = out.groupBy(*KEY).agg(F.min(F.struct("line_no", "company_number", "doc_type")).alias("_b"))
-    return best.select(
-        "_b.line_no", *KEY, "_b.company_number", "_b.doc_type",
-        F.concat_ws("_", "batch_barcode", "form_barcode", "_b.company_number", "_b.doc_type").alias("work_folder"),
+    return _read_sink(spark, sink, KEYS_SCHEMA).select(
+        "line_no", *KEY, "company_number", "doc_type",
+        F.concat_ws("_", "batch_barcode", "form_barcode", "company_number", "doc_type").alias("work_folder"),
     )
 
 
@@ -127,15 +140,6 @@ ROUTED_SCHEMA = ("batch_path string, batch_name string, documents bigint, to_pos
                  "folder_action string, folder_dest string")
 
 
-def _epochs(spark: SparkSession, folder: str) -> list[int]:
-    """Ids of the ``epoch=<n>`` folders under ``folder``, ascending."""
-    fs, p = versions._fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(p)]
-    return sorted(int(n[6:]) for n in names if n.startswith("epoch=") and n[6:].isdigit())
-
-
 def _latest_row_per_entry(rows: DataFrame) -> DataFrame:
     """One row per ``(area, rel_path)``: the one listed with the latest time (ties: largest)."""
     newest = F.max(F.struct("mtime", "is_dir", "size_bytes")).alias("_r")
@@ -143,74 +147,41 @@ def _latest_row_per_entry(rows: DataFrame) -> DataFrame:
                                                                 "_r.mtime")
 
 
-def _open_entries(seen: DataFrame, routed_paths: DataFrame) -> DataFrame:
-    """Listing rows still needed: pre-OCR rows outside every routed batch folder, and queue rows."""
-    pre = seen.filter(F.col("area") == C.PRE_OCR)
-    inside = (
-        paths.explode_ancestors(pre.select("rel_path"), out_col="batch_path", include_self=True)
-        .join(routed_paths, "batch_path", "left_semi")
-        .select("rel_path")
-    )
-    return pre.join(inside, "rel_path", "left_anti").unionByName(seen.filter(F.col("area") != C.PRE_OCR))
-
-
 def intake_routing_stream(spark: SparkSession, source: str, state_dir: str | None = None,
                           flags: RoutingFlags = RoutingFlags(), roots: dict[str, str] | None = None,
                           dry_run: bool = True) -> DataFrame:
     """Route each ready batch exactly once as folder-listing rows stream in.
 
-    The state carries the *open* listing from one micro-batch to the next:
-    pre-OCR rows of batches not routed yet, and the queue entries that queue
-    depths count.  Each micro-batch merges its rows into the open listing
-    (one row per entry, however often it is listed), writes that as its own
-    ``seen`` snapshot, routes the markers in it that were not routed before,
-    and records them.  The next micro-batch starts from the snapshot minus
-    every routed batch's rows, so the state holds the work in flight, not
-    the history of the folders.  A replayed micro-batch rewrites its own
-    snapshot and record from the same inputs.
+    The stream only finds the markers.  Each micro-batch judges the batches whose
+    markers it brings, less those routed before, on the listing as it stands, so
+    it does not matter in which order or in how many files the rows arrived.  A
+    batch is listed completely before its marker is, as the marker is written last.
 
     With ``roots``, each micro-batch also carries out the file plan of the
-    batches it routed (``dry_run=False`` to touch files); statuses are kept
-    under the state folder per micro-batch.  Plan actions are repeatable, so
-    a replayed micro-batch completes rather than repeats them.
+    batches it routed (``dry_run=False`` to touch files).  Plan actions are
+    repeatable, so a replayed micro-batch completes rather than repeats them.
     """
     state = state_folder(spark, "intake_routing", state_dir)
-    snapshots, routed = f"{state}/seen", f"{state}/routed"
-    docinfo = Tables(spark, source).docinfo_line
+    routed = f"{state}/routed"
     columns = [c.split()[0] for c in ROUTED_SCHEMA.split(", ")]
 
-    def routed_before(epoch_id: int, inclusive: bool = False) -> DataFrame:
-        if not versions.exists(spark, routed):
-            return spark.createDataFrame([], "batch_path string")
-        bound = F.col("epoch") <= epoch_id if inclusive else F.col("epoch") < epoch_id
-        return spark.read.parquet(routed).filter(bound).select("batch_path")
-
     def route(batch: DataFrame, epoch_id: int) -> None:
-        earlier = [e for e in _epochs(spark, snapshots) if e < epoch_id]
-        rows = batch.select("area", "rel_path", "is_dir", "size_bytes", "mtime")
-        if earlier:
-            prev = spark.read.parquet(f"{snapshots}/epoch={earlier[-1]}")
-            rows = _open_entries(prev, routed_before(earlier[-1], inclusive=True)).unionByName(rows)
-        target = f"{snapshots}/epoch={epoch_id}"
-        _latest_row_per_entry(rows).write.mode("overwrite").parquet(target)
-        seen = spark.read.parquet(target)
-        ready = RO.ready_batches(seen).join(routed_before(epoch_id), "batch_path", "left_anti")
-        run = RO.RoutingRun(seen, docinfo, flags, ready=ready)
+        now = Tables(spark, source)
+        markers = RO.ready_batches(batch).dropDuplicates(["batch_path"])
+        ready = markers.join(_before(spark, routed, ROUTED_SCHEMA, epoch_id).select("batch_path"), "batch_path", "left_anti")
+        run = RO.RoutingRun(_latest_row_per_entry(now.file_inventory), now.docinfo_line, flags, ready=ready)
         if roots is not None:
             file_plan.apply_file_plan(spark, file_plan.routing_plan(run), roots, dry_run=dry_run,
                                       state_dir=f"{state}/plans/epoch={epoch_id}")
         run.summary().select(*columns).write.mode("overwrite").parquet(f"{routed}/epoch={epoch_id}")
 
-    counted = (F.col("area") == C.PRE_OCR) | (
-        F.col("area").isin(list(C.OCR_QUEUES)) & paths.starts_with_any(paths.name_of(), C.BATCH_PREFIXES))
     query = (
-        stream_table(spark, source, "file_inventory", max_files=1).filter(counted).writeStream
+        stream_table(spark, source, "file_inventory", state)
+        .filter((F.col("area") == C.PRE_OCR) & (paths.name_of() == C.SCANNED_MARKER)).writeStream
         .foreachBatch(route)
         .option("checkpointLocation", f"{state}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _run_to_end(query)
-    out = _read_sink(spark, routed, ROUTED_SCHEMA)
-    first = out.groupBy("batch_path").agg(F.min_by(F.struct(*columns[1:]), F.col("epoch")).alias("_r"))
-    return first.select("batch_path", "_r.*")
+    return _read_sink(spark, routed, ROUTED_SCHEMA).select(*columns)

@@ -199,24 +199,35 @@ def test_purge_cascade_asymmetries(spark):
     b, env, f, letters = _purge_world(spark)
     cand = P.purge_candidates(b, AS_OF)
     keys = P.PurgeKeys(P.purge_eligible(cand, P.purge_blocked(cand, env, f)), env, f, letters)
-    comments = spark.createDataFrame([(2001,), (1001,)], "image_id bigint")
-    assert [r.image_id for r in P.purge_image_children(comments, keys, "image_id").collect()] == [1001]
     assert sorted(r.image_id for r in P.purge_images(keys).collect()) == [1001, 1002, 1005, 2001]
     locks = frame(spark, "entity_lock", [(1, 105), (2, 105), (1, 101), (1, 101), (3, 101), (2, 103)])
     got = sorted((r.entity_lock_type_id, r.entity_lock_entity_id) for r in P.purge_locks(locks, keys).collect())
     assert got == [(1, 101), (1, 101), (2, 105)]
-    att = spark.createDataFrame([(101, 1001), (999, 1001), (None, 1005), (103, 1003), (None, None)],
-                                "attachment_form_id bigint, attachment_image_id bigint")
-    got = sorted((tuple(r) for r in P.purge_attachments(att, keys).collect()), key=lambda t: (t[0] or 0, t[1]))
-    assert got == [(None, 1005), (101, 1001), (999, 1001)]
-
-
-def test_purge_attachment_plan_has_no_nested_loop(spark):
+    marked = P.mark_image_rows(_image_world(spark), keys)
+    gone = {name: df.filter("_removed") for name, df in marked.items()}
+    assert sorted(r.image_id for r in gone["image"].collect()) == [1001, 2001]
+    assert sorted((r.child_record_table, r.child_record_image_id) for r in gone["child_record"].collect()) == [
+        ("form_issue", None), ("image_comment", 1001)]
+    assert sorted(r.attachment_id for r in gone["attachment"].collect()) == [1, 2, 3]
+
+
+def _image_world(spark):
+    return {
+        "image": frame(spark, "image", [(1001,), (2001,), (9999,)]),
+        "child_record": frame(spark, "child_record", [
+            (kind, image, form, None, None, None) for kind, image, form in (
+                ("image_comment", 2001, None), ("image_comment", 1001, None), ("Image_comment", 1001, None),
+                ("form_issue", None, 101), ("form_issue", None, 103), ("form_issue", None, None))]),
+        "attachment": frame(spark, "attachment", [(1, 101, 1001), (2, 999, 1001), (3, None, 1005), (4, 103, 1003), (5, None, None)]),
+    }
+
+
+def test_image_purge_plans_have_no_nested_loop(spark):
     b, env, f, letters = _purge_world(spark)
     keys = P.PurgeKeys(P.purge_candidates(b, AS_OF), env, f, letters)
-    att = spark.createDataFrame([(101, 1001)], "attachment_form_id bigint, attachment_image_id bigint")
-    plan = P.purge_attachments(att, keys)._jdf.queryExecution().executedPlan().toString()
-    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    for df in P.mark_image_rows(_image_world(spark), keys).values():
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
 def test_choose_queue_ties_go_to_the_second(spark):

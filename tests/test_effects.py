@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from intake_support import frame, write_source
 from intakeops import config as C
 from intakeops.jobs import purge as purge_jobs
+from intakeops.plans.routing_run import run_routing
 from intakeops.plans import file_plan
 from intakeops.plans import versions
 from intakeops.sources.listing import folder_listing
-from intakeops.sources.tables import SchemaMismatch, Tables, footer_schema, read_table
+from intakeops.sources.tables import SchemaMismatch, Tables, footer_schemas, read_table
 
 T = dt.datetime
 AS_OF = T(2024, 3, 15, 12)
@@ -121,6 +122,16 @@ def _tree(root):
     return {a: f"{root}/{a}" for a in (C.PRE_OCR, C.HEADERS, C.POST_OCR, C.PRE_OCR_BACKUP)}
 
 
+def test_every_file_of_a_table_is_checked_and_its_extra_columns_kept(spark, tmp_path):
+    path = str(tmp_path / "envelope.parquet")
+    spark.createDataFrame([(1, 1)], "envelope_id bigint, envelope_batch_id bigint").coalesce(1).write.parquet(path)
+    spark.createDataFrame([(2, 1, "x")], "envelope_id bigint, envelope_batch_id bigint, note string").coalesce(1).write.mode("append").parquet(path)
+    assert {(r.envelope_id, r.note) for r in read_table(spark, str(tmp_path), "envelope").collect()} == {(1, None), (2, "x")}
+    spark.createDataFrame([(3,)], "envelope_id bigint").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, str(tmp_path), "envelope")
+
+
 def test_footer_schema_matches_spark_and_leaves_partitioned_folders_to_spark(spark, tmp_path):
     rows = [(1, "ENW_1", "scan_ni", "op", T(2024, 3, 1), 6, None, "extra")]
     df = spark.createDataFrame(rows, "batch_id bigint, batch_name string, batch_scanner_name string, "
@@ -129,9 +140,9 @@ def test_footer_schema_matches_spark_and_leaves_partitioned_folders_to_spark(spa
     flat, parted = str(tmp_path / "flat.parquet"), str(tmp_path / "parted.parquet")
     df.repartition(3).write.parquet(flat)
     df.write.partitionBy("batch_status_id").parquet(parted)
-    assert footer_schema(flat) == spark.read.parquet(flat).schema
-    assert footer_schema(parted) is None
-    assert footer_schema(str(tmp_path / "missing")) is None
+    assert footer_schemas(spark, flat) == [spark.read.parquet(flat).schema]
+    assert footer_schemas(spark, parted) == []
+    assert footer_schemas(spark, str(tmp_path / "missing")) == []
     assert read_table(spark, str(tmp_path), "parted").columns == spark.read.parquet(parted).columns
 
 
@@ -189,7 +200,7 @@ def test_plans_apply_once_and_refuse_unsafe_paths(spark, tmp_path):
     assert second[("delete", "B1.pdf")] == "already_done"
 
 
-def test_routing_plan_leaves_the_marker_for_last(spark, tmp_path):
+def test_routing_plan_removes_the_marker_with_its_folder(spark, tmp_path):
     from intakeops.operators.routing import RoutingRun
 
     roots = _tree(str(tmp_path / "tree"))
@@ -197,7 +208,72 @@ def test_routing_plan_leaves_the_marker_for_last(spark, tmp_path):
     run = RoutingRun(inv, frame(spark, "docinfo_line", []))
     steps = {(r.action, r.rel_path): r.step for r in file_plan.routing_plan(run).collect()}
     assert steps[("copy", "B1/1_ENVELOPE/1.tif")] == 1
-    assert ("copy", "B1/batch.scanned") not in steps
+    assert not any(path == "B1/batch.scanned" for _, path in steps)
     assert steps[("move", "B1/1_ENVELOPE")] == 2
-    assert steps[("delete", "B1/batch.scanned")] == 4
-    assert max(steps.values()) == 5
+    assert steps[("delete", "B1")] == max(steps.values()) == 4
+
+
+AREAS = (C.PRE_OCR, C.PRE_OCR_BACKUP, C.POST_OCR, C.HOTFOLDER, C.HOTFOLDER2, C.DATA)
+
+
+def _shared(root, files):
+    """Area folders holding these files, as (area, path, content)."""
+    for area in AREAS:
+        (root / area).mkdir(parents=True, exist_ok=True)
+    for area, path, body in files:
+        (root / area / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / area / path).write_text(body)
+    return {area: str(root / area) for area in AREAS}
+
+
+BATCHES = [(C.PRE_OCR, f"{b}/{f}", f"{b} {f}") for b in ("ENW_1", "ENW_2")
+           for f in ("1_ENVELOPE/1.tif", "2_RA01/1.tif", "2_RA01/2_NOTE/1.tif", "loose.txt", "batch.scanned")]
+
+
+def _found(roots):
+    return {f"{a}/{os.path.relpath(os.path.join(d, f), r)}": open(os.path.join(d, f)).read()
+            for a, r in roots.items() for d, _, names in os.walk(r) for f in names}
+
+
+def test_a_routing_run_moves_everything_and_warns_when_queues_are_full(spark, tmp_path, caplog):
+    full = [(q, f"ENW_9{i:02d}/x", "") for q in (C.HOTFOLDER, C.HOTFOLDER2) for i in range(26)]
+    old = [(C.PRE_OCR_BACKUP, "ENW_1/loose.txt", "x" * len("ENW_1 loose.txt")), (C.DATA, "ENW_8/batch.processed", ""), (C.DATA, "ENW_8/a", "")]
+    roots = _shared(tmp_path / "f", BATCHES + full + old)
+    status = run_routing(spark, roots, frame(spark, "docinfo_line", []), state_dir=str(tmp_path / "state"))
+    assert status.filter("status = 'failed'").count() == 0
+    found = _found(roots)
+    assert "all OCR queues are full" in caplog.text
+    assert not any(k.startswith((C.PRE_OCR + "/", C.DATA)) for k in found)
+    assert found[f"{C.PRE_OCR_BACKUP}/ENW_1/loose.txt"] == "ENW_1 loose.txt"  # a file of equal size is copied again
+    assert found[f"{C.POST_OCR}/ENW_1/1_ENVELOPE/1.tif"] == "ENW_1 1_ENVELOPE/1.tif"
+    assert found[f"{C.HOTFOLDER2}/ENW_2/2_RA01/2_NOTE/1.tif"] == "ENW_2 2_RA01/2_NOTE/1.tif"
+
+
+def test_a_batch_whose_backup_fails_stays_as_it_was(spark, tmp_path):
+    roots = _shared(tmp_path / "f", BATCHES)
+    (tmp_path / "f" / C.PRE_OCR_BACKUP / "ENW_1").write_text("a file where the backup folder should be")
+    before = {k: v for k, v in _found(roots).items() if "/ENW_1" in k}
+    run_routing(spark, roots, frame(spark, "docinfo_line", []), state_dir=str(tmp_path / "state"))
+    found = _found(roots)
+    assert {k: v for k, v in found.items() if "/ENW_1" in k} == before
+    assert f"{C.HOTFOLDER2}/ENW_2/loose.txt" in found
+
+
+@pytest.mark.parametrize("stop_after", [1, 2, 3])
+def test_a_stopped_run_is_completed_in_the_same_queue(spark, tmp_path, monkeypatch, stop_after):
+    lines = frame(spark, "docinfo_line", [])
+    whole = _shared(tmp_path / "whole", BATCHES)
+    run_routing(spark, whole, lines, state_dir=str(tmp_path / "a"))
+    cut = _shared(tmp_path / "cut", BATCHES)
+    apply = file_plan.apply_file_plan
+
+    def stopped(spark, plan, *args, **kw):
+        apply(spark, plan.filter(F.col("step") <= stop_after), *args, **kw)
+        raise InterruptedError
+
+    monkeypatch.setattr(file_plan, "apply_file_plan", stopped)
+    with pytest.raises(InterruptedError):
+        run_routing(spark, cut, lines, state_dir=str(tmp_path / "b"))
+    monkeypatch.setattr(file_plan, "apply_file_plan", apply)
+    run_routing(spark, cut, lines, state_dir=str(tmp_path / "b"))
+    assert _found(cut) == _found(whole)

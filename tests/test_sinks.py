@@ -11,8 +11,7 @@ import os
 
 from intake_support import frame, write_source
 from intakeops import config as C
-from intakeops.jobs import monitors
-from intakeops.plans.reports import write_report
+from intakeops.jobs import monitors, reports
 from intakeops.plans.review_run import REVIEW_WORK, run_review
 from intakeops.sources.listing import folder_listing, save_inventory
 from intakeops.sources.manifests import parse_page_manifest, read_page_manifest_files
@@ -29,13 +28,24 @@ def _lines(folder):
     return out
 
 
-def test_reports_render_layouts_and_replace_the_previous_one(spark, tmp_path):
-    df = spark.createDataFrame([("ann", 3), (None, 1)], "account_username string, event_count bigint")
-    path = str(tmp_path / "report")
-    write_report(df.orderBy("event_count"), path, "name_count")
-    assert _lines(path) == [" = 1", "ann = 3"]
-    write_report(spark.createDataFrame([("X1", None, "B")], "a string, b string, c string"), path, "csv")
-    assert _lines(path) == ["X1,,B"]
+def test_report_lines_are_written_as_one_file_that_replaces_the_last(spark, tmp_path):
+    at = T(2024, 3, 14, 13, 5)
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    write_source(spark, src, {
+        "account": [(40, "ann"), (41, None)], "envelope": [(1, 1)], "form_status_type": [(17, "held")], "batch_event": [],
+        "batch": [(1, "ENW\n1", "scan_ni", None, at, 1, None), (2, "ENW_2", "scan_sim_1", "op", at, 1, None)],
+        "form": [(7, 1, None, 17, " X1 ", at, None)],
+        "form_event": [(7, 4, 40, T(2024, 3, 8, 9)), (7, 5, 40, T(2024, 3, 8, 10)), (7, 3, 41, at)]})
+    lines = reports.report_run(spark, src, write_to=out)
+    got = {(r.report, r.line_no): r.line for r in lines.collect()}
+    assert got[("scan_report_belfast", 1)] == "1 2024-03-14 13:05:00 ENW 1 "
+    assert got[("qa_report_weekly", 1)] == "ann 1"
+    assert got[("identification_report_daily", 1)] == " = 1"
+    assert got[("status_snapshot_report", 1)] == "X1,2024-03-14,ENW 1"
+    assert _lines(f"{out}/scan_report_cardiff") == ["ENW_2"] and _lines(f"{out}/scan_report_scotland") == []
+    assert sum(n.startswith("part-") for n in os.listdir(f"{out}/scan_report_scotland")) == 1
+    reports.report_run(spark, src, as_of=T(2025, 1, 1), write_to=out)
+    assert _lines(f"{out}/scan_report_cardiff") == []
 
 
 def test_page_manifests_read_from_files_keep_line_order(spark, tmp_path):

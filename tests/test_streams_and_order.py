@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from intake_support import frame, write_source
 from intakeops import config as C
 from intakeops.functions.ordered import replicate, with_previous
+from intakeops.jobs.purge import batch_clear_down
 from intakeops.streaming import incremental as S
 
 T = dt.datetime
@@ -73,13 +74,14 @@ def test_review_key_stream_emits_each_key_once_across_restarts(spark, tmp_path):
     got = {(r.batch_barcode, r.form_barcode): (r.line_no, r.work_folder)
            for r in S.review_key_stream(spark, src, state_dir=state).collect()}
     assert got == {("1", "X1"): (1, "1_X1_C1_AR01"), ("2", "X2"): (5, "2_X2_C2_AR01")}
+    assert spark.read.parquet(f"{state}/keys").count() == 2  # the sink itself holds no key twice
 
 
 def _listing(rows):
     return [(area, path, is_dir, size, T(2024, 3, 15, 9)) for area, path, is_dir, size in rows]
 
 
-def test_routing_stream_routes_each_batch_once_and_drops_routed_rows(spark, tmp_path):
+def test_routing_stream_routes_each_batch_once(spark, tmp_path):
     pre, q2 = C.PRE_OCR, C.HOTFOLDER2
     batch_a = [(pre, "ENW_1", True, 0), (pre, "ENW_1/1_ENVELOPE", True, 0), (pre, "ENW_1/1_ENVELOPE/1.tif", False, 10),
                (pre, "ENW_1/2_CS01", True, 0), (pre, "ENW_1/2_CS01/1.tif", False, 9_000_000),
@@ -103,10 +105,32 @@ def test_routing_stream_routes_each_batch_once_and_drops_routed_rows(spark, tmp_
     got = {r.batch_path: (r.documents, r.to_post_ocr, r.folder_action, r.folder_dest)
            for r in S.intake_routing_stream(spark, src, state_dir=state).collect()}
     assert got == {"ENW_1": (3, 2, "move", C.HOTFOLDER), "SC_2": (2, 2, "delete", None)}
-    latest = spark.read.parquet(f"{state}/seen").agg({"epoch": "max"}).first()[0]
-    carried = {r.rel_path for r in spark.read.parquet(f"{state}/seen/epoch={latest}").collect()}
-    assert not any(p.startswith("ENW_1/") and p != "ENW_1/batch.scanned" for p in carried)
-    assert "ENW_9/readme.txt" not in carried
+
+
+def test_routing_stream_does_not_depend_on_the_order_of_files(spark, tmp_path):
+    rows = [(C.PRE_OCR, "ENW_1/1_ENVELOPE", True, 0), (C.PRE_OCR, "ENW_1/2_CS01", True, 0), (C.PRE_OCR, "ENW_1/2_CS01/1.tif", False, 9_000_000)]
+    src = str(tmp_path / "src")
+    write_source(spark, src, {"docinfo_line": []})
+    for part in ([(C.PRE_OCR, "ENW_1/batch.scanned", False, 0)], rows):  # the marker's file comes first
+        frame(spark, "file_inventory", _listing(part)).coalesce(1).write.mode("append").parquet(f"{src}/file_inventory.parquet")
+    got = [(r.documents, r.to_post_ocr) for r in S.intake_routing_stream(spark, src).collect()]
+    assert got == [(2, 2)]
+
+
+def test_counts_go_on_after_a_purge_into_the_same_source(spark, tmp_path):
+    accounts = {1: "ann", 2: "ann", 3: "bob"}
+    files = _events(2, 50)
+    src, state = str(tmp_path / "src"), str(tmp_path / "state")
+    old = T(2023, 1, 1)
+    write_source(spark, src, {
+        "account": list(accounts.items()), "batch": [(1, "ENW_1", "scan_ni", "op", old, 6, old)], "envelope": [(1, 1)],
+        "form": [(k, 1, None, 8, None, None, None) for k in range(1, 6)], "covering_letter": [], "batch_event": [], "entity_lock": []})
+    frame(spark, "form_event", files[0]).coalesce(1).write.parquet(f"{src}/form_event.parquet")
+    S.identification_counts_stream(spark, src, state_dir=state).collect()
+    batch_clear_down(spark, src, publish_to=src)
+    frame(spark, "form_event", files[1]).coalesce(1).write.mode("append").parquet(f"{src}/form_event.parquet")
+    got = {(r.event_date, r.account_username): r.event_count for r in S.identification_counts_stream(spark, src, state_dir=state).collect()}
+    assert got == _expected_counts([r for f in files for r in f], accounts)
 
 
 def _brute_previous(rows):
