@@ -200,6 +200,14 @@ def test_plans_apply_once_and_refuse_unsafe_paths(spark, tmp_path):
     assert second[("delete", "B1.pdf")] == "already_done"
 
 
+def test_a_folder_is_copied_with_its_contents(spark, tmp_path):
+    roots = _tree(str(tmp_path / "tree"))
+    plan = spark.createDataFrame([(1, "copy", C.PRE_OCR, "B1", C.POST_OCR, "again/B1")],
+                                 "step int, action string, area string, rel_path string, dest_area string, dest_path string")
+    assert [r.status for r in file_plan.apply_file_plan(spark, plan, roots, dry_run=False).collect()] == ["done"]
+    assert os.path.getsize(f"{roots[C.POST_OCR]}/again/B1/1_ENVELOPE/1.tif") == 10
+
+
 def test_routing_plan_removes_the_marker_with_its_folder(spark, tmp_path):
     from intakeops.operators.routing import RoutingRun
 
