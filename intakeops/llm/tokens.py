@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +36,23 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-@lru_cache(maxsize=4)
+class Kept(dict):
+    """Values kept from one chunk to the next; they stay behind when a function is sent to a worker."""
+
+    def __reduce__(self) -> tuple:
+        return Kept, ()
+
+
+POWERS = Kept()
+
+
 def powers(n: int, base: int) -> np.ndarray:
     """base ** 0, 1, ... n-1 modulo 2 ** 64."""
-    out = np.ones(n, np.uint64)
+    if (n, base) in POWERS:
+        return POWERS[n, base]
+    if len(POWERS) > 3:
+        POWERS.clear()
+    out = POWERS[n, base] = np.ones(n, np.uint64)
     filled = 1
     while filled < n:
         step = np.uint64(pow(base, filled, 2**64))
