@@ -9,10 +9,11 @@ draws are compared exactly, and similar ones form groups.
 Every member of a band's bucket is compared with one member chosen at random,
 a different one per band, so a bucket of a million copies costs a million
 comparisons.  Where a bucket still holds documents of different groups after
-that, the pairs across these groups are compared as well.  Buckets with very many
-of these, such as that of a passage on every tenth page, are first split by the
-draws of further bands, which similar documents share and others do not, and a
-finer sketch of these documents rules out pairs that are not quite similar enough.
+that, the pairs across these groups are compared as well.  The members of buckets
+with very many of these, such as that of a passage on every tenth page, are dealt
+out anew by many longer bands of a finer sketch: similar documents share at least
+one of them, others seldom do.  The same sketch rules out pairs that are not quite
+similar enough.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from intakeops.llm.components import components
 from intakeops.llm.frames import packed, saved, table
-from intakeops.llm.tokens import Chunk, chunks, shingles, words
+from intakeops.llm.tokens import Chunk, chunks, mixed, shingles, words
 
 WIDTH = 5
 HAS_WORD = r"[0-9A-Za-z]|[^\x00-\x7F]"
@@ -36,9 +37,8 @@ BANDS, ROWS = 12, 3
 #: Pairs that agree on fewer draws than this share are not similar: for a similarity of 0.8,
 #: 36 draws fall below half once in a million pairs.
 LEAST_AGREEMENT = 0.5
-#: A bucket with more pairs across groups than this is split: by each of the next four bands, then by one more, twice.
-#: What is still together after that is alike enough for all its pairs to be compared.
-MOST_ACROSS, SPLITS = 1000, (4, 1, 1)
+#: The members of a bucket with more pairs across groups than this are dealt out anew by the finer sketch.
+MOST_ACROSS = 1000
 #: Document frequencies are counted per hash slot.  Texts of a few hundred words put about
 #: 0.2 % of all documents in every slot, whatever their number, which FREQUENT makes no odds.
 SLOTS = 1 << 18
@@ -54,8 +54,11 @@ UNIFORM = _GEN.random(_DRAWS, np.float32)
 #: The finer sketch has one bit of each of so many draws.  At a similarity of 0.8 its estimate is off by
 #: 0.027, so pairs estimated below 0.7 are not similar.
 FINE_DRAWS, LEAST_ESTIMATE = 512, 0.7
+#: Its draws also make bands.  A pair at 0.8 shares none of them three times in 10,000.
+FINE_BANDS, FINE_ROWS = 56, 9
 DRAW_KEY = _GEN.integers(1, 2**62, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 FINE_KEY = _GEN.integers(1, 2**62, FINE_DRAWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+ROW_KEY = _GEN.integers(1, 2**62, FINE_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def counted_shingles(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,8 +124,14 @@ def _signatures(batches: Iterator[pa.RecordBatch], idf: Broadcast) -> Iterator[p
                 ["node", "key", "draws"])
 
 
+def fine_bands(draws: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each band of the finer sketch."""
+    rows = draws[:, :FINE_BANDS * FINE_ROWS].astype(np.uint64).reshape(-1, FINE_BANDS, FINE_ROWS)
+    return (mixed((rows * ROW_KEY).sum(2, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def _vectors(batches: Iterator[pa.RecordBatch], idf: Broadcast, fine: bool) -> Iterator[pa.RecordBatch]:
-    """Each text's shingle hashes (sorted) and weights, as bytes, and if asked for its finer sketch."""
+    """Each text's shingle hashes (sorted) and weights, as bytes, and if asked for its finer sketch and the bands of that."""
     for batch in batches:
         for chunk in chunks(batch.column("text")):
             text, h, count = counted_shingles(chunk)
@@ -131,9 +140,11 @@ def _vectors(batches: Iterator[pa.RecordBatch], idf: Broadcast, fine: bool) -> I
             ends = np.append(np.searchsorted(text, at), len(text))
             made = [h[a:b].tobytes() + weight[a:b].tobytes() for a, b in zip(ends, ends[1:])]
             bits = np.packbits((draws & 1).astype(bool), axis=1).view(np.int64) if fine else np.zeros((len(at), 0), np.int64)
+            bands = fine_bands(draws) if fine else np.zeros((len(at), 0), np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node").take(pa.array(at + chunk.lo)), pa.array(made, pa.binary()), pa.array(list(bits), pa.list_(pa.int64()))],
-                ["node", "vector", "bits"])
+                [batch.column("node").take(pa.array(at + chunk.lo)), pa.array(made, pa.binary()),
+                 pa.array(list(bits), pa.list_(pa.int64())), pa.array(list(bands), pa.list_(pa.int32()))],
+                ["node", "vector", "bits", "bands"])
 
 
 def weighted_jaccard(a: bytes, b: bytes) -> float:
@@ -168,33 +179,38 @@ def estimate(a: str, b: str) -> Column:
     return 1 - differ * 2.0 / FINE_DRAWS
 
 
+def other(rows: DataFrame, *names: str) -> DataFrame:
+    """The same rows for the right side of a join, with a 2 after each name."""
+    return rows.select(*[F.col(name).alias(f"{name}2") for name in names])
+
+
 def pairs_across(placed: DataFrame) -> DataFrame:
-    """Pairs (a, b) that may be similar, of different parts but one bucket, from rows (bucket, band, node, part, draws, bits)."""
-    found = None
-    for further in (*SPLITS, 0):
-        sizes = placed.groupBy("bucket", "part").count().groupBy("bucket").agg(
-            ((F.pow(F.sum("count"), F.lit(2)) - F.sum(F.col("count") * F.col("count"))) / 2).alias("across")).filter("across > 0")
-        placed = saved(placed.join(sizes, "bucket"), "open-buckets")
-        few = placed.filter(F.col("across") <= MOST_ACROSS) if further else placed
-        other = few.select("bucket", F.col("part").alias("part2"), F.col("node").alias("node2"), F.col("draws").alias("draws2"),
-                           F.col("bits").alias("bits2"))
-        pairs = few.join(other, (few["bucket"] == other["bucket"]) & (F.col("part") < F.col("part2"))
-                         & (estimate("bits", "bits2") >= LEAST_ESTIMATE) & agree("draws", "draws2"))
-        pairs = pairs.select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b"))
-        found = pairs if found is None else found.unionByName(pairs)
-        placed = placed.filter(F.col("across") > MOST_ACROSS).withColumn("keys", band_keys())
-        if not further or placed.isEmpty():
-            return found.distinct()
-        bands = F.transform(F.sequence(F.lit(1), F.lit(further)), lambda k: (F.col("band") + k) % BANDS)
-        placed = placed.withColumn("band", F.explode(bands)).select(
-            F.xxhash64("bucket", F.col("keys")[F.col("band")]).alias("bucket"), "band", "node", "part", "draws", "bits")
+    """Pairs (a, b) that may be similar, of different parts but one bucket, from rows (bucket, node, part, draws, bits, bands)."""
+    pair = F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")
+    apart = (F.col("part") < F.col("part2")) & (estimate("bits", "bits2") >= LEAST_ESTIMATE)
+    sizes = placed.groupBy("bucket", "part").count().groupBy("bucket").agg(
+        ((F.pow(F.sum("count"), F.lit(2)) - F.sum(F.col("count") * F.col("count"))) / 2).alias("across")).filter("across > 0")
+    placed = saved(placed.join(sizes, "bucket"), "open-buckets")
+    few = placed.filter(F.col("across") <= MOST_ACROSS)
+    found = few.join(other(few, "bucket", "node", "part", "draws", "bits"),
+                     (F.col("bucket") == F.col("bucket2")) & apart & agree("draws", "draws2")).select(*pair)
+
+    crowd = placed.filter(F.col("across") > MOST_ACROSS).select("node", "part", "bits", "bands").dropDuplicates(["node"])
+    dealt = crowd.select("*", F.posexplode("bands").alias("band", "hash"))
+    parted = dealt.groupBy("band", "hash").agg(F.min("part").alias("p"), F.max("part").alias("q")).filter("p <> q")
+    dealt = saved(dealt.join(parted, ["band", "hash"], "left_semi"), "dealt-members")
+    # Of all the bands that a pair shares, the first one yields it.
+    first = F.array_position(F.zip_with("bands", "bands2", lambda x, y: x == y), True) == F.col("band") + 1
+    close = dealt.join(other(dealt, "band", "hash", "node", "part", "bits", "bands"),
+                       (F.col("band") == F.col("band2")) & (F.col("hash") == F.col("hash2")) & apart & first).select(*pair)
+    return found.unionByName(close).distinct()
 
 
 def shingle_vectors(nodes: DataFrame, texts: DataFrame, docs: DataFrame, idf: Broadcast, fine: bool = False) -> DataFrame:
-    """(node, vector, bits) of the texts named in ``nodes``, each read from its first document."""
+    """(node, vector, bits, bands) of the texts named in ``nodes``, each read from its first document."""
     first = texts.join(nodes, "node", "left_semi").select(F.col("node").alias("n"), F.col("key").alias("k"))
     whole = docs.join(first, (F.col("node") == F.col("n")) & F.col("key").eqNullSafe(F.col("k"))).select("node", "text")
-    found = whole.mapInArrow(partial(_vectors, idf=idf, fine=fine), "node long, vector binary, bits array<long>")
+    found = whole.mapInArrow(partial(_vectors, idf=idf, fine=fine), "node long, vector binary, bits array<long>, bands array<int>")
     return saved(found, "shingle-vectors").dropDuplicates(["node"])
 
 
@@ -235,11 +251,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", th
 
     # What the comparisons with heads left apart within a bucket.
     placed = shared.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
-        "bucket", "band", "node", F.coalesce("component", "node").alias("part"))
+        "bucket", "node", F.coalesce("component", "node").alias("part"))
     parted = placed.groupBy("bucket").agg(F.min("part").alias("p"), F.max("part").alias("q")).filter("p <> q").select("bucket")
     placed = saved(placed.join(parted, "bucket", "left_semi"), "open-members")
     vectors = shingle_vectors(placed.select("node").distinct(), texts, docs, idf, fine=True)
-    placed = placed.join(texts.select("node", "draws"), "node").join(vectors.select("node", "bits"), "node")
+    placed = placed.join(texts.select("node", "draws"), "node").join(vectors.select("node", "bits", "bands"), "node")
     rest = saved(pairs_across(placed).join(links, ["a", "b"], "left_anti"), "candidates")
     links = links.unionByName(similar_pairs(rest, vectors, threshold))
     groups = components(links)

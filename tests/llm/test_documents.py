@@ -78,6 +78,20 @@ def test_crowded_buckets_are_split_without_losing_links(spark, monkeypatch):
     assert all(got[2 * k] == got[2 * k + 1] for k in range(40))
 
 
+def test_pairs_just_alike_enough_are_linked_in_crowded_buckets(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "MOST_ACROSS", 3)
+    monkeypatch.setattr(near_dedup, "FREQUENT", 1.0)  # all shingles weigh the same
+    rng = random.Random(12)
+    shared = prose(rng, 170, 10**6)
+    rows = []
+    for k in range(200):  # 0.81 alike within a pair, 0.70 across pairs
+        own = prose(rng, 14, 10**6)
+        rows += [(2 * k + i, f"{shared} {own} {prose(rng, 21, 10**6)}") for i in (0, 1)]
+    got = {r.doc_id: r.class_id for r in duplicate_classes(documents(spark, rows)).collect()}
+    assert [k for k in range(200) if got[2 * k] != got[2 * k + 1]] == []
+    assert len(set(got.values())) == 200
+
+
 def test_near_duplicates_with_nulls_repeats_and_clashing_names(spark):
     text = prose(random.Random(3), 30)
     schema = "doc_id long, text string, node long, key string, class_id int"
