@@ -6,6 +6,11 @@ draws shingles so that two documents draw the same one with a probability equal
 to their weighted Jaccard similarity.  Documents that agree on a whole band of
 draws are compared exactly, and similar ones form groups.
 
+Document frequencies count a large group of near copies about once, however many
+members it has: otherwise its common shingles would lose weight, and its members
+would seem less alike than the same texts in a small group.  An unweighted sketch
+finds such groups beforehand.
+
 Every member of a band's bucket is compared with one member chosen at random,
 a different one per band, so a bucket of a million copies costs a million
 comparisons.  Where a bucket still holds documents of different groups after
@@ -44,6 +49,11 @@ MOST_ACROSS = 1000
 SLOTS = 1 << 18
 #: Shingles found in a smaller share of all documents weigh the same.
 FREQUENT = 0.05
+#: The unweighted sketch: bands of least hashes.  A document's group is as large as the third largest of its buckets.
+#: Buckets with a smaller share of all documents than LARGE are left out, as they hardly change a frequency.
+PLAIN_BANDS, PLAIN_ROWS, LARGE = 8, 3, 0.001
+#: Frequencies are whole numbers of this part of a document, so that their sum does not depend on its order.
+PART = 1 << 20
 
 _GEN = np.random.Generator(np.random.PCG64(77))
 _DRAWS = 1 << 16
@@ -58,6 +68,7 @@ FINE_DRAWS, LEAST_ESTIMATE = 512, 0.7
 FINE_BANDS, FINE_ROWS = 56, 9
 DRAW_KEY = _GEN.integers(1, 2**62, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 FINE_KEY = _GEN.integers(1, 2**62, FINE_DRAWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+PLAIN_KEY = _GEN.integers(1, 2**62, PLAIN_BANDS * PLAIN_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 ROW_KEY = _GEN.integers(1, 2**62, FINE_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -71,27 +82,58 @@ def counted_shingles(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (both >> np.uint64(48)).astype(np.int64), both & np.uint64(2**48 - 1), count
 
 
-def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def plain_buckets(text: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts that have shingles, and the buckets of each in the unweighted sketch."""
+    first = np.flatnonzero(np.append(True, text[1:] != text[:-1])) if len(text) else np.zeros(0, np.int64)
+    out = np.zeros((len(first), PLAIN_BANDS), np.uint64)
+    for k in range(len(PLAIN_KEY) if len(first) else 0):
+        out[:, k // PLAIN_ROWS] = mixed(out[:, k // PLAIN_ROWS] + np.minimum.reduceat(h * PLAIN_KEY[k], first) + np.uint64(k))
+    return text[first], out.view(np.int64)
+
+
+def _bucket_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk in chunks(batch.column(0)):
+            text, h, _ = counted_shingles(chunk)
+            buckets, n = np.unique(plain_buckets(text, h)[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(n.astype(np.int64))], ["bucket", "n"])
+
+
+def large_buckets(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of the unweighted sketch that hold many of the documents, sorted, and their sizes."""
+    sizes = saved(docs.select(text).mapInArrow(_bucket_sizes, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")), "bucket-sizes")
+    total = (sizes.agg(F.sum("n")).first()[0] or 0) / PLAIN_BANDS
+    got = sizes.filter((F.col("n") > 1) & (F.col("n") >= total * LARGE)).orderBy("bucket").toArrow()  # at most PLAIN_BANDS / LARGE rows
+    return got["bucket"].to_numpy(), got["n"].to_numpy()
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch], large: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(SLOTS, np.int64)
     texts = 0
+    known, sizes = np.append(large[0], 2**63 - 1), np.append(large[1], 1)
     for batch in batches:
         for chunk in chunks(batch.column(0)):
             text, h, _ = counted_shingles(chunk)
-            total += np.bincount((h % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-            texts += len(np.unique(text))
+            at, buckets = plain_buckets(text, h)
+            place = np.searchsorted(known, buckets)
+            group = np.sort(np.where(known[place] == buckets, sizes[place], 1), axis=1)[:, -3]
+            part = np.zeros(chunk.hi - chunk.lo, np.int64)
+            part[at] = np.maximum(PART // group, 1)
+            np.add.at(total, (h % np.uint64(SLOTS)).astype(np.int64), part[text])
+            texts += int(part.sum())
     slots = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(np.append(slots, -1)), pa.array(np.append(total[slots], texts))], ["slot", "n"])
 
 
 def shingle_weights(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Inverse document frequency per hash slot, counted over all documents."""
-    counts = docs.select(text).mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    got = counts.toArrow()  # at most SLOTS + 1 rows
+    """Inverse document frequency per hash slot, counted over all documents, a large group of near copies as about one."""
+    parts = docs.select(text).mapInArrow(partial(_slot_counts, large=large_buckets(docs, text)), "slot long, n long")
+    got = parts.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()  # at most SLOTS + 1 rows
     slot, n = got["slot"].to_numpy(), got["n"].to_numpy()
-    total = max(int(n[slot < 0].sum()), 1)
+    total = max(int(n[slot < 0].sum()), PART)
     df = np.zeros(SLOTS)
     df[slot[slot >= 0]] = n[slot >= 0]
-    return np.log1p(total / np.maximum(df, max(total * FREQUENT, 1))).astype(np.float32)
+    return np.log1p(total / np.maximum(df, max(total * FREQUENT, PART))).astype(np.float32)
 
 
 def draw(text: np.ndarray, h: np.ndarray, weight: np.ndarray, keys: np.ndarray = DRAW_KEY) -> tuple[np.ndarray, np.ndarray]:

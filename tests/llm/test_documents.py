@@ -92,6 +92,17 @@ def test_pairs_just_alike_enough_are_linked_in_crowded_buckets(spark, monkeypatc
     assert len(set(got.values())) == 200
 
 
+def test_copies_are_as_alike_in_a_large_group_as_in_a_small_one(spark):
+    rng = random.Random(13)
+    rows = []
+    for size in (150, 2):  # within each group any two texts are 0.85 alike
+        shared = prose(rng, 170, 10**6)
+        rows += [(len(rows) + i, f"{shared} {prose(rng, 15, 10**6)}") for i in range(size)]
+    rows += [(len(rows) + i, prose(rng, 100, 10**6)) for i in range(298)]
+    got = [r.class_id for r in duplicate_classes(documents(spark, rows)).orderBy("doc_id").collect()]
+    assert got == [0] * 150 + [150] * 2 + list(range(152, 450))
+
+
 def test_near_duplicates_with_nulls_repeats_and_clashing_names(spark):
     text = prose(random.Random(3), 30)
     schema = "doc_id long, text string, node long, key string, class_id int"
