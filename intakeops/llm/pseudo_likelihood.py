@@ -2,7 +2,9 @@
 
 A small window network predicts each word from the two words before and the two
 after it; the sum of the log-probabilities is the text's pseudo-likelihood.  The
-vocabulary comes from counts over all documents.  Training runs where the
+vocabulary comes from counts over all documents and grows with them.  Rare words
+share numbers; the chance of such a number is divided among its words by their
+counts, so every word is predicted.  Training runs where the
 documents are: each task fits the network to all of its texts, starting from the
 plain word frequencies, and the networks are averaged by the words they have seen.
 """
@@ -22,37 +24,47 @@ from intakeops.llm.frames import packed, saved, table, unpacked
 from intakeops.llm.tokens import Words, chunks, words
 
 AROUND = (-2, -1, 1, 2)
-#: Words are predicted in two steps, first one of CLASSES, then one of PER_CLASS words in it.
-CLASSES, PER_CLASS = 64, 64
-NUMBERS = CLASSES * PER_CLASS
+#: Words are predicted in two steps, first their class, then the word in it.  There are as many classes as words in each:
+#: at least LEAST_SIDE, and so many that the numbers are GROWTH times the square root of the number of distinct words.
+LEAST_SIDE, GROWTH = 64, 8
 #: So many of the numbers are shared, by hash, among words that are not frequent enough for their own.
 SHARED = 256
 WIDTH, HIDDEN = 8, 24
 STEP_WORDS = 1 << 14
-#: Stands beyond either end of a text.
-OUTSIDE = NUMBERS
 
-SHAPES = {"embed": (NUMBERS + 1, WIDTH), "mix": (len(AROUND) * WIDTH, HIDDEN), "mix0": (HIDDEN,), "klass": (HIDDEN, CLASSES),
-          "klass0": (CLASSES,), "word": (CLASSES, HIDDEN, PER_CLASS), "word0": (CLASSES, PER_CLASS)}
+
+def side(distinct: int) -> int:
+    """Number of classes for so many distinct words."""
+    return max(LEAST_SIDE, int(np.ceil(np.sqrt(GROWTH * np.sqrt(distinct)))))
+
+
+def shapes(n: int) -> dict[str, tuple[int, ...]]:
+    """The network's weights for n classes of n words; the last row of ``embed`` stands for what is beyond either end of a text."""
+    return {"embed": (n * n + 1, WIDTH), "mix": (len(AROUND) * WIDTH, HIDDEN), "mix0": (HIDDEN,), "klass": (HIDDEN, n),
+            "klass0": (n,), "word": (n, HIDDEN, n), "word0": (n, n)}
 
 
 @dataclass
 class Vocabulary:
-    """Hashes of the words with a number of their own, sorted, and these numbers; frequent words have low ones."""
+    """Hashes of the words with a number of their own, sorted, and these numbers; frequent words have low ones.
+
+    ``size`` is how many numbers there are, the last SHARED of them for all other words.
+    """
 
     hashes: np.ndarray
     numbers: np.ndarray
+    size: int
 
     def numbered(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
-            return (NUMBERS - SHARED + hashes % np.uint64(SHARED)).astype(np.int64)
+            return (self.size - SHARED + hashes % np.uint64(SHARED)).astype(np.int64)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        shared = (NUMBERS - SHARED + hashes % np.uint64(SHARED)).astype(np.int64)
+        shared = (self.size - SHARED + hashes % np.uint64(SHARED)).astype(np.int64)
         return np.where(self.hashes[at] == hashes, self.numbers[at], shared)
 
 
 class WindowNetwork:
-    """The network; ``parts`` holds its weights under the names of SHAPES."""
+    """The network; ``parts`` holds its weights under the names of ``shapes``."""
 
     def __init__(self, parts: dict[str, np.ndarray]) -> None:
         self.parts = parts
@@ -61,10 +73,11 @@ class WindowNetwork:
     def started(cls, frequency: np.ndarray, seed: int = 3) -> WindowNetwork:
         """A network that predicts plain word frequencies."""
         rng = np.random.default_rng(seed)
-        share = (frequency + 1.0).reshape(CLASSES, PER_CLASS)
-        parts = {name: np.zeros(shape, np.float32) for name, shape in SHAPES.items()}
-        parts["embed"] = rng.normal(0, 0.3, SHAPES["embed"]).astype(np.float32)
-        parts["mix"] = rng.normal(0, 0.3, SHAPES["mix"]).astype(np.float32)
+        n = int(np.sqrt(len(frequency)))
+        share = (frequency + 1.0).reshape(n, n)
+        parts = {name: np.zeros(shape, np.float32) for name, shape in shapes(n).items()}
+        parts["embed"] = rng.normal(0, 0.3, parts["embed"].shape).astype(np.float32)
+        parts["mix"] = rng.normal(0, 0.3, parts["mix"].shape).astype(np.float32)
         parts["klass0"] = np.log(share.sum(1) / share.sum()).astype(np.float32)
         parts["word0"] = np.log(share / share.sum(1, keepdims=True)).astype(np.float32)
         return cls(parts)
@@ -72,9 +85,10 @@ class WindowNetwork:
     def run(self, near: np.ndarray, target: np.ndarray, learn: bool = False) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """Log-probability of each target from the words around it and, to learn, the gradient of their mean."""
         p, n = self.parts, len(target)
-        order = np.argsort(target // PER_CLASS, kind="stable")
+        classes, per_class = p["word0"].shape
+        order = np.argsort(target // per_class, kind="stable")
         near, target = near[order], target[order]
-        klass, word = np.divmod(target, PER_CLASS)
+        klass, word = np.divmod(target, per_class)
         x = p["embed"][near].reshape(n, -1)
         h = np.tanh(x @ p["mix"] + p["mix0"])
         rows = np.arange(n)
@@ -83,10 +97,10 @@ class WindowNetwork:
         grads = {}
         if learn:
             chance[rows, klass] -= 1
-            grads = {"word": np.zeros(SHAPES["word"], np.float32), "word0": np.zeros(SHAPES["word0"], np.float32),
+            grads = {"word": np.zeros_like(p["word"]), "word0": np.zeros_like(p["word0"]),
                      "klass": h.T @ chance / n, "klass0": chance.sum(0) / n}
             back = chance @ p["klass"].T
-        ends = np.searchsorted(klass, np.arange(CLASSES + 1))
+        ends = np.searchsorted(klass, np.arange(classes + 1))
         for c in np.flatnonzero(np.diff(ends)):
             at = slice(ends[c], ends[c + 1])
             own = _softmax(h[at] @ p["word"][c] + p["word0"][c])
@@ -100,7 +114,7 @@ class WindowNetwork:
             back *= (1 - h * h) / n
             grads["mix"], grads["mix0"] = x.T @ back, back.sum(0)
             to_words = (back @ p["mix"].T).reshape(-1, WIDTH)
-            grads["embed"] = np.column_stack([np.bincount(near.ravel(), to_words[:, k], NUMBERS + 1) for k in range(WIDTH)])
+            grads["embed"] = np.column_stack([np.bincount(near.ravel(), to_words[:, k], len(p["embed"])) for k in range(WIDTH)])
         out = np.empty(n)
         out[order] = log
         return out, grads
@@ -113,12 +127,12 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return z
 
 
-def surroundings(numbers: np.ndarray, found: Words) -> np.ndarray:
-    """For each word the numbers of the words around it, OUTSIDE where the text has none."""
+def surroundings(numbers: np.ndarray, found: Words, outside: int) -> np.ndarray:
+    """For each word the numbers of the words around it, ``outside`` where the text has none."""
     count = np.diff(found.first)
     lo, hi = np.repeat(found.first[:-1], count), np.repeat(found.first[1:], count)
     at = np.arange(len(numbers))
-    return np.column_stack([np.where((at + k >= lo) & (at + k < hi), numbers[np.clip(at + k, 0, len(numbers) - 1)], OUTSIDE)
+    return np.column_stack([np.where((at + k >= lo) & (at + k < hi), numbers[np.clip(at + k, 0, len(numbers) - 1)], outside)
                             for k in AROUND])
 
 
@@ -129,19 +143,20 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n.astype(np.int64))], ["word", "n"])
 
 
-def vocabulary(docs: DataFrame) -> tuple[Vocabulary, np.ndarray]:
-    """The vocabulary of the column ``text``, and how often each number occurs."""
+def vocabulary(docs: DataFrame) -> tuple[Vocabulary, np.ndarray, DataFrame]:
+    """The vocabulary of the column ``text``, how often each number occurs, and how often each word (word, n)."""
     counts = saved(docs.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    top = counts.orderBy(F.desc("n"), "word").limit(NUMBERS - SHARED).toArrow()
+    size = side(counts.count()) ** 2
+    top = counts.orderBy(F.desc("n"), "word").limit(size - SHARED).toArrow()
     hashes, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    frequency = np.zeros(NUMBERS)
+    frequency = np.zeros(size)
     frequency[:len(n)] = n
     rest = counts.join(F.broadcast(docs.sparkSession.createDataFrame(top)), "word", "left_anti") if len(n) else counts
     # The hash's low bits, as the numbering takes them.
     for slot, total in rest.groupBy(F.expr(f"word & {SHARED - 1}")).agg(F.sum("n")).collect():
-        frequency[NUMBERS - SHARED + slot] = total
+        frequency[size - SHARED + slot] = total
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], order), frequency
+    return Vocabulary(hashes[order], order, size), frequency, counts
 
 
 def _trained(batches: Iterator[pa.RecordBatch], start: dict[str, np.ndarray], known: Vocabulary, passes: int) -> Iterator[pa.RecordBatch]:
@@ -153,7 +168,7 @@ def _trained(batches: Iterator[pa.RecordBatch], start: dict[str, np.ndarray], kn
         for chunk in chunks(batch.column(0)):
             found = words(chunk)
             numbers = known.numbered(found.hashes)
-            near = surroundings(numbers, found)
+            near = surroundings(numbers, found, known.size)
             total += len(numbers)
             for _ in range(passes if len(numbers) else 0):
                 order = rng.permutation(len(numbers))
@@ -163,25 +178,48 @@ def _trained(batches: Iterator[pa.RecordBatch], start: dict[str, np.ndarray], kn
                         seen[name] += g * g
                         net.parts[name] -= (0.05 * g / np.sqrt(seen[name])).astype(np.float32)
     if total:
-        flat = np.concatenate([net.parts[name].ravel() for name in SHAPES]).astype(np.float64)
+        flat = np.concatenate([net.parts[name].ravel() for name in net.parts]).astype(np.float64)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(flat), dtype=np.int32)), pa.array(np.append(1.0, flat) * total)], ["at", "value"])
 
 
-def train(docs: DataFrame, text: str = "text", passes: int = 1) -> tuple[WindowNetwork, Vocabulary]:
-    """The network fitted to all documents, each read ``passes`` times, and its vocabulary."""
+def train(docs: DataFrame, text: str = "text", passes: int = 1) -> tuple[WindowNetwork, Vocabulary, DataFrame]:
+    """The network fitted to all documents, each read ``passes`` times, its vocabulary, and each text's ``shared_words``."""
     docs = docs.select(docs[text].alias("text"))
-    known, frequency = vocabulary(docs)
+    known, frequency, counts = vocabulary(docs)
     net = WindowNetwork.started(frequency)
     fitted = docs.mapInArrow(partial(_trained, start=net.parts, known=known, passes=passes), "at int, value double")
     got = fitted.groupBy("at").agg(F.sum("value").alias("value")).toArrow()  # one row per weight of the network
     if got.num_rows:
         values = got["value"].to_numpy()[np.argsort(got["at"].to_numpy())]
         flat, lo = (values[1:] / values[0]).astype(np.float32), 0
-        for name, shape in SHAPES.items():
-            size = int(np.prod(shape))
-            net.parts[name] = flat[lo:lo + size].reshape(shape)
-            lo += size
-    return net, known
+        for name, part in net.parts.items():
+            net.parts[name] = flat[lo:lo + part.size].reshape(part.shape)
+            lo += part.size
+    return net, known, shared_words(docs, known, frequency, counts)
+
+
+def _sharing(batches: Iterator[pa.RecordBatch], known: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """Each word that shares its number, with its text; ``texts`` is 1 at the first one of a text."""
+    for batch in batches:
+        for chunk in chunks(batch.column("text")):
+            found = words(chunk)
+            rare = known.numbered(found.hashes) >= known.size - SHARED
+            text = np.repeat(np.arange(chunk.lo, chunk.hi), np.diff(found.first))[rare]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("of").take(pa.array(text)), pa.array(found.hashes[rare].view(np.int64)),
+                 pa.array((np.diff(text, prepend=-1) != 0).astype(np.int64))], ["of", "word", "texts"])
+
+
+def shared_words(docs: DataFrame, known: Vocabulary, frequency: np.ndarray, counts: DataFrame) -> DataFrame:
+    """(of, within): by the hash of a text, the summed log-share that its rare words have in their numbers.
+
+    Each number keeps a share of one occurrence for words that were never counted.
+    """
+    rare = docs.select(F.xxhash64("text").alias("of"), "text").mapInArrow(partial(_sharing, known=known), "of long, word long, texts long")
+    total = F.array(*[F.lit(float(n) + 1) for n in frequency[-SHARED:]])[F.expr(f"cast(word & {SHARED - 1} as int)")]
+    logs = rare.join(counts, "word", "left").select("of", "texts", F.log(F.coalesce("n", F.lit(1)) / total).alias("log"))
+    # Equal texts have one hash: their sum is divided by their number.
+    return saved(logs.groupBy("of").agg((F.sum("log") / F.sum("texts")).alias("within")), "shared-words")
 
 
 def text_score(net: WindowNetwork, known: Vocabulary) -> callable:
@@ -191,7 +229,7 @@ def text_score(net: WindowNetwork, known: Vocabulary) -> callable:
         for chunk in chunks(texts):
             found = words(chunk)
             numbers = known.numbered(found.hashes)
-            near = surroundings(numbers, found)
+            near = surroundings(numbers, found, known.size)
             log = [net.run(near[k:k + STEP_WORDS], numbers[k:k + STEP_WORDS])[0] for k in range(0, len(numbers), STEP_WORDS)]
             running = np.append(0.0, np.cumsum(np.concatenate(log or [np.zeros(0)])))
             count.append(np.diff(found.first))
@@ -209,8 +247,10 @@ def scored_texts(docs: DataFrame, text: str = "text", passes: int = 1, carry: li
     words has 0 words, log-likelihood 0 and a null mean.  Equal rows score alike;
     input columns named like the added ones are replaced.
     """
-    score = text_score(*train(docs, text, passes))
-    rows = docs.select(packed(docs, carry).alias("row"), score(docs[text]).alias("s")).select("row", "s.*")
+    net, known, within = train(docs, text, passes)
+    rows = docs.select(packed(docs, carry).alias("row"), F.xxhash64(docs[text]).alias("id"), text_score(net, known)(docs[text]).alias("s"))
+    rows = rows.join(within, F.col("id") == F.col("of"), "left").select(
+        "row", "s.words", (F.col("s.log_likelihood") + F.coalesce("within", F.lit(0.0))).alias("log_likelihood"))
     mean = F.when(F.col("words") > 0, F.col("log_likelihood") / F.col("words"))
     return unpacked(rows.withColumn("mean_log_likelihood", mean), "row", ["words", "log_likelihood", "mean_log_likelihood"])
 

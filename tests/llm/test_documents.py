@@ -16,7 +16,7 @@ from intakeops.llm.decontamination import contaminated_documents, drop_contamina
 from intakeops.llm.line_dedup import remove_boilerplate
 from intakeops.llm.mixing import emit_copies, mix_sources
 from intakeops.llm.near_dedup import drop_near_duplicates, duplicate_classes
-from intakeops.llm.pseudo_likelihood import scored_texts
+from intakeops.llm.pseudo_likelihood import scored_texts, side
 from intakeops.llm.quality import scored_documents
 from intakeops.llm.substring_dedup import remove_repeats
 
@@ -243,6 +243,13 @@ def test_both_sided_model_prefers_text_in_order(spark):
     assert out[0].words == 60 and scored_texts(documents(spark, rows).limit(0)).count() == 0
 
 
+def test_chances_of_all_words_sum_to_one(spark):
+    rows = [(k, f"v{k}") for k in range(9000)]
+    out = scored_texts(documents(spark, [*rows, (9000, "v1"), (9001, "v1")])).filter("doc_id < 9000")
+    assert 0.9 < out.agg(F.sum(F.exp("log_likelihood"))).first()[0] < 1.001
+    assert side(10**8) > side(10**7) > side(10**6) > side(10**4)
+
+
 def test_repeated_bytes_match_brute_force(spark):
     rng = random.Random(9)
     passages = [prose(rng, rng.randint(15, 50)) + "\x00é\n" for _ in range(5)]
