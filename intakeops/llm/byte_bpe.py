@@ -11,11 +11,12 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from array import array
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -23,10 +24,11 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from intakeops.llm.frames import packed, table, unpacked
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-#: About so many characters are encoded at once; a token takes some 100 bytes until its id is read.
-CHUNK = 1 << 19
-#: No token crosses from other characters into white space, so a long text may be cut there.
-BREAK = re.compile(r"\S(?=[ \t\r\n])")
+#: A word with the white space before it.  No token crosses from other characters into white space, which leaves out U+001C to U+001F.
+WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+#: Different words that a task keeps in each generation, and words encoded at once.
+MOST_KNOWN, CHUNK = 1 << 17, 1 << 12
+COLUMNS = ["ids", "starts", "ends"]
 
 
 def byte_characters() -> list[str]:
@@ -77,44 +79,54 @@ def token_bytes(tokenizer: Tokenizer) -> dict[int, bytes]:
     return {number: bytes(byte[c] for c in written) for written, number in tokenizer.get_vocab().items()}
 
 
-def parts(texts: list[str], size: int = CHUNK) -> Iterator[tuple[int, int, str]]:
-    """Texts cut into parts of about ``size`` characters that no token crosses: number of the text, place and part."""
-    for n, text in enumerate(texts):
-        at = 0
-        while len(text) - at > size and (cut := BREAK.search(text, at + size)):
-            yield n, at, text[at:cut.end()]
-            at = cut.end()
-        yield n, at, text[at:]
+class Encoder:
+    """Encodes texts word by word; what a word was encoded to is kept for its next occurrence.
 
+    Words are kept in two generations.  When the younger one is full, it takes the
+    place of the older, so only words not met for long are encoded again.
+    """
 
-def encoded(tokenizer: Tokenizer, texts: pa.Array, places: bool = True) -> pa.StructArray:
-    """Token ids of each text and, if wanted, the characters where each token starts and ends; null counts as empty."""
+    def __init__(self, tokenizer: Tokenizer, places: bool = True):
+        self.tokenizer = tokenizer
+        self.width = 3 if places else 1
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def learn(self, words: list[str]) -> None:
+        """Keep the tokens of these words: id and, if wanted, first character and end of each, as 32-bit numbers."""
+        encode = self.tokenizer.encode_batch if self.width > 1 else self.tokenizer.encode_batch_fast
+        for at in range(0, len(words), CHUNK):
+            some = words[at:at + CHUNK]
+            for word, found in zip(some, encode(some, add_special_tokens=False)):
+                row = found.ids if self.width == 1 else chain.from_iterable((i, *place) for i, place in zip(found.ids, found.offsets))
+                self.young[word] = array("i", row).tobytes()
+
+    def tokens(self, text: str) -> np.ndarray:
+        """One row per token of the text: its id and, if wanted, its first character and end."""
+        words, found = WORD.findall(text), []
+        for at in range(0, len(words), MOST_KNOWN):
+            if len(self.young) > MOST_KNOWN:
+                self.young, self.old = {}, self.young
+            some = words[at:at + MOST_KNOWN]
+            unseen = {word: self.old.get(word) for word in some if word not in self.young}
+            self.young.update(unseen)
+            self.learn([word for word, tokens in unseen.items() if tokens is None])
+            found += map(self.young.__getitem__, some)
+        rows = np.frombuffer(b"".join(found), np.int32).reshape(-1, self.width)
+        if self.width == 1:
+            return rows
+        starts = np.cumsum([0, *map(len, words)][:-1], dtype=np.int32)
+        starts = np.repeat(starts, np.fromiter(map(len, found), np.int64, len(found)) // (4 * self.width))
+        return rows + starts[:, None] * np.array([0, 1, 1], np.int32)
+
+
+def encoded(encoder: Encoder, texts: pa.Array) -> pa.StructArray:
+    """Ids of each text's tokens and, if wanted, the characters where they start and end; null counts as empty."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
-    columns: list[list[np.ndarray]] = [[], [], []]
-    count = np.zeros(len(texts) + 1, np.int64)
-
-    def encode(group: list[tuple[int, int, str]]) -> None:
-        for (n, at, _), found in zip(group, tokenizer.encode_batch([part for *_, part in group], add_special_tokens=False)):
-            ids = np.array(found.ids, np.int32)
-            count[n + 1] += len(ids)
-            columns[0].append(ids)
-            if places:
-                spans = np.fromiter(chain.from_iterable(found.offsets), np.int32, 2 * len(ids)) + np.int32(at)
-                columns[1].append(spans[::2])
-                columns[2].append(spans[1::2])
-
-    group, held = [], 0
-    for part in parts([text or "" for text in texts.to_pylist()]):
-        group.append(part)
-        held += len(part[2])
-        if held >= CHUNK:
-            encode(group)
-            group, held = [], 0
-    encode(group)
-    offsets = pa.array(np.cumsum(count), pa.int32())
-    names = ["ids", "starts", "ends"][:3 if places else 1]
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(c or [np.zeros(0, np.int32)]))) for c in columns[:len(names)]]
-    return pa.StructArray.from_arrays(lists, names)
+    found = [encoder.tokens(text.as_py() or "") for text in texts]
+    offsets = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+    rows = np.concatenate([np.zeros((0, encoder.width), np.int32), *found])
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(column)) for column in rows.T], COLUMNS[:encoder.width])
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", carry: list[str] | None = None,
@@ -126,11 +138,12 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", carr
     empty texts have no tokens, strings that look like special tokens are
     ordinary text, and input columns named like the added ones are replaced.
     """
-    names = ["ids", "starts", "ends"][:3 if places else 1]
+    encoder = Encoder(tokenizer, places)
+    names = COLUMNS[:encoder.width]
 
     @F.arrow_udf(f"struct<{', '.join(f'{name}: array<int>' for name in names)}>")
     def encode(texts: pa.Array) -> pa.Array:
-        return encoded(tokenizer, texts, places)
+        return encoded(encoder, texts)
 
     # Told apart from a plain function so that each text is encoded once, however often its ids are used.
     rows = docs.select(packed(docs, carry).alias("row"), encode.asNondeterministic()(docs[text]).alias("tokens"))
@@ -143,12 +156,18 @@ def decoder(tokenizer: Tokenizer) -> callable:
     Null lists give no bytes, and neither do null ids and ids that no token has.
     """
     of = token_bytes(tokenizer)
+    table = pa.array([of.get(i, b"") for i in range(max(of, default=0) + 1)], pa.binary())
 
     @F.arrow_udf("binary")
-    def decode(ids: pa.Array) -> pa.Array:
-        flat = [of.get(i, b"") for i in ids.flatten().to_pylist()]
-        ends = np.cumsum([0, *(n or 0 for n in pa.compute.list_value_length(ids).to_pylist())]).tolist()
-        return pa.array([b"".join(flat[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
+    def decode(lists: pa.Array) -> pa.Array:
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_numpy()])
+        ids = lists.flatten()
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(table)))
+        data = table.take(pc.if_else(known, ids, None)).fill_null(b"")
+        # The bytes of all tokens lie one after the other; only the ends of the texts are needed.
+        _, offsets, joined = data.buffers()
+        at = np.frombuffer(offsets, np.int32)[data.offset:data.offset + len(data) + 1] if len(data) else np.zeros(1, np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(at[ends]), joined])
 
     return decode
 

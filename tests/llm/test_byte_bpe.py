@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 
 from intakeops.llm import byte_bpe
-from intakeops.llm.byte_bpe import byte_characters, decode_tokens, encode_texts, parts, read_tokenizer
+from intakeops.llm.byte_bpe import byte_characters, decode_tokens, encode_texts, read_tokenizer
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -39,7 +39,7 @@ def test_every_byte_has_its_own_character():
 
 
 def test_ids_places_and_round_trip(spark, ranks_path, plain, monkeypatch):
-    monkeypatch.setattr(byte_bpe, "CHUNK", 50)
+    monkeypatch.setattr(byte_bpe, "MOST_KNOWN", 7)
     texts = [*odd_texts(), None, "", "same", "same"]
     docs = spark.createDataFrame([(k, t, "old", k) for k, t in enumerate(texts)], "doc_id int, text string, ids string, tokens int")
     tokenizer = read_tokenizer(ranks_path)
@@ -63,10 +63,8 @@ def test_split_characters_and_unknown_ids(spark, ranks_path, plain):
     assert got == ["ab 😀", "ab �", "", "", "ab 😀"]
 
 
-def test_long_texts_are_cut_where_no_token_crosses(spark, ranks_path, plain):
+def test_long_texts(spark, ranks_path, plain):
     rng = random.Random(2)
     text = "".join(rng.choices(["word", " ", "  ", "\n", "'s", "é", "12", "!"], k=400_000))
-    cut = list(parts([text, "x"], 1000))
-    assert len(cut) > 100 and "".join(p for n, _, p in cut if n == 0) == text and all(text[at:at + len(p)] == p for n, at, p in cut if n == 0)
     docs = spark.createDataFrame([(text,)], "text string")
     assert encode_texts(docs, read_tokenizer(ranks_path), places=False).first().ids == plain.encode_ordinary(text)
