@@ -1,10 +1,11 @@
 """Table versions of a source, switched by one commit marker.
 
-Parquet has no multi-table transactions, so a purge that rewrites seven tables
-publishes them as one new *version*:
+Parquet has no multi-table transactions, so a purge of seven tables publishes
+them as one new *version*:
 
-1. the new datasets are written under ``<source>/_versions/<n>/``;
-2. a manifest ``_versions/manifest-<n>.json`` lists every table's path;
+1. the new files are written under ``<source>/_versions/<n>/``;
+2. a manifest ``_versions/manifest-<n>.json`` says of every table which folders
+   hold it and which files in them have been replaced;
 3. the empty marker ``_versions/COMMITTED-<n>`` is created.
 
 Readers take the highest committed version, so they see either the old
@@ -20,6 +21,8 @@ code works on local disks, HDFS and object stores.
 from __future__ import annotations
 
 import json
+from dataclasses import asdict, dataclass
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -92,14 +95,46 @@ def version_dir(source: str, version: int) -> str:
     return f"{source.rstrip('/')}/{VERSIONS_DIR}/{version}"
 
 
-def publish(spark: SparkSession, source: str, version: int, tables: dict[str, str], base: dict[str, str]) -> dict:
-    """Write the manifest of ``version`` and commit it.
+@dataclass(frozen=True)
+class TableFiles:
+    """A table in one version: all files in its folders but the replaced ones, which are named as Spark names them."""
 
-    ``tables`` maps each rewritten table to its new path; ``base`` gives the
-    paths of every other table, which the new version shares unchanged.
-    """
+    folders: tuple[str, ...]
+    replaced: tuple[str, ...] = ()
+
+
+def table_files(spark: SparkSession, source: str, name: str) -> TableFiles:
+    """The files of table ``name`` in the live version of ``source``."""
+    listed = (current_manifest(spark, source) or {"tables": {}})["tables"].get(name)
+    if listed is None:
+        return TableFiles((f"{source.rstrip('/')}/{name}.parquet",))
+    if isinstance(listed, str):
+        return TableFiles((listed,))
+    return TableFiles(tuple(listed["folders"]), tuple(listed["replaced"]))
+
+
+def live_files(spark: SparkSession, files: TableFiles) -> TableFiles:
+    """The same table without folders in which every file has been replaced; the first folder stays, as new rows arrive there."""
+    def names(path: str) -> set[str]:
+        fs, p = _fs(spark, path)
+        found = [quote(status.getPath().getName()) for status in fs.listStatus(p)]
+        return {name for name in found if not name.startswith(("_", "."))}
+
+    gone = {name.rsplit("/", 1)[1] for name in files.replaced}
+    folders, dropped = [], set()
+    for i, path in enumerate(files.folders):
+        fs, p = _fs(spark, path)
+        if names(path) <= gone and (i or fs.getFileStatus(p).isFile()):
+            dropped |= names(path)
+        else:
+            folders.append(path)
+    return TableFiles(tuple(folders), tuple(name for name in files.replaced if name.rsplit("/", 1)[1] not in dropped))
+
+
+def publish(spark: SparkSession, source: str, version: int, tables: dict[str, TableFiles]) -> dict:
+    """Write the manifest of ``version``, which says where each of ``tables`` lies, and commit it."""
     root = f"{source.rstrip('/')}/{VERSIONS_DIR}"
-    manifest = {"version": version, "tables": {**base, **tables}}
+    manifest = {"version": version, "tables": {name: asdict(files) for name, files in tables.items()}}
     write_text(spark, f"{root}/manifest-{version}.json", json.dumps(manifest, sort_keys=True))
     write_text(spark, f"{root}/{COMMIT_PREFIX}{version}", "")
     return manifest

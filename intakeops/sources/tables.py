@@ -2,8 +2,8 @@
 
 A *source* is a directory holding one Parquet dataset per table,
 ``<source>/<table>.parquet``.  A source that has been through a published
-purge also holds committed versions; tables are then read from the paths the
-newest committed manifest lists (see ``intakeops.plans.versions``).
+purge also holds committed versions; tables are then read from the files that
+the newest committed manifest leaves (see ``intakeops.plans.versions``).
 
 Reading never casts: a dataset that lacks a declared column, or stores one
 with another type, fails with ``SchemaMismatch``.  Columns the declaration
@@ -13,6 +13,7 @@ does not know are kept, so wider production tables pass through untouched.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from intakeops.plans import versions
@@ -23,14 +24,6 @@ class SchemaMismatch(ValueError):
     """A stored table does not carry a declared column with its declared type."""
 
 
-def table_path(spark: SparkSession, source: str, name: str) -> str:
-    """Where table ``name`` of ``source`` lives in the live version."""
-    manifest = versions.current_manifest(spark, source)
-    if manifest is not None and name in manifest["tables"]:
-        return manifest["tables"][name]
-    return f"{source.rstrip('/')}/{name}.parquet"
-
-
 def check_schema(name: str, actual: T.StructType, declared: T.StructType) -> None:
     """Raise ``SchemaMismatch`` unless every declared column is present with its type."""
     found = {f.name: f.dataType for f in actual.fields}
@@ -93,25 +86,36 @@ def footer_schemas(spark: SparkSession, path: str) -> list[T.StructType]:
     return [from_arrow_schema(pa.ipc.read_schema(pa.py_buffer(s)), prefer_timestamp_ntz=True) for s in sorted(found)]
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, source: str, name: str, file_column: str | None = None) -> DataFrame:
     """Scan one intake table, checking every file of it against the declared schema.
 
     Columns that only some of the files have are kept, null in the others.
-    Catalyst then prunes columns and pushes filters into the scan as usual.
+    ``file_column`` adds the file that each row lies in.  Catalyst then prunes
+    columns and pushes filters into the scan as usual.
     """
-    path = table_path(spark, source, name)
+    files = versions.table_files(spark, source, name)
     declared = TABLE_SCHEMAS.get(name)
-    stored = footer_schemas(spark, path)
+    stored = [footer_schemas(spark, folder) for folder in files.folders]
     columns: dict[str, T.StructField] = {}
-    for schema in stored:
+    for schema in [schema for of_folder in stored for schema in of_folder]:
         if declared is not None:
             check_schema(name, schema, declared)
         for field in schema.fields:
             columns.setdefault(field.name, field)
-    df = (spark.read.schema(T.StructType(list(columns.values()))) if stored else spark.read).parquet(path)
-    if declared is not None and not stored:
-        check_schema(name, df.schema, declared)
-    return df
+    # One scan reads all folders; partitioned ones, whose columns are in no footer, are read each on its own.
+    scans = [spark.read.schema(T.StructType(list(columns.values()))).parquet(*files.folders)] if all(stored) else [
+        spark.read.parquet(folder) for folder in files.folders]
+    whole = None
+    for df in scans:
+        if declared is not None and not all(stored):
+            check_schema(name, df.schema, declared)
+        file = F.col("_metadata.file_path")
+        if files.replaced:  # settled when the files are listed, so replaced ones are never opened
+            df = df.filter(~file.isin(*files.replaced))
+        if file_column:
+            df = df.select("*", file.alias(file_column))
+        whole = df if whole is None else whole.unionByName(df, allowMissingColumns=True)
+    return whole
 
 
 class Tables:

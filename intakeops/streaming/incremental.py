@@ -23,7 +23,9 @@ old rows must not count twice.
 
 from __future__ import annotations
 
+import json
 import uuid
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,21 +40,28 @@ from intakeops.plans import file_plan, versions
 from intakeops.schemas import TABLE_SCHEMAS
 from intakeops.session import checkpoint_dir
 from intakeops.sources.feed import KEY, parse_review_feed, review_ledger
-from intakeops.sources.tables import Tables, table_path
+from intakeops.sources.tables import Tables
 
 
 def stream_table(spark: SparkSession, source: str, name: str, state: str) -> DataFrame:
     """A table of ``source`` as a stream of its Parquet files; ``state`` remembers where these lie."""
-    note = f"{state}/arrivals.txt"
+    note = f"{state}/arrivals.json"
     if not versions.exists(spark, note):
-        versions.write_text(spark, note, table_path(spark, source, name))
-    path = versions.read_text(spark, note)
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    fs, p = versions._fs(spark, path)
-    if fs.getFileStatus(p).isDirectory():
-        return reader.parquet(path)
-    parent, base = path.rstrip("/").rsplit("/", 1)
-    return reader.option("pathGlobFilter", base).parquet(parent)
+        versions.write_text(spark, note, json.dumps(asdict(versions.table_files(spark, source, name))))
+    files = versions.TableFiles(**json.loads(versions.read_text(spark, note)))
+    out = None
+    for path in files.folders:
+        reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+        fs, p = versions._fs(spark, path)
+        if fs.getFileStatus(p).isDirectory():
+            rows = reader.parquet(path)
+        else:
+            parent, base = path.rstrip("/").rsplit("/", 1)
+            rows = reader.option("pathGlobFilter", base).parquet(parent)
+        if files.replaced:
+            rows = rows.filter(~F.col("_metadata.file_path").isin(*files.replaced))
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 def state_folder(spark: SparkSession, name: str, state_dir: str | None = None) -> str:

@@ -63,6 +63,47 @@ def test_purge_publishes_a_consistent_version_and_a_rerun_removes_nothing(spark,
     assert versions.committed_versions(spark, target) == [1]
 
 
+def _by_files(spark, folder, table, groups):
+    """A table stored as one file per group of rows."""
+    for rows in groups:
+        frame(spark, table, rows).coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+
+
+def test_purge_rewrites_only_files_that_hold_purged_rows(spark, tmp_path):
+    src = _purge_source(spark, str(tmp_path / "a folder"))
+    late = [[(k, k % 3 + 2)] for k in range(20, 26)]  # envelopes of batches that stay
+    _by_files(spark, src, "envelope", late)
+    _by_files(spark, src, "form_event", [[(102, 3, 1, T(2024, 2, k))] for k in range(1, 6)])
+    before = {n: versions.table_files(spark, src, n) for n in ("envelope", "form_event", "account")}
+    rows = {n: read_table(spark, src, n).count() for n in before}
+    counts = {r.table_name: (r.rows_before, r.rows_removed) for r in purge_jobs.batch_clear_down(spark, src, publish_to=src).collect()}
+    assert counts["envelope"] == (rows["envelope"], 1) and counts["form_event"] == (rows["form_event"], 2)
+    for name in ("envelope", "form_event"):
+        files = versions.table_files(spark, src, name)
+        assert files.folders[0] == before[name].folders[0] and len(files.folders) == 2 and len(files.replaced) == 1
+        assert read_table(spark, src, name).count() == rows[name] - counts[name][1]
+        read = read_table(spark, src, name, file_column="file")
+        assert not {r.file for r in read.select("file").distinct().collect()} & set(files.replaced)
+    assert versions.table_files(spark, src, "account") == before["account"]
+    # A row that arrives later is seen, and a second purge takes the rewritten file's place once more.
+    _by_files(spark, src, "envelope", [[(99, 3)]])
+    assert 99 in {r.envelope_id for r in read_table(spark, src, "envelope").collect()}
+    purge_jobs.batch_clear_down(spark, src, as_of=T(2024, 3, 15, 12), publish_to=src).collect()
+    assert versions.committed_versions(spark, src) == [1, 2] and read_table(spark, src, "envelope").count() == rows["envelope"]
+
+
+def test_purge_of_partitioned_tables(spark, tmp_path):
+    src = _purge_source(spark, str(tmp_path / "src"))
+    folder = str(tmp_path / "parted")
+    t = Tables(spark, src)
+    for name in ("batch", "envelope", "covering_letter", "form_status_type", "account", "form", "batch_event",
+                 "entity_lock", "file_inventory", "docinfo_line", "review_feed"):
+        getattr(t, name).write.parquet(f"{folder}/{name}.parquet")
+    t.form_event.write.partitionBy("form_event_type_id").parquet(f"{folder}/form_event.parquet")
+    purge_jobs.batch_clear_down(spark, folder, publish_to=folder).collect()
+    assert sorted(r.form_event_form_id or 0 for r in read_table(spark, folder, "form_event").collect()) == [0, 102]
+
+
 def test_purge_keeps_unknown_columns(spark, tmp_path):
     src = _purge_source(spark, str(tmp_path / "src"))
     t = Tables(spark, src)
