@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakeops import config as C
+from intakeops.functions import paths
 from intakeops.operators import monitors as M
+from intakeops.plans.reports import lines, numbered, text_of, write_report
 from intakeops.sources.tables import Tables
 
 
@@ -76,6 +79,53 @@ def alert_findings(spark: SparkSession, source: str, as_of: dt.datetime = C.DEFA
     return out
 
 
+#: Lines that a report of this check always has.
+HEADINGS = {"health": 2}
+CHECKS = ("stale", "health", "hung", "backlog", "ocr_queues")
+
+
+def monitoring_run(spark: SparkSession, source: str, as_of: dt.datetime = C.DEFAULT_AS_OF, status: int = 1,
+                   write_to: str | None = None, alert: Callable[[str, Iterator[str]], None] | None = None) -> DataFrame:
+    """The lines of every check's report: (check, line_no, line).
+
+    With ``write_to`` each report is also written to its own folder there,
+    replacing the last one.  ``alert`` is called once for each check with
+    findings, with the check's name and its lines one after the other.
+    """
+    t = Tables(spark, source)
+    invalid = M.invalid_status_forms(t.form, t.envelope, t.batch, t.form_status_type)
+    entries = M.unprocessed_entries(t.file_inventory)
+    stale = stale_batch_check(spark, source, status, as_of)
+    full = M.ocr_queue_saturation(M.queue_depths(t.file_inventory)).filter("saturated").groupBy().pivot("queue", list(C.OCR_QUEUES)).agg(F.first("depth"))
+    one = spark.range(1)
+    say = lambda *parts: F.concat(*[F.lit(p) if i % 2 == 0 else text_of(p) for i, p in enumerate(parts)])
+    area = F.array_position(F.array(*[F.lit(a) for a in C.UNPROCESSED_AREAS]), F.col("area"))
+    backlog = backlog_check(spark, source).filter("alert")
+    out = numbered([
+        lines("stale", stale, text_of("batch_name"), id=F.col("batch_id")),
+        lines("health", one, F.lit("Checking for forms with invalid status ...")),
+        lines("health", invalid, say("Batch: ", "batch_name", " - form id: ", "form_id", " form barcode: ", "form_barcode", " has status: ",
+                                     "form_status", " (", "form_status_type_description", ") - please investigate"),
+              part=1, rank=F.col("form_status"), at=F.col("batch_scanned"), id=F.col("form_id")),
+        lines("health", one, F.lit("Checking for unprocessed folders ...."), part=2),
+        lines("health", entries.withColumn("_name", paths.name_of()), said := say("", "area", " contains unprocessed folder ", "_name", " - please investigate"),
+              part=3, rank=area, text=said),
+        lines("hung", hung_batch_check(spark, source, as_of), text_of("batch_name")),
+        lines("backlog", backlog, say("", "entries", f" batches in {C.DATA}")),
+        lines("backlog", backlog, F.lit(f"Too many batches in {C.DATA} - please investigate!"), part=1),
+        lines("ocr_queues", full.filter(F.col(C.HOTFOLDER).isNotNull()),
+              say("WARNING: HOT FOLDER 1 count is ", C.HOTFOLDER, " and HOT FOLDER 2 count is ", C.HOTFOLDER2)),
+    ]).withColumnRenamed("report", "check")
+    for check in CHECKS if write_to is not None else ():
+        write_report(out.filter(F.col("check") == check), f"{write_to.rstrip('/')}/{check}")
+    if alert is not None:
+        counts = {r.check: r["count"] for r in out.groupBy("check").count().collect()}
+        for check in CHECKS:
+            if counts.get(check, 0) > HEADINGS.get(check, 0):
+                alert(check, (r.line for r in out.filter(F.col("check") == check).orderBy("line_no").toLocalIterator()))
+    return out
+
+
 def alert_digest(spark: SparkSession, source: str, as_of: dt.datetime = C.DEFAULT_AS_OF, status: int = 1) -> DataFrame:
     """One alert row per monitor with findings, for a single job to send; ``alert_findings`` names them all."""
     one = F.lit(1).cast("bigint").alias("n")
@@ -203,3 +253,29 @@ UNION ALL SELECT 'hung', batch_name FROM ({HUNG_BATCH_CHECK_SQL})
 UNION ALL SELECT 'backlog', rel_path FROM waiting WHERE (SELECT count(*) FROM waiting) > 50
 UNION ALL SELECT 'ocr_queues', queue FROM d WHERE (SELECT bool_and(depth > 25) FROM d)
 """
+
+_PRINTED = "translate(coalesce(CAST({} AS VARCHAR), ''), chr(13) || chr(10), '  ')"
+_INVALID_LINE = " || ".join(
+    part for text, column in [("Batch: ", "batch_name"), (" - form id: ", "form_id"), (" form barcode: ", "form_barcode"),
+                              (" has status: ", "form_status"), (" (", "form_status_type_description")]
+    for part in (f"'{text}'", _PRINTED.format(column))) + " || ') - please investigate'"
+
+MONITORING_RUN_SQL = f"""
+WITH d AS ({_DEPTHS}), health AS ({_HEALTH_ROWS}), backlog AS ({BACKLOG_CHECK_SQL}), l AS (
+  SELECT 'stale' AS "check", 0 AS part, CAST(NULL AS INTEGER) AS rank, CAST(NULL AS TIMESTAMP) AS scanned, batch_id AS id,
+         '' AS text, {_PRINTED.format("batch_name")} AS line FROM ({_STALE_ROWS})
+  UNION ALL SELECT 'health', 0, NULL, NULL, NULL, '', 'Checking for forms with invalid status ...'
+  UNION ALL SELECT 'health', 1, form_status, batch_scanned, form_id, '', {_INVALID_LINE} FROM health WHERE section = 'invalid_form'
+  UNION ALL SELECT 'health', 2, NULL, NULL, NULL, '', 'Checking for unprocessed folders ....'
+  UNION ALL SELECT 'health', 3, list_position(['Batches_DATA', 'Batches_PRE_OCR', 'Batches_POST_OCR', 'Batches_PROCESSING_FAILED'], area),
+                   NULL, NULL, line, line
+    FROM (SELECT area, area || ' contains unprocessed folder ' || {_PRINTED.format(_NAME)} || ' - please investigate' AS line
+          FROM health WHERE section = 'unprocessed')
+  UNION ALL SELECT 'hung', 0, NULL, NULL, NULL, line, line FROM (SELECT {_PRINTED.format("batch_name")} AS line FROM ({HUNG_BATCH_CHECK_SQL}))
+  UNION ALL SELECT 'backlog', 0, NULL, NULL, NULL, '', entries || ' batches in Batches_DATA' FROM backlog WHERE alert
+  UNION ALL SELECT 'backlog', 1, NULL, NULL, NULL, '', 'Too many batches in Batches_DATA - please investigate!' FROM backlog WHERE alert
+  UNION ALL SELECT 'ocr_queues', 0, NULL, NULL, NULL, '', 'WARNING: HOT FOLDER 1 count is ' || max(depth) FILTER (WHERE queue = 'Batches_HOTFOLDER')
+                   || ' and HOT FOLDER 2 count is ' || max(depth) FILTER (WHERE queue = 'Batches_HOTFOLDER2') FROM d HAVING bool_and(depth > 25)
+)
+SELECT "check", row_number() OVER (PARTITION BY "check" ORDER BY part, rank NULLS LAST, scanned NULLS LAST, id NULLS LAST, text) AS line_no, line FROM l
+"""

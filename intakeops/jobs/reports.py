@@ -12,10 +12,11 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from intakeops import config as C
 from intakeops.operators import reports as R
-from intakeops.plans.reports import report_lines, write_report
+from intakeops.plans.reports import activity_lines, numbered, write_report
 from intakeops.sources.tables import Tables
 
 
@@ -154,14 +155,12 @@ def report_run(spark: SparkSession, source: str, as_of: dt.datetime = C.DEFAULT_
     With ``write_to`` each report is also written to its own folder there,
     replacing the last one.
     """
-    out = None
-    for name, job in ACTIVITY_REPORTS.items():
-        rows = job(spark, source) if name == "status_snapshot_report" else job(spark, source, as_of=as_of)
-        lines = report_lines(name, rows)
-        if write_to is not None:
-            write_report(lines, f"{write_to.rstrip('/')}/{name}")
-        out = lines if out is None else out.unionByName(lines)
-    return out
+    rows = {name: job(spark, source) if name == "status_snapshot_report" else job(spark, source, as_of=as_of)
+            for name, job in ACTIVITY_REPORTS.items()}
+    lines = numbered([activity_lines(name, df) for name, df in rows.items()])
+    for name in ACTIVITY_REPORTS if write_to is not None else ():
+        write_report(lines.filter(F.col("report") == name), f"{write_to.rstrip('/')}/{name}")
+    return lines
 
 
 def double_scans(spark: SparkSession, source: str) -> DataFrame:
@@ -247,8 +246,7 @@ FROM o LEFT JOIN form_status_type t ON o.form_status = t.form_status_type_id
 GROUP BY 1, 2, 3
 """
 
-# The percentile columns state the exact nearest-rank value, which the sketch
-# returns for groups below its accuracy (every group of the test tables).
+# The percentile columns state the nearest-rank value.
 BATCH_TURNAROUND_SQL = """
 WITH b AS (
   SELECT CASE WHEN starts_with(batch_name, 'ENW_') THEN 'ENW' WHEN starts_with(batch_name, 'SC_') THEN 'SC'

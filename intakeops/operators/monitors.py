@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intakeops import config as C
@@ -156,14 +156,9 @@ def stage_backlog(inv: DataFrame, stages: Sequence[str] = C.PROCESSING_STAGES,
                                   "oldest_mtime": [f"t{i}" for i in range(len(stages))]}, "area")
 
 
-def batch_whereabouts(batch: DataFrame, inv: DataFrame, in_flight_areas: Sequence[str] = C.PROCESSING_STAGES) -> DataFrame:
-    """Each named batch with the stage or backup folders that hold a top-level folder of its name.
-
-    Folder names are reduced to one row per name first (at most one area list
-    per name, each bounded by the number of areas), so the join to the batch
-    table is many-to-one.
-    """
-    folders = (
+def folders_by_name(inv: DataFrame) -> DataFrame:
+    """For each name of a top-level batch folder, the sorted stage and backup areas that hold one."""
+    return (
         inv.filter(
             F.col("is_dir") & paths.is_top_level() & F.col("area").startswith("Batches_")
             & (F.col("area") != C.HEADERS)
@@ -172,16 +167,29 @@ def batch_whereabouts(batch: DataFrame, inv: DataFrame, in_flight_areas: Sequenc
         .groupBy("batch_name")
         .agg(F.array_sort(F.collect_set("area")).alias("areas"))
     )
-    stages = F.array(*[F.lit(a) for a in in_flight_areas])
+
+
+def in_flight(areas: Column, stages: Sequence[str] = C.PROCESSING_STAGES) -> Column:
+    """Whether one of the areas is a processing stage."""
+    return F.arrays_overlap(areas, F.array(*[F.lit(a) for a in stages]))
+
+
+def batch_whereabouts(batch: DataFrame, inv: DataFrame, in_flight_areas: Sequence[str] = C.PROCESSING_STAGES) -> DataFrame:
+    """Each named batch with the stage or backup folders that hold a top-level folder of its name.
+
+    Folder names are reduced to one row per name first (at most one area list
+    per name, each bounded by the number of areas), so the join to the batch
+    table is many-to-one.
+    """
     return (
         batch.filter(F.col("batch_name").isNotNull())
         .select("batch_id", "batch_name", "batch_status_id")
-        .join(folders, "batch_name", "left")
+        .join(folders_by_name(inv), "batch_name", "left")
         .select(
             "batch_id", "batch_name", "batch_status_id",
             F.coalesce(F.col("areas"), F.array().cast("array<string>")).alias("areas"),
         )
-        .withColumn("in_flight", F.arrays_overlap(F.col("areas"), stages))
+        .withColumn("in_flight", in_flight(F.col("areas"), in_flight_areas))
     )
 
 
