@@ -4,37 +4,26 @@
 task.  ``with_previous`` gets the same answer from a range partitioning on the
 *whole* sort key, which splits a large key over many tasks:
 
-1. rows are range-partitioned and sorted on ``keys + order``;
-2. one Arrow pass per partition gives each row the previous row's values, and
-   also emits the partition's last row as a *tail* record;
-3. a row that found no predecessor in its own partition looks at the tail of
-   the nearest earlier non-empty partition, and takes it if the key matches.
-   The hand-off table has exactly one row per partition, a proven bound, so
-   it is broadcast and joined on the partition id.
-
-The pass's output is checkpointed to the shared checkpoint folder, so row
-records and tails come from one and the same partitioning even when tasks
-rerun.  The sort key must be unique: collapse exact copies first.
+1. rows are range-partitioned and sorted on ``keys + order``, and stored with the
+   number of their range in the shared checkpoint folder, so that later steps see
+   one and the same partitioning even when tasks run again;
+2. within each range, ``lag()`` gives each row the one before it of its key;
+3. the first row of a range looks at the last row of the nearest earlier range,
+   and takes it if the key matches.  There is one last row per range, a proven
+   bound, so these are broadcast.
+
+The sort key must be unique: collapse exact copies first.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from intakeops.session import checkpoint_dir
 
-# Functions of this module run inside Python workers; shipping them by value
-# lets executors run them without the package being installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
                   num_partitions: int | None = None) -> DataFrame:
@@ -49,81 +38,25 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], carr
     if set(keys) & set(carry):
         raise ValueError("carry columns must not be key columns")
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    names = df.columns
-    watched = keys + carry
-    out_schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in df.schema.fields]
-        + [T.StructField(f"prev_{c}", df.schema[c].dataType, True) for c in carry]
-        + [T.StructField("has_prev", T.BooleanType(), False),
-           T.StructField("_pid", T.IntegerType(), False),
-           T.StructField("_tail", T.BooleanType(), False)]
-    )
-    out_names = [f.name for f in out_schema.fields]
-
-    def scan(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        last = None
-        for pdf in batches:
-            m = len(pdf)
-            if m == 0:
-                continue
-            vals = {c: pdf[c].to_numpy(dtype=object) for c in watched}
-            has_prev = np.ones(m, dtype=bool)
-            for k in keys:
-                v = vals[k]
-                eq = np.empty(m, dtype=bool)
-                eq[1:] = v[1:] == v[:-1]
-                eq[0] = last is not None and v[0] == last[k]
-                has_prev &= eq
-            out = pdf[names].copy()
-            for c in carry:
-                v = vals[c]
-                p = np.empty(m, dtype=object)
-                p[1:] = v[:-1]
-                p[0] = last[c] if last is not None else None
-                p[~has_prev] = None
-                out[f"prev_{c}"] = p
-            out["has_prev"] = has_prev
-            out["_pid"] = np.int32(pid)
-            out["_tail"] = False
-            last = {c: vals[c][-1] for c in watched}
-            yield out[out_names]
-        if last is not None:
-            tail = {c: [last.get(c)] for c in names}
-            tail.update({f"prev_{c}": [None] for c in carry})
-            tail.update({"has_prev": [False], "_pid": [np.int32(pid)], "_tail": [True]})
-            yield pd.DataFrame(tail)[out_names]
-
     checkpoint_dir(spark)
-    scanned = (
-        df.repartitionByRange(n, *(keys + list(order)))
-        .sortWithinPartitions(*(keys + list(order)))
-        .mapInPandas(scan, out_schema)
-        .checkpoint(eager=True)
-    )
-    rows = scanned.filter(~F.col("_tail"))
-    # Tail of partition i serves partitions i+1 .. next non-empty partition.
-    tails = scanned.filter(F.col("_tail")).select(
-        "_pid", *[F.col(c).alias(f"tail_{c}") for c in watched]
-    )
-    nxt = F.lead("_pid", 1, n - 1).over(Window.orderBy("_pid"))
-    handoff = F.broadcast(
-        tails.select("*", nxt.alias("_next"))
-        .select(F.explode(F.sequence(F.col("_pid") + 1, F.greatest(F.col("_next"), F.col("_pid") + 1)))
-                .alias("_for_pid"), *[f"tail_{c}" for c in watched])
-        .filter(F.col("_for_pid") < n)
+    placed = (
+        df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+        .withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     )
-    joined = rows.join(handoff, rows["_pid"] == handoff["_for_pid"], "left")
-    same_key = F.lit(True)
+    here = Window.partitionBy("_range", *keys).orderBy(*order)
+    rows = placed.select("*", *[F.lag(c).over(here).alias(f"_before_{c}") for c in carry], F.row_number().over(here).alias("_nth"))
+    # One row per range that holds rows: what the range before it ends with.
+    last = placed.groupBy("_range").agg(F.max(F.struct(*keys, *order, F.struct(*carry).alias("_carried"))).alias("_own"))
+    last = last.select("_range", F.lag("_own").over(Window.orderBy("_range")).alias("_last"))
+    joined = rows.join(F.broadcast(last), "_range", "left")
+    at_edge = F.col("_nth") == 1
     for k in keys:
-        same_key = same_key & (F.col(k) == F.col(f"tail_{k}"))
-    from_tail = ~F.col("has_prev") & F.coalesce(same_key, F.lit(False))
+        at_edge = at_edge & F.coalesce(F.col(k) == F.col(f"_last.{k}"), F.lit(False))
+    # Only the key that opens a range can match; any other starts within it.
     return joined.select(
-        *names,
-        *[F.when(from_tail, F.col(f"tail_{c}")).otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}") for c in carry],
-        (~(F.col("has_prev") | from_tail)).alias("is_first"),
+        *df.columns,
+        *[F.when(at_edge, F.col(f"_last._carried.{c}")).otherwise(F.col(f"_before_{c}")).alias(f"prev_{c}") for c in carry],
+        ((F.col("_nth") == 1) & ~at_edge).alias("is_first"),
     )
 
 

@@ -173,9 +173,6 @@ def scanner_daily_volume(batch: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("batches"))
 
 
-# Rank accuracy of the turnaround percentiles: the reported value's rank is
-# within n / TURNAROUND_ACCURACY of the exact one, and exact for groups of
-# fewer rows than this.
 def batch_turnaround(batch: DataFrame) -> DataFrame:
     """Hours from scanning to processing, per batch origin and scan month.
 

@@ -92,15 +92,17 @@ def snapshot_prune(snapshot: DataFrame, keep: int = C.SNAPSHOT_KEEP) -> DataFram
 
     The newest ``keep`` distinct rows per key come from a ``row_number`` limit,
     which Spark evaluates as a partial top-k before the shuffle, so a large
-    key sends at most ``keep`` rows per map task.  Copies of those rows are
-    then apportioned with a running sum over at most ``keep`` rows per key.
+    key sends at most ``keep`` rows per map task.  A running sum over their
+    copies finds the row where the ``keep`` newest end.  Every row is then
+    compared with its key's end alone.
     """
     d = _distinct_with_copies(snapshot)
     newest = Window.partitionBy(KEY).orderBy(F.col(VERSION).desc(), F.col(CONTENT).desc())
     top = d.withColumn("_rank", F.row_number().over(newest)).filter(F.col("_rank") <= keep)
-    before = Window.partitionBy(KEY).orderBy("_rank").rowsBetween(Window.unboundedPreceding, -1)
-    top = top.withColumn("_newer", F.coalesce(F.sum("copies").over(before), F.lit(0)))
-    kept_copies = F.greatest(F.lit(0), F.least(F.col("copies"), F.lit(keep) - F.col("_newer")))
-    top_pruned = top.select(KEY, VERSION, CONTENT, (F.col("copies") - kept_copies).alias("copies"))
-    rest = d.join(top.select(KEY, VERSION, CONTENT), [KEY, VERSION, CONTENT], "left_anti")
-    return replicate(top_pruned.unionByName(rest), "copies").select(KEY, VERSION, CONTENT)
+    so_far = F.sum("copies").over(Window.partitionBy(KEY).orderBy("_rank").rowsBetween(Window.unboundedPreceding, 0))
+    row = F.struct(VERSION, CONTENT)
+    ends = (top.select(KEY, row.alias("_end"), so_far.alias("_so_far")).filter(F.col("_so_far") >= keep)
+            .groupBy(KEY).agg(F.max("_end").alias("_end"), F.min("_so_far").alias("_so_far")))
+    older = F.when(row < F.col("_end"), F.col("copies")).when(row == F.col("_end"), F.col("_so_far") - keep).otherwise(F.lit(0))
+    pruned = d.join(ends, KEY).select(KEY, VERSION, CONTENT, older.cast("bigint").alias("copies"))
+    return replicate(pruned, "copies").select(KEY, VERSION, CONTENT)

@@ -24,11 +24,16 @@ old rows must not count twice.
 from __future__ import annotations
 
 import json
+import sys
 import uuid
+from collections.abc import Iterator
 from dataclasses import asdict
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from intakeops import config as C
 from intakeops.config import RoutingFlags
@@ -42,6 +47,10 @@ from intakeops.session import checkpoint_dir
 from intakeops.sources.feed import KEY, parse_review_feed, review_ledger
 from intakeops.sources.tables import Tables
 
+# The keyed function runs inside Python workers; shipping it by value lets
+# executors run it without the package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def stream_table(spark: SparkSession, source: str, name: str, state: str) -> DataFrame:
     """A table of ``source`` as a stream of its Parquet files; ``state`` remembers where these lie."""
@@ -119,21 +128,33 @@ def _before(spark: SparkSession, sink: str, schema: str, epoch_id: int) -> DataF
     return _read_sink(spark, sink, schema).filter(F.col("epoch") < epoch_id)
 
 
+def _first_line(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The smallest line of a key that was never seen; for any other key nothing."""
+    best = None
+    for frame in frames:
+        row = frame.nsmallest(1, "line_no")
+        if best is None or row["line_no"].iloc[0] < best["line_no"].iloc[0]:
+            best = row
+    if best is not None and not state.exists:
+        state.update((True,))
+        yield best
+
+
 def review_key_stream(spark: SparkSession, source: str, state_dir: str | None = None) -> DataFrame:
-    """Each review key not yet in the ledger, once, from its line with the smallest line number."""
+    """Each review key not yet in the ledger, once, from its line with the smallest line number.
+
+    Keys that were seen are kept as the stream's own state, so a micro-batch
+    looks up its keys only, however many came before.
+    """
     state = state_folder(spark, "review_keys", state_dir)
     ledger = review_ledger(Tables(spark, source).file_inventory)
     sink = f"{state}/keys"
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        fresh = parse_review_feed(batch).filter("valid").join(ledger, KEY, "left_anti")
-        first = fresh.groupBy(*KEY).agg(F.min(F.struct("line_no", "company_number", "doc_type")).alias("_first"))
-        new = first.join(_before(spark, sink, KEYS_SCHEMA, epoch_id).select(*KEY), KEY, "left_anti")
-        new.select(*KEY, "_first.*").write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id}")
-
+    lines = parse_review_feed(stream_table(spark, source, "review_feed", state)).filter("valid").join(ledger, KEY, "left_anti")
+    names = [column.split()[0] for column in KEYS_SCHEMA.split(", ")]
     query = (
-        stream_table(spark, source, "review_feed", state).writeStream
-        .foreachBatch(write)
+        lines.select(*names).groupBy(*KEY)
+        .applyInPandasWithState(_first_line, KEYS_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+        .writeStream.foreachBatch(_epoch_writer(sink))
         .option("checkpointLocation", f"{state}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -178,7 +199,8 @@ def intake_routing_stream(spark: SparkSession, source: str, state_dir: str | Non
         now = Tables(spark, source)
         markers = RO.ready_batches(batch).dropDuplicates(["batch_path"])
         ready = markers.join(_before(spark, routed, ROUTED_SCHEMA, epoch_id).select("batch_path"), "batch_path", "left_anti")
-        run = RO.RoutingRun(_latest_row_per_entry(now.file_inventory), now.docinfo_line, flags, ready=ready)
+        listed = now.file_inventory.filter(F.col("area").isin(C.PRE_OCR, *C.OCR_QUEUES))
+        run = RO.RoutingRun(_latest_row_per_entry(listed), now.docinfo_line, flags, ready=ready)
         if roots is not None:
             file_plan.apply_file_plan(spark, file_plan.routing_plan(run), roots, dry_run=dry_run,
                                       state_dir=f"{state}/plans/epoch={epoch_id}")

@@ -13,7 +13,7 @@ from intake_support import frame, write_source
 from intakeops import config as C
 from intakeops.jobs import monitors, reports
 from intakeops.plans.review_run import REVIEW_WORK, run_review
-from intakeops.sources.listing import folder_listing, save_inventory
+from intakeops.sources.listing import folder_listing, save_inventory, with_folder_times
 from intakeops.sources.manifests import parse_page_manifest, read_page_manifest_files
 
 T = dt.datetime
@@ -107,3 +107,15 @@ def test_review_run_records_keys_only_after_their_copies(spark, tmp_path):
     again, _ = run_review(spark, src, roots, feed=hour, dry_run=False)
     keys = {r.rel_path for r in again.filter("action = 'mkdir' AND area = 'review_work'").collect()}
     assert keys == {"4_X4_C4_AR01"}
+
+
+def test_manifest_of_a_batch_with_a_space_in_its_name(spark, tmp_path):
+    os.makedirs(tmp_path / "ENW 1+2%")
+    (tmp_path / "ENW 1+2%" / "docinfo.txt").write_text("1_RA01 3")
+    assert [tuple(r) for r in read_page_manifest_files(spark, str(tmp_path)).collect()] == [("ENW 1+2%", 1, "1_RA01 3")]
+
+
+def test_folders_without_a_time_get_the_newest_one_below(spark):
+    rows = [("a", "x", True, 0, None), ("a", "x/y", True, 0, None), ("a", "x/y/1", False, 1, T(2024, 1, 1)), ("a", "x/2", False, 1, T(2024, 2, 1)), ("a", "z", True, 0, None)]
+    times = {r.rel_path: r.mtime for r in with_folder_times(frame(spark, "file_inventory", rows)).collect()}
+    assert times == {"x": T(2024, 2, 1), "x/y": T(2024, 1, 1), "x/y/1": T(2024, 1, 1), "x/2": T(2024, 2, 1), "z": None}
