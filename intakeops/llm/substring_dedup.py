@@ -102,10 +102,14 @@ class Run:
 
     def blocks(self) -> Iterator[tuple[int, str, bytes]]:
         """The run, sorted and cut by bucket; and the stretches that stand earlier in the run itself."""
-        rows, bucket, key, text, start = (np.concatenate(x) for x in zip(*self.parts))
+        columns, self.parts = [*zip(*self.parts)], []
+        rows = np.concatenate(columns.pop(0))
+        bucket, key, text, start = map(np.concatenate, columns)
         order = np.lexsort((start, text, key))
         order = order[np.argsort(rows[order].view(f"S{WIDEST}")[:, 0], kind="stable")]
-        again = shared_prefixes(rows[order]) == WIDEST
+        ordered = rows[order].view(f"S{WIDEST}")[:, 0]
+        again = np.append(np.zeros(min(len(rows), 1), bool), ordered[1:] == ordered[:-1])
+        del ordered
         late = order[again]
         before = order[np.flatnonzero(again) - 1]  # for a row that occurs twice: itself
         late = late[(key[late] != key[before]) | (text[late] != text[before]) | (start[late] != start[before])]
@@ -287,11 +291,20 @@ def _merge(group: pa.Table) -> pa.Table:
     return pa.table({"key": spans[first, 0], "row": spans[first, 1], "lo": spans[first, 2], "hi": ends})
 
 
+def compressed(texts: pa.Array) -> pa.Array:
+    """Each text's length in bytes, in eight bytes, and the text compressed; null counts as empty."""
+    codec = pa.Codec("zstd", compression_level=LEVEL)
+    bodies = ((text.as_py() or "").encode() for text in texts)
+    return pa.array([len(body).to_bytes(8, "little") + codec.compress(body, asbytes=True) for body in bodies], pa.binary())
+
+
 def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Each text's bytes outside the spans, the number of bytes removed and that of the gaps left."""
+    """The bytes of each compressed text outside the spans, the number of bytes removed and that of the gaps left."""
     kept, removed, gaps = [], [], []
+    codec = pa.Codec("zstd")
     for text, own in zip(texts, spans):
-        body = (text.as_py() or "").encode()
+        body = text.as_py()
+        body = codec.decompress(body[8:], int.from_bytes(body[:8], "little"), asbytes=True)
         own = own.values
         if own is None or not len(own):
             kept.append(body)
@@ -328,7 +341,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", car
     runs = rows.select("key", "row", "text").mapInArrow(partial(_runs, buckets=buckets), "bucket int, kind string, size long, body binary")
     spans = saved(runs.groupBy("bucket").applyInArrow(_merge, "key long, row long, lo long, hi long"), "repeated-spans")
     spans = spans.groupBy(F.col("row").alias("of")).agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
-    cut = rows.join(spans, F.col("row") == F.col("of"), "left").select(
+    # Whole texts travel to their spans, so they travel compressed.
+    bodies = rows.select("data", "row", F.arrow_udf(compressed, "binary")("text").alias("text"))
+    cut = bodies.join(spans, F.col("row") == F.col("of"), "left").select(
         "data", F.arrow_udf(without, "kept binary, n_removed long, n_spans long")("text", "spans").alias("cut"))
     return unpacked(cut.select("data", "cut.*"), "data", ["kept", "n_removed", "n_spans"])
 
