@@ -121,9 +121,11 @@ class WindowNetwork:
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
-    z -= z.max(1, keepdims=True)
+    top = z.max()
+    # One maximum serves all rows while nothing lies so far below it that its exponential vanishes.
+    z -= top if top - z.min() < 80 else z.max(1, keepdims=True)
     np.exp(z, out=z)
-    z /= z.sum(1, keepdims=True)
+    z /= (z @ np.ones(z.shape[1], z.dtype))[:, None]
     return z
 
 
