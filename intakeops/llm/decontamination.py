@@ -128,7 +128,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     items = items.groupBy("item").agg(F.min("key").alias("key"), F.min("text").alias("text"))
     kind = items.schema["key"].dataType.simpleString()
     items = saved(items.mapInArrow(_item_words, f"item long, item_key {kind}, item_words array<long>, seeds array<long>"), "items")
-    seeds = items.select("item", F.size("item_words").alias("length"), F.explode(F.array_distinct("seeds")).alias("seed"))
+    seeds = (items.select("item", F.size("item_words").alias("length"), F.explode("seeds").alias("seed"))
+             .groupBy("item", "length", "seed").agg(F.count("*").alias("times")))
     slot = F.pmod(F.shiftrightunsigned("seed", 6), F.lit(SLOTS))
     bits = seeds.groupBy(slot.alias("slot")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(seed & 63 as int))")).alias("bits")).toArrow()  # at most SLOTS rows
@@ -140,9 +141,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text"
                            "node long, words array<long>, seeds array<long>")
     runs = saved(runs, "shared-runs")
     runs = runs.groupBy("node").agg(F.min(F.struct("words", "seeds")).alias("r")).select("node", "r.*")
-    # Tiles of n runs cover 5 n words at most.
+    # Tiles cover words of shared runs only, at most five for each place where such a run stands in the item.
     pairs = (runs.select("node", F.explode("seeds").alias("seed")).join(seeds, "seed")
-             .groupBy("node", "item", "length").count().filter(F.col("count") * LEAST_RUN >= F.col("length") * threshold)
+             .groupBy("node", "item", "length").agg(F.sum("times").alias("places"))
+             .filter(F.col("places") * LEAST_RUN >= F.col("length") * threshold)
              .select("node", "item"))
     pairs = pairs.join(items.drop("seeds"), "item").join(runs.drop("seeds"), "node").select("node", "item_key", "words", "item_words")
     found = pairs.mapInArrow(_coverage, f"node long, item_key {kind}, coverage double, covered_words int, tiles int")

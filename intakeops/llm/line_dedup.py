@@ -16,11 +16,13 @@ from intakeops.llm.frames import packed, saved, table, unpacked
 SKETCH_BITS = 12
 #: Estimates within this share of the threshold are counted exactly; over six standard errors.
 NEAR = 0.1
+#: White space that does not count at the ends of a line.
+WHITE = " \t\r\x0b\x0c"
 
 
 def line_key(line: Column) -> Column:
     """What makes two lines equal: their text without surrounding white space."""
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(F.btrim(line, F.lit(WHITE)))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -46,7 +48,7 @@ def remove_boilerplate(docs: DataFrame, text: str = "text", site: str = "source"
     """
     lines = docs.select(docs[key].alias("key"), F.xxhash64(docs[site]).alias("site"),
                         F.explode(F.split(docs[text], "\n")).alias("line"))
-    lines = saved(lines.filter(F.trim("line") != "").withColumn("line", line_key(F.col("line"))), "lines")
+    lines = saved(lines.filter(F.btrim("line", F.lit(WHITE)) != "").withColumn("line", line_key(F.col("line"))), "lines")
     wide = widespread_lines(lines.select("line", "site"), min_sites)
     found = (lines.join(wide, "line", "left_semi").groupBy(F.col("key").alias("of"))
              .agg(F.collect_set("line").alias("wide")))

@@ -197,6 +197,18 @@ def test_benchmark_passages_are_found_whole_and_reordered(spark):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_repetitive_passages_are_found(spark):
+    item = " ".join(["no"] * 12)
+    docs = documents(spark, [(1, f"he said {item} and left"), (2, "no no no, he said")])
+    found = contaminated_documents(docs, spark.createDataFrame([(7, item)], "item_id int, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.covered_words) for r in found] == [(1, 7, 12)]
+
+
+def test_lines_that_differ_in_white_space_at_their_ends_are_equal(spark):
+    docs = documents(spark, [(k, f"own {k}\n{'menu' + chr(13) if k % 2 else chr(9) + 'menu'}\n{chr(9)}", "en", f"site{k}") for k in range(12)])
+    assert sorted(r.text for r in remove_boilerplate(docs).collect()) == sorted(f"own {k}\n\t" for k in range(12))
+
+
 def test_quality_is_learned_from_good_documents(spark):
     rng = random.Random(7)
     rows, labels = [], []
