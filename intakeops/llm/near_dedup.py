@@ -14,7 +14,8 @@ finds such groups beforehand.
 Every member of a band's bucket is compared with one member chosen at random,
 a different one per band, so a bucket of a million copies costs a million
 comparisons.  Where a bucket still holds documents of different groups after
-that, the pairs across these groups are compared as well.  The members of buckets
+that, its members are compared with a few more of them, which joins most of what
+belongs together, and then all pairs across the groups that are left.  The members of buckets
 with very many of these, such as that of a passage on every tenth page, are dealt
 out anew by many longer bands of a finer sketch: similar documents share at least
 one of them, others seldom do.  The same sketch rules out pairs that are not quite
@@ -29,7 +30,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from intakeops.llm.components import components
@@ -44,6 +45,10 @@ BANDS, ROWS = 12, 3
 LEAST_AGREEMENT = 0.5
 #: The members of a bucket with more pairs across groups than this are dealt out anew by the finer sketch.
 MOST_ACROSS = 1000
+#: Members of an open bucket that all of its other groups are compared with before all pairs across groups are.
+MORE_HEADS = 8
+#: Sums of weights are off by less than this share.
+ROUNDING = 1e-6
 #: Document frequencies are counted per hash slot.  Texts of a few hundred words put about
 #: 0.2 % of all documents in every slot, whatever their number, which FREQUENT makes no odds.
 SLOTS = 1 << 18
@@ -189,6 +194,13 @@ def _vectors(batches: Iterator[pa.RecordBatch], idf: Broadcast, fine: bool) -> I
                 ["node", "vector", "bits", "bands"])
 
 
+@F.arrow_udf("double")
+def whole_weight(vectors: pa.Array) -> pa.Array:
+    """Sum of a vector's weights."""
+    data = [v.as_py() for v in vectors]
+    return pa.array([float(np.frombuffer(x, np.float32, len(x) // 12, len(x) // 12 * 8).sum(dtype=np.float64)) for x in data], pa.float64())
+
+
 def weighted_jaccard(a: bytes, b: bytes) -> float:
     """Sum of the smaller weights over sum of the larger ones."""
     (ha, wa), (hb, wb) = (
@@ -226,24 +238,68 @@ def other(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(*[F.col(name).alias(f"{name}2") for name in names])
 
 
-def pairs_across(placed: DataFrame) -> DataFrame:
-    """Pairs (a, b) that may be similar, of different parts but one bucket, from rows (bucket, node, part, draws, bits, bands)."""
-    pair = F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")
-    apart = (F.col("part") < F.col("part2")) & (estimate("bits", "bits2") >= LEAST_ESTIMATE)
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of each vector."""
+    for batch in batches:
+        for node, vector in zip(batch.column("node"), batch.column("vector")):
+            data = vector.as_py()
+            n = len(data) // 12
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(node, n), pa.array(np.frombuffer(data, np.int64, n)), pa.array(np.frombuffer(data, np.float32, n, n * 8).astype(np.float64))],
+                ["node", "shingle", "weight"])
+
+
+def shared_weights(vectors: DataFrame) -> DataFrame:
+    """Per text its whole weight, and how much of it lies in shingles that at least one other of these texts has."""
+    entries = vectors.select("node", "vector").mapInArrow(_entries, "node long, shingle long, weight double")
+    # Of a shingle that one text alone has, the least node and weight are that text's.
+    found = entries.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("weight").alias("weight"))
+    own = found.filter("n = 1").groupBy("node").agg(F.sum("weight").alias("own"))
+    whole = vectors.select("node", whole_weight("vector").alias("whole"))
+    return saved(whole.join(own, "node", "left").select("node", "whole", (F.col("whole") - F.coalesce("own", F.lit(0.0))).alias("shared")), "shared-weights")
+
+
+def maybe_similar(threshold: float) -> Column:
+    """Whether neither the weights that two texts share with others nor their finer sketches rule the pair out."""
+    common = F.least("shared", "shared2")
+    possible = common >= (threshold - ROUNDING) * (F.col("whole") + F.col("whole2") - common)
+    return possible & (estimate("bits", "bits2") >= LEAST_ESTIMATE)
+
+
+def ordered_pair() -> tuple[Column, Column]:
+    return F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")
+
+
+def pairs_with_heads(placed: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) that may be similar, of a few members of each bucket and all members of its other parts."""
+    drawn = Window.partitionBy("bucket").orderBy(F.xxhash64("bucket", "node"), "node")
+    heads = placed.withColumn("nth", F.row_number().over(drawn)).filter(F.col("nth") <= MORE_HEADS)
+    together = (F.col("bucket") == F.col("bucket2")) & (F.col("part") != F.col("part2")) & maybe_similar(threshold)
+    heads = other(heads, "bucket", "node", "part", "draws", "bits", "whole", "shared")
+    return placed.join(heads, together & agree("draws", "draws2")).select(*ordered_pair()).distinct()
+
+
+def pairs_across(placed: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) that may be similar, of different parts but one bucket.
+
+    Rows are (bucket, node, part, draws, bits, bands, whole, shared).
+    """
+    pair = ordered_pair()
+    apart = (F.col("part") < F.col("part2")) & maybe_similar(threshold)
     sizes = placed.groupBy("bucket", "part").count().groupBy("bucket").agg(
         ((F.pow(F.sum("count"), F.lit(2)) - F.sum(F.col("count") * F.col("count"))) / 2).alias("across")).filter("across > 0")
     placed = saved(placed.join(sizes, "bucket"), "open-buckets")
     few = placed.filter(F.col("across") <= MOST_ACROSS)
-    found = few.join(other(few, "bucket", "node", "part", "draws", "bits"),
+    found = few.join(other(few, "bucket", "node", "part", "draws", "bits", "whole", "shared"),
                      (F.col("bucket") == F.col("bucket2")) & apart & agree("draws", "draws2")).select(*pair)
 
-    crowd = placed.filter(F.col("across") > MOST_ACROSS).select("node", "part", "bits", "bands").dropDuplicates(["node"])
+    crowd = placed.filter(F.col("across") > MOST_ACROSS).select("node", "part", "bits", "bands", "whole", "shared").dropDuplicates(["node"])
     dealt = crowd.select("*", F.posexplode("bands").alias("band", "hash"))
     parted = dealt.groupBy("band", "hash").agg(F.min("part").alias("p"), F.max("part").alias("q")).filter("p <> q")
     dealt = saved(dealt.join(parted, ["band", "hash"], "left_semi"), "dealt-members")
     # Of all the bands that a pair shares, the first one yields it.
     first = F.array_position(F.zip_with("bands", "bands2", lambda x, y: x == y), True) == F.col("band") + 1
-    close = dealt.join(other(dealt, "band", "hash", "node", "part", "bits", "bands"),
+    close = dealt.join(other(dealt, "band", "hash", "node", "part", "bits", "bands", "whole", "shared"),
                        (F.col("band") == F.col("band2")) & (F.col("hash") == F.col("hash2")) & apart & first).select(*pair)
     return found.unionByName(close).distinct()
 
@@ -298,7 +354,12 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", th
     placed = saved(placed.join(parted, "bucket", "left_semi"), "open-members")
     vectors = shingle_vectors(placed.select("node").distinct(), texts, docs, idf, fine=True)
     placed = placed.join(texts.select("node", "draws"), "node").join(vectors.select("node", "bits", "bands"), "node")
-    rest = saved(pairs_across(placed).join(links, ["a", "b"], "left_anti"), "candidates")
+    placed = saved(placed.join(shared_weights(vectors), "node"), "open-members")
+    more = saved(pairs_with_heads(placed, threshold).join(links, ["a", "b"], "left_anti"), "candidates")
+    links = links.unionByName(similar_pairs(more, vectors, threshold))
+    placed = placed.drop("part").join(components(links).withColumnRenamed("id", "node"), "node", "left").withColumn(
+        "part", F.coalesce("component", "node")).drop("component")
+    rest = saved(pairs_across(placed, threshold).join(links, ["a", "b"], "left_anti"), "candidates")
     links = links.unionByName(similar_pairs(rest, vectors, threshold))
     groups = components(links)
 
