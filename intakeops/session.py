@@ -38,10 +38,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        context = spark.sparkContext
+        if not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        d = tempfile.mkdtemp(prefix="intakeops-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", d)
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="intakeops-checkpoints-"))
+        return context.getCheckpointDir()
     spark.sparkContext.setCheckpointDir(d)
     return d

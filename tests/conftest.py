@@ -20,9 +20,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="intakeops-test-ckpt-"))
-    s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir"))
+    s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="intakeops-test-ckpt-"))
     yield s
 
 
