@@ -194,9 +194,8 @@ def _vectors(batches: Iterator[pa.RecordBatch], idf: Broadcast, fine: bool) -> I
                 ["node", "vector", "bits", "bands"])
 
 
-@F.arrow_udf("double")
-def whole_weight(vectors: pa.Array) -> pa.Array:
-    """Sum of a vector's weights."""
+def _whole_weights(vectors: pa.Array) -> pa.Array:
+    """Sum of each vector's weights."""
     data = [v.as_py() for v in vectors]
     return pa.array([float(np.frombuffer(x, np.float32, len(x) // 12, len(x) // 12 * 8).sum(dtype=np.float64)) for x in data], pa.float64())
 
@@ -255,7 +254,7 @@ def shared_weights(vectors: DataFrame) -> DataFrame:
     # Of a shingle that one text alone has, the least node and weight are that text's.
     found = entries.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("weight").alias("weight"))
     own = found.filter("n = 1").groupBy("node").agg(F.sum("weight").alias("own"))
-    whole = vectors.select("node", whole_weight("vector").alias("whole"))
+    whole = vectors.select("node", F.arrow_udf(_whole_weights, "double")("vector").alias("whole"))
     return saved(whole.join(own, "node", "left").select("node", "whole", (F.col("whole") - F.coalesce("own", F.lit(0.0))).alias("shared")), "shared-weights")
 
 
