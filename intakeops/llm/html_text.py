@@ -3,12 +3,17 @@
 A tree is built from the tags, with those that authors leave out put in.  What a
 browser would not show is skipped.  Blocks stand on lines of their own, spaced
 as paragraphs and headings are; list items carry bullets or numbers, and the
-cells of a table line up in columns.
+cells of a table line up in columns, also where some span several rows or columns.
+
+Pages may be nested as deeply as they like: the functions that lay them out are
+generators that yield the work on what lies within, and ``run`` keeps the stack.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -19,20 +24,30 @@ from intakeops.llm.frames import packed, table, unpacked
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
-UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is text, not tags.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-UNSEEN = frozenset("head script style title template noscript iframe noembed noframes object audio video canvas svg math datalist select".split())
+UNSEEN = frozenset("head script style title template noscript iframe noembed noframes audio video canvas datalist".split())
+#: Parts of drawings and formulas that are described or defined, not shown.
+UNSEEN_FOREIGN = frozenset("defs desc metadata symbol clippath mask pattern marker annotation annotation-xml".split())
 #: Blocks, with the blank lines that stand around them.
 BLOCKS = dict.fromkeys("""address article aside body center dd details dialog div dt fieldset figcaption footer form header
     hgroup html legend li main nav option search section summary table caption tbody thead tfoot tr""".split(), 0) | dict.fromkeys(
     "blockquote dl figure h1 h2 h3 h4 h5 h6 hr menu ol p pre ul".split(), 1)
+#: Menu entries stand on lines of their own too, but do not end a paragraph.
+ENTRIES = frozenset(["option", "optgroup"])
+#: Lists are indented, and tables aligned, down to these levels.
+DEEPEST_INDENT, DEEPEST_TABLE = 40, 10
+#: Tables of more columns are not aligned, and longer cells do not widen their column.
+MOST_COLUMNS, WIDEST_CELL = 500, 200
 #: Tags that end an open element of these kinds, if no element of the last set lies between.
 SCOPES = frozenset("html table td th caption button".split())
 CLOSES = {
+    "option": ({"option"}, SCOPES | {"select", "datalist", "optgroup"}),
     "li": ({"li"}, SCOPES | {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, SCOPES | {"dl"}), "dd": ({"dt", "dd"}, SCOPES | {"dl"}),
     "tr": ({"tr", "caption"}, {"table"}), "td": ({"td", "th", "caption"}, {"table", "tr"}), "th": ({"td", "th", "caption"}, {"table", "tr"}),
 } | {part: ({"thead", "tbody", "tfoot", "caption"}, {"table"}) for part in ("thead", "tbody", "tfoot")}
@@ -42,10 +57,11 @@ CLOSED_BY_BLOCK = ({"p"}, SCOPES)
 class Node:
     """An element; children are nodes and strings."""
 
-    __slots__ = ("tag", "attrs", "children")
+    __slots__ = ("tag", "attrs", "children", "foreign")
 
-    def __init__(self, tag: str, attrs: str = "") -> None:
+    def __init__(self, tag: str, attrs: str = "", foreign: bool = False) -> None:
         self.tag, self.attrs, self.children = tag, attrs, []
+        self.foreign = foreign or tag in ("svg", "math")  # in a drawing or formula
 
     def attributes(self) -> dict[str, str]:
         found: dict[str, str] = {}
@@ -53,23 +69,37 @@ class Node:
             found.setdefault(name.lower(), unescape(next(filter(None, values), "")))
         return found
 
-    def is_seen(self) -> bool:
-        if self.tag in UNSEEN:
-            return False
+    def visible(self, inherited: bool) -> bool | None:
+        """Whether its text is seen; None if nothing within can be, as it is not displayed."""
+        if self.tag in UNSEEN or self.foreign and self.tag in UNSEEN_FOREIGN:
+            return None
         if not self.attrs or self.attrs.isspace():
-            return True
+            return None if self.tag == "dialog" else inherited
         a = self.attributes()
-        return not ("hidden" in a or UNSEEN_STYLE.search(a.get("style", "")) or self.tag == "dialog" and "open" not in a)
+        style = a.get("style", "")
+        if "hidden" in a or NOT_DISPLAYED.search(style) or self.tag == "dialog" and "open" not in a:
+            return None
+        said = VISIBILITY.findall(style)
+        return said[-1].lower() == "visible" if said else inherited
+
+    def span(self, name: str, most: int) -> int:
+        """How many rows or columns a cell covers."""
+        value = self.attributes().get(name, "1").strip() if self.attrs else "1"
+        return min(max(int(value), 1), most) if re.fullmatch(r"[0-9]{1,9}", value) else 1
 
 
 def parse(html: str) -> Node:
     """The tree of a page; tags that match nothing are left out."""
     root = Node("html")
     open_nodes = [root]
+    open_tags = Counter()
 
     def close(tags: set[str], scope: set[str]) -> None:
+        if not any(open_tags[t] for t in tags):
+            return
         for i in range(len(open_nodes) - 1, 0, -1):
             if open_nodes[i].tag in tags:
+                open_tags.subtract(n.tag for n in open_nodes[i:])
                 del open_nodes[i:]
                 return
             if open_nodes[i].tag in scope:
@@ -88,21 +118,22 @@ def parse(html: str) -> Node:
             continue
         if tag == "body" or tag in BLOCKS and tag != "html":
             close({"head"}, {"html"})
-        if tag == "html" or tag == "body" and any(n.tag == "body" for n in open_nodes):
+        if tag == "html" or tag == "body" and open_tags["body"]:
             continue
         if tag in CLOSES:
             close(*CLOSES[tag])
         if tag in BLOCKS:
             close(*CLOSED_BY_BLOCK)
-        node = Node(tag, match[3])
+        node = Node(tag, match[3], open_nodes[-1].foreign and open_nodes[-1].tag != "foreignobject")
         open_nodes[-1].children.append(node)
         if tag in RAW:
             end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I).search(html, at)
             body = html[at:end.start() if end else len(html)]
             node.children.append(unescape(body) if tag in ("textarea", "title") else body)
             at = end.end() if end else len(html)
-        elif tag not in VOID:
+        elif tag not in VOID and not (node.foreign and match[3].endswith("/")):
             open_nodes.append(node)
+            open_tags[tag] += 1
     open_nodes[-1].children.append(unescape(html[at:]))
     return root
 
@@ -154,120 +185,154 @@ class Page:
         return self.lines
 
 
-def _table(node: Node, page: Page) -> None:
+def run(work: Iterator) -> None:
+    """Work through a generator and all those that it yields, each to its end before the one that yielded it goes on."""
+    stack = [work]
+    while stack:
+        inner = next(stack[-1], None)
+        if inner is None:
+            stack.pop()
+        else:
+            stack.append(inner)
+
+
+def _table(node: Node, page: Page, shown: bool, level: int) -> Iterator:
     """Rows one per line, cells padded to the widest of their column."""
-    rows: list[list[list[str]]] = []
-    loose: list[Node | str] = []
-
-    def gather(part: Node) -> None:
-        for child in part.children:
-            if isinstance(child, str):
-                if child.strip():
-                    loose.append(child)
-            elif not child.is_seen():
-                continue
-            elif child.tag in ("thead", "tbody", "tfoot"):
-                gather(child)
-            elif child.tag == "tr":
-                rows.append([])
-                for cell in child.children:
-                    if isinstance(cell, str) and not cell.strip() or isinstance(cell, Node) and not cell.is_seen():
-                        continue
+    rows: list[list[tuple[Node, bool]]] = []
+    loose: list[tuple[Node | str, bool]] = []
+    parts = [(child, shown) for child in reversed(node.children)]
+    while parts:
+        part, inherited = parts.pop()
+        if isinstance(part, str):
+            if part.strip():
+                loose.append((part, inherited))
+            continue
+        seen = part.visible(inherited)
+        if seen is None:
+            continue
+        if part.tag in ("thead", "tbody", "tfoot"):
+            parts.extend((child, seen) for child in reversed(part.children))
+        elif part.tag == "tr":
+            rows.append([])
+            for cell in part.children:
+                if isinstance(cell, Node) and cell.tag in ("td", "th"):
+                    in_cell = cell.visible(seen)
+                    if in_cell is not None:
+                        rows[-1].append((cell, in_cell))
+                elif isinstance(cell, Node) or cell.strip():
                     holder = Node("td")
-                    holder.children = cell.children if isinstance(cell, Node) and cell.tag in ("td", "th") else [cell]
-                    rows[-1].append(rendered(holder))
-            else:
-                loose.append(child)
-
-    gather(node)
-    for child in loose:  # captions, and what stands outside any cell
-        _render_child(child, page, 0, False)
+                    holder.children = [cell]
+                    rows[-1].append((holder, seen))
+        else:
+            loose.append((part, inherited))
+    for part, inherited in loose:  # captions, and what stands outside any cell
+        holder = Node("caption")
+        holder.children = [part]
+        yield render(holder, page, inherited, level=level)
         page.end_line()
-    widths: list[int] = []
-    for row in rows:
-        widths.extend([0] * (len(row) - len(widths)))
-        for i, cell in enumerate(row[:-1]):
-            widths[i] = max(widths[i], *map(len, cell), 0) if cell else widths[i]
+    if level > DEEPEST_TABLE:
+        for cell, in_cell in (pair for row in rows for pair in row):
+            page.block(0)
+            yield render(cell, page, in_cell, level=level)
+        return
+
+    placed: list[list[tuple[int, int, list[str]]]] = []  # per row: first column, columns and lines of each cell
+    covered: dict[int, int] = {}  # columns that a cell from above still covers, and for how many rows
     for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            parts = [(cell[k] if k < len(cell) else "") for cell in row]
-            line = "  ".join([p.ljust(w) for p, w in zip(parts[:-1], widths)] + parts[-1:]).rstrip()
-            if line:
-                page.text(line, as_is=True)
+        placed.append([])
+        column, below = 0, {c: n - 1 for c, n in covered.items() if n > 1}
+        for cell, in_cell in row:
+            while column in covered:
+                column += 1
+            wide, high = cell.span("colspan", MOST_COLUMNS), cell.span("rowspan", 65534)
+            own = Page()
+            yield render(cell, own, in_cell, level=level)
+            placed[-1].append((column, wide, own.finished()))
+            if high > 1 and column < MOST_COLUMNS:
+                below |= dict.fromkeys(range(column, column + wide), high - 1)
+            column += wide
+        covered = below
+    # Columns in which no cell begins take no room.
+    starts = sorted({column for row in placed for column, _, _ in row})
+    at = {column: i for i, column in enumerate(starts)}
+    widths = [0] * len(starts)
+    aligned = len(starts) <= MOST_COLUMNS
+    for spanning in (False, True) if aligned else ():
+        for row in placed:
+            for column, wide, lines in row[:-1]:
+                first, last = at[column], at[column]
+                while wide > 1 and last + 1 < len(starts) and starts[last + 1] < column + wide:
+                    last += 1
+                if (last > first) == spanning:
+                    need = min(max(map(len, lines), default=0), WIDEST_CELL) - sum(widths[first:last]) - 2 * (last - first)
+                    widths[last] = max(widths[last], need)
+    offsets = [0]
+    for width in widths:
+        offsets.append(offsets[-1] + width + 2)
+    for row in placed:
+        for k in range(max((len(lines) for _, _, lines in row), default=0)):
+            line = ""
+            for i, (column, _, lines) in enumerate(row):
+                line = line.ljust(offsets[at[column]]) if aligned else line
+                if i and not line.endswith("  "):
+                    line = line.rstrip(" ") + "  "
+                line += lines[k] if k < len(lines) else ""
+            if line.strip():
+                page.text(line.rstrip(), as_is=True)
                 page.end_line()
 
 
-def _render_child(child: Node | str, page: Page, depth: int, as_is: bool) -> None:
-    if isinstance(child, str):
-        page.text(child, as_is)
-        return
-    tag = child.tag
-    if tag == "br":
+def _element(node: Node, page: Page, shown: bool, depth: int, as_is: bool, level: int) -> Iterator:
+    """Lay out one element; ``depth`` counts the lists around it, ``level`` the tables."""
+    tag = node.tag
+    if tag == "br" and shown:
         page.end_line(True)
-    if tag in VOID and tag != "hr" or not child.is_seen():
+    seen = node.visible(shown)
+    if tag in VOID and tag != "hr" or seen is None:
         return
-    gap = BLOCKS.get(tag)
+    gap = 0 if tag in ENTRIES or tag == "text" and node.foreign else BLOCKS.get(tag)
+    if tag in ("ul", "ol", "menu") and depth:
+        gap = 0
     if gap is not None:
-        page.block(0 if tag in ("ul", "ol", "menu") and depth else gap)
+        page.block(gap)
     if tag == "table":
-        _table(child, page)
+        yield _table(node, page, seen, level + 1)
     elif tag in ("ul", "ol", "menu"):
-        start = child.attributes().get("start", "1") if child.attrs else "1"
-        number = int(start) if re.fullmatch(r"-?\d{1,9}", start) else 1
-        for item in child.children:
-            if isinstance(item, Node) and item.tag == "li" and item.is_seen():
+        start = node.attributes().get("start", "1") if node.attrs else "1"
+        number = int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1
+        for item in node.children:
+            if isinstance(item, str):
+                if seen:
+                    page.text(item, as_is)
+            elif item.tag == "li" and (in_item := item.visible(seen)) is not None:
                 page.block(0)
-                page.prefix = "  " * depth + (f"{number}. " if tag == "ol" else "- ")
+                page.prefix = "  " * min(depth, DEEPEST_INDENT) + (f"{number}. " if tag == "ol" else "- ")
                 number += 1
-                render(item, page, depth + 1, as_is)
+                yield render(item, page, in_item, depth + 1, as_is, level)
                 page.block(0)
                 page.prefix = ""
             else:
-                _render_child(item, page, depth + 1, as_is)
+                yield _element(item, page, seen, depth + 1, as_is, level)
     else:
-        render(child, page, depth, as_is or tag in ("pre", "textarea"))
+        yield render(node, page, seen, depth, as_is or tag in ("pre", "textarea"), level)
     if gap is not None:
-        page.block(0 if tag in ("ul", "ol", "menu") and depth else gap)
+        page.block(gap)
 
 
-def render(node: Node, page: Page, depth: int = 0, as_is: bool = False) -> None:
+def render(node: Node, page: Page, shown: bool = True, depth: int = 0, as_is: bool = False, level: int = 0) -> Iterator:
+    """Lay out all that lies within a node."""
     for child in node.children:
-        _render_child(child, page, depth, as_is)
-
-
-def rendered(node: Node) -> list[str]:
-    """The lines of a node laid out by itself."""
-    page = Page()
-    render(node, page)
-    return page.finished()
-
-
-#: Elements nested deeper than this are laid out as if they were siblings.
-DEEPEST = 200
-
-
-def flattened(root: Node) -> Node:
-    """The tree with all below DEEPEST levels hung on the last of these, so that laying it out stays within the stack."""
-    level, depth = [root], 0
-    while level and depth < DEEPEST:
-        level, depth = [c for n in level for c in n.children if isinstance(c, Node)], depth + 1
-    for top in level:
-        flat: list[Node | str] = []
-        stack = top.children[::-1]
-        while stack:
-            child = stack.pop()
-            if isinstance(child, str):
-                flat.append(child)
-            elif child.is_seen():
-                flat.append(" ")
-                stack.extend(child.children[::-1])
-        top.children = flat
-    return root
+        if isinstance(child, Node):
+            yield _element(child, page, shown, depth, as_is, level)
+        elif shown:
+            page.text(child, as_is)
 
 
 def visible_text(html: str | None) -> str:
     """A page's visible text; empty for null."""
-    return "\n".join(rendered(flattened(parse(html or "")))).strip("\n")
+    page = Page()
+    run(render(parse(html or ""), page))
+    return "\n".join(page.finished()).strip("\n")
 
 
 def page_texts(html: pa.Array) -> pa.Array:

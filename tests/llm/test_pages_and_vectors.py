@@ -24,6 +24,11 @@ from intakeops.llm.url_filter import judged_urls, split_words
     ("<table><tr><th>Name<th>n<tr><td>long name<td>1</table>after", "Name       n\nlong name  1\nafter"),
     ("<table><tr><td>a<br>b<td>c</table>", "a  c\nb"), ("<pre>a\n  b</pre>", "a\n  b"), ("x<!-- <p>no</p> -->y", "xy"),
     ("<p>it's <a title=\"x > y\">here</a></p>", "it's here"), ("a < b and <b>c", "a < b and c"), ("<table>loose<tr><td>x</table>", "loose\nx"),
+    ("<table><tr><td rowspan=2>aa<td>b<td>c<tr><td>dd<td>e<tr><td colspan=2>wide cell here<td>f</table>",
+     "aa  b           c\n    dd          e\nwide cell here  f"),
+    ("<div style='visibility: hidden'>no <b style='visibility: visible'>yes</b></div>", "yes"),
+    ("<svg><title>t</title><defs/><text>one</text><text>two</text></svg>", "one\ntwo"), ("<object data=x>instead</object>", "instead"),
+    ("pick <select><option>a<option>b</select> now", "pick\na\nb\nnow"), ("<div>" * 300 + "<ul><li>one<li>two</ul><p>x<p>y", "- one\n- two\n\nx\n\ny"),
     ("<h1>T</h1>text</p></div>more", "T\n\ntextmore"), ("<p>a <b> b </b> c", "a b c"),
 ])
 def test_visible_text(html, text):
@@ -31,7 +36,9 @@ def test_visible_text(html, text):
 
 
 def test_deep_and_broken_pages():
-    assert visible_text("<div>" * 5000 + "deep") == "deep"
+    assert visible_text("<div>" * 50_000 + "deep") == "deep"
+    assert visible_text("<ul><li>a" * 2000).count("- a") == 2000
+    assert visible_text("<table><tr><td>a<td>b<br>" * 500).count("a") == 500
     assert visible_text("<a href=\"x>" * 300 + "end").endswith("end") or visible_text("<a href=\"x>" * 300 + "end") == ""
     rng = random.Random(1)
     pieces = ["<", ">", "</", "table", "<td>", "<tr>", "<li>", "<ul>", "</ul>", "text", "\"", "'", "=", "<!--", "-->", "<p ", "&amp", " "]
