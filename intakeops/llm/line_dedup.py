@@ -37,15 +37,16 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 
 def remove_boilerplate(docs: DataFrame, text: str = "text", site: str = "source", key: str = "doc_id",
-                       min_sites: int = 10) -> DataFrame:
-    """``docs`` with every widespread line taken out of ``text``, and ``lines_removed`` added.
+                       min_sites: int = 10, count_as: str | None = "lines_removed") -> DataFrame:
+    """``docs`` with every widespread line taken out of ``text``, and their number added as ``count_as``, if given.
 
     A line counts as widespread if it stands, white space at its ends aside, on
     ``min_sites`` sites or more; blank lines stay.  A document may end up empty
     but is kept.  A null site is a site of its own, a null text stays null with
     0 lines removed, rows that share a key (or have none) are each cleaned, and
-    an input column named ``lines_removed`` is replaced.
+    an input column named like the added one is replaced.
     """
+    added = [count_as] if count_as else []
     lines = docs.select(docs[key].alias("key"), F.xxhash64(docs[site]).alias("site"),
                         F.explode(F.split(docs[text], "\n")).alias("line"))
     lines = saved(lines.filter(F.btrim("line", F.lit(WHITE)) != "").withColumn("line", line_key(F.col("line"))), "lines")
@@ -59,9 +60,9 @@ def remove_boilerplate(docs: DataFrame, text: str = "text", site: str = "source"
     rows = rows.withColumn("kept", F.when(F.col("wide").isNotNull(), kept))
     rows = rows.select(
         "row", F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")).alias(text),
-        F.coalesce(F.size(parts) - F.size("kept"), F.lit(0)).alias("lines_removed"))
-    return unpacked(rows, "row", [text, "lines_removed"]).select(
-        *[c for c in docs.columns if c.lower() != "lines_removed"], "lines_removed")
+        *[F.coalesce(F.size(parts) - F.size("kept"), F.lit(0)).alias(c) for c in added])
+    return unpacked(rows, "row", [text, *added]).select(
+        *[F.col(f"`{c}`") for c in docs.columns if c.lower() not in {a.lower() for a in added}], *added)
 
 
 def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:

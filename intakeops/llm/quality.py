@@ -161,6 +161,14 @@ def scored_documents(docs: DataFrame, labels: DataFrame, text: str = "text", key
     return unpacked(rows, "row", ["held_out", "score", "predicted"])
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality",
+                   threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score ``threshold`` or more, with all of their columns as they were."""
+    score = quality_score(train(docs, labels, text, key, label))
+    rows = docs.select(packed(docs).alias("row"), score(docs[text]).alias("score"))
+    return unpacked(rows.filter(F.col("score") >= threshold), "row", [])
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document."""
     return scored_documents(table(spark, folder, "documents"), table(spark, folder, "labels"), carry=["doc_id"])
