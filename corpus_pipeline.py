@@ -15,31 +15,37 @@ from intakeops.llm.frames import saved, table
 from intakeops.llm.line_dedup import remove_boilerplate
 from intakeops.llm.mixing import emit_copies, mix_sources
 from intakeops.llm.near_dedup import drop_near_duplicates
-from intakeops.llm.quality import scored_documents
+from intakeops.llm.quality import good_documents
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    return scored_documents(docs, table(spark, sf_dir, "labels")).filter("predicted = 1").select(docs.columns)
+    """Documents that the quality classifier accepts.
+
+    A null text is judged as an empty one, and repeated rows are judged alike.
+    """
+    return good_documents(docs, table(spark, sf_dir, "labels"))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that many sources share; ``n_chars`` follows the text."""
-    return remove_boilerplate(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """All documents, without the lines that many sources share; ``n_chars`` follows the text.
+
+    Null texts stay null, and documents that lose all their lines stay as empty ones.
+    """
+    return remove_boilerplate(docs, count_as=None).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates; those without words, null and empty texts among them, all stay."""
     return drop_near_duplicates(docs)
 
 
 def keep_clean_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; null and empty texts hold none."""
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix, a row for each time that a document is taken."""
+    """The training mix, a row for each time that a document is taken; texts without words may be taken too."""
     return emit_copies(mix_sources(docs))
 
 
