@@ -1,10 +1,9 @@
 """Loading the intake tables: row counts and references that point nowhere.
 
-Every reference check is an anti join on non-null keys only, so rows whose
-reference is null (which are never orphans) never pile up in the one shuffle
-partition that null hashes to.  A row with two references counts once when
-either fails: rows failing the first check are counted, and only the rest
-are tested against the second.
+Each check reads its table once, joined to the distinct keys of every table that it
+refers to; a row counts once if any of its references finds none.  Rows without
+a reference are never orphans.  They share a shuffle partition, which adaptive
+execution splits where it grows large.
 """
 
 from __future__ import annotations
@@ -26,20 +25,19 @@ REFERENCES: dict[str, list[tuple[str, str, str]]] = {
     "batch_event": [("batch_event_batch_id", "batch", "batch_id"), ("batch_event_creator_id", "account", "account_id")],
 }
 
-SMALL_PARENTS = ("account", "form_status_type")
+#: Keys of lookup tables, which are broadcast after a check of their size.
+SMALL_KEYS = ("account_id", "form_status_type_id")
 
 
 def _orphans(child: DataFrame, refs: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     """Rows of ``child`` with at least one non-null reference that matches no parent."""
-    remaining = child
-    failed = None
-    for col, parent, key in refs:
-        keys = parent.select(F.col(key).alias(col)).filter(F.col(col).isNotNull())
-        present = remaining.filter(F.col(col).isNotNull())
-        bad = present.join(keys, col, "left_anti")
-        failed = bad if failed is None else failed.unionByName(bad)
-        remaining = remaining.filter(F.col(col).isNull()).unionByName(present.join(keys, col, "left_semi"))
-    return failed
+    dangling = F.lit(False)
+    for i, (col, parent, key) in enumerate(refs):
+        # Distinct keys, so that a repeated parent does not repeat its children.
+        keys = parent.select(F.col(key).alias(col)).filter(F.col(col).isNotNull()).distinct().withColumn(f"_found_{i}", F.lit(True))
+        child = child.join(bounded_broadcast(keys) if key in SMALL_KEYS else keys, col, "left")
+        dangling = dangling | (F.col(col).isNotNull() & F.col(f"_found_{i}").isNull())
+    return child.filter(dangling)
 
 
 def _lock_orphans(entity_lock: DataFrame, form: DataFrame, covering_letter: DataFrame) -> DataFrame:
@@ -55,11 +53,10 @@ def _lock_orphans(entity_lock: DataFrame, form: DataFrame, covering_letter: Data
 
 def load_report(tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, row_count, orphan_rows)`` for each table, repeats included."""
-    parents = {n: (bounded_broadcast(df) if n in SMALL_PARENTS else df) for n, df in tables.items()}
     parts = []
     for name, df in tables.items():
         if name in REFERENCES:
-            orphans = _orphans(df, [(c, parents[p], k) for c, p, k in REFERENCES[name]])
+            orphans = _orphans(df, [(c, tables[p], k) for c, p, k in REFERENCES[name]])
         elif name == "entity_lock":
             orphans = _lock_orphans(df, tables["form"], tables["covering_letter"])
         else:
