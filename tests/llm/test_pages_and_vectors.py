@@ -116,3 +116,11 @@ def test_links_match_brute_force(spark, monkeypatch, block):
     assert all(got[k].kept == (k == got[k].component_id) for k in got)
     assert [got[k].n_links for k in range(400, 408)] == [0, 0, 0, 0, 0, 1, 0, 1] and got[407].component_id == 405
     assert linked_vectors(frame.limit(0)).count() == 0 and linked_vectors(frame.filter(F.col("vec_id") == 401)).count() == 1
+
+
+def test_words_that_keep_company_with_unwanted_ones_count_against_an_address(spark):
+    urls = [f"http://jackpotcasino{k}.com/play" for k in range(30)] + [f"http://garden{k}.com/plants" for k in range(60)]
+    urls += ["http://jackpotworld.com/", "http://gardenworld.com/"]
+    pages = spark.createDataFrame([(k, u, "jackpot casino garden plants world play") for k, u in enumerate(urls)], "page_id int, url string, html string")
+    got = {r.page_id: r.verdict for r in judged_urls(pages).collect()}
+    assert (got[90], got[91]) == ("block", "allow")
