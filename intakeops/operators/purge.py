@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intakeops import config as C
 from intakeops.functions import times
 from intakeops.functions.joins import anti_join, semi_join
+from intakeops.schemas import TABLE_SCHEMAS
 
 
 def processed_cutoff(as_of: dt.datetime, days: int) -> dt.datetime:
@@ -160,6 +161,16 @@ IMAGE_CHILDREN = ("image_event", "image_exception", "image_comment")
 IMAGE_TABLES = ("image", "child_record", "attachment")
 
 
+def _flagged(rows: DataFrame, flag: str, ids: DataFrame, key: Column, spread_by: list[str]) -> DataFrame:
+    """``rows`` with ``flag``, true where ``key`` is among the distinct ``ids`` and null elsewhere.
+
+    Most rows can lack a key.  They match nothing, but a join would send all of
+    them to one task, so they are dealt out by the columns ``spread_by``.
+    """
+    ids = ids.toDF("_id").withColumn(flag, F.lit(True))
+    return rows.join(ids, (F.coalesce(key, F.xxhash64(*spread_by)) == F.col("_id")) & key.isNotNull(), "left").drop("_id")
+
+
 def mark_image_rows(tables: dict[str, DataFrame], keys: PurgeKeys) -> dict[str, DataFrame]:
     """The tables ``image``, ``child_record`` and ``attachment`` with ``_removed``, true where the purge takes the row.
 
@@ -168,21 +179,20 @@ def mark_image_rows(tables: dict[str, DataFrame], keys: PurgeKeys) -> dict[str,
     attachments also with a purged form's image.  Each key set is joined once
     and no row is split off, so every other column stays as it is.
     """
-    forms = keys.forms.select(F.col("form_id").alias("_form")).distinct()
-    images = keys.form_images().withColumnRenamed("image_id", "_image")
-    both = purge_images(keys).withColumnRenamed("image_id", "_image")
-    image = tables["image"].join(both, F.col("image_id") == F.col("_image"), "left")
-    child = (tables["child_record"].join(images, F.col("child_record_image_id") == F.col("_image"), "left")
-             .join(forms, F.col("child_record_form_id") == F.col("_form"), "left"))
-    attachment = (tables["attachment"].join(images, F.col("attachment_image_id") == F.col("_image"), "left")
-                  .join(forms, F.col("attachment_form_id") == F.col("_form"), "left"))
-    of_image, of_form = F.col("_image").isNotNull(), F.col("_form").isNotNull()
+    forms = keys.forms.select("form_id").distinct()
+    images = keys.form_images()
+    image = _flagged(tables["image"], "_image", purge_images(keys), F.col("image_id"), ["image_id"])
     kind = F.col("child_record_table")
-    gone = (kind.isin(*IMAGE_CHILDREN) & of_image) | ((kind == "form_issue") & of_form)
+    contents = [f.name for f in TABLE_SCHEMAS["child_record"].fields]
+    child = _flagged(tables["child_record"], "_image", images, F.when(kind.isin(*IMAGE_CHILDREN), F.col("child_record_image_id")), contents)
+    child = _flagged(child, "_form", forms, F.when(kind == "form_issue", F.col("child_record_form_id")), contents)
+    attachment = _flagged(tables["attachment"], "_image", images, F.col("attachment_image_id"), ["attachment_id"])
+    attachment = _flagged(attachment, "_form", forms, F.col("attachment_form_id"), ["attachment_id"])
+    removed = F.coalesce("_image", "_form", F.lit(False))
     return {
-        "image": image.withColumn("_removed", of_image).drop("_image"),
-        "child_record": child.withColumn("_removed", F.coalesce(gone, F.lit(False))).drop("_image", "_form"),
-        "attachment": attachment.withColumn("_removed", of_image | of_form).drop("_image", "_form"),
+        "image": image.withColumn("_removed", F.coalesce("_image", F.lit(False))).drop("_image"),
+        "child_record": child.withColumn("_removed", removed).drop("_image", "_form"),
+        "attachment": attachment.withColumn("_removed", removed).drop("_image", "_form"),
     }
 
 

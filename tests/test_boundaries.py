@@ -230,6 +230,28 @@ def test_image_purge_plans_have_no_nested_loop(spark):
         assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_rows_without_a_key_are_not_purged_by_one_task(spark):
+    b, env, f, letters = _purge_world(spark)
+    keys = P.PurgeKeys(P.purge_candidates(b, AS_OF), env, f, letters)
+    rows = [("image_event", 5000 + i, None, None, None, None) for i in range(400)]
+    rows += [("form_issue", None, None, None, None, f"issue {i}") for i in range(400)]
+    tables = _image_world(spark) | {"child_record": frame(spark, "child_record", rows),
+                                    "attachment": frame(spark, "attachment", [(i, None, None) for i in range(800)])}
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        marked = P.mark_image_rows(tables, keys)
+        for name in ("child_record", "attachment"):
+            by_task = marked[name].groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("_removed").alias("removed")).collect()
+            assert sum(r.rows for r in by_task) == 800 and max(r.rows for r in by_task) < 400
+            assert not any(r.removed for r in by_task)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_choose_queue_ties_go_to_the_second(spark):
     def q(d1, d2, balance=True):
         depths = spark.createDataFrame([(C.HOTFOLDER, d1), (C.HOTFOLDER2, d2)], "queue string, depth bigint")
