@@ -31,6 +31,8 @@ LEAST_SIDE, GROWTH = 64, 8
 SHARED = 256
 WIDTH, HIDDEN = 8, 24
 STEP_WORDS = 1 << 14
+#: Rows whose chances are worked out together, few enough for a processor's cache.
+BLOCK = 1 << 11
 
 
 def side(distinct: int) -> int:
@@ -86,47 +88,64 @@ class WindowNetwork:
         """Log-probability of each target from the words around it and, to learn, the gradient of their mean."""
         p, n = self.parts, len(target)
         classes, per_class = p["word0"].shape
-        order = np.argsort(target // per_class, kind="stable")
-        near, target = near[order], target[order]
-        klass, word = np.divmod(target, per_class)
-        x = p["embed"][near].reshape(n, -1)
-        h = np.tanh(x @ p["mix"] + p["mix0"])
-        rows = np.arange(n)
-        chance = _softmax(h @ p["klass"] + p["klass0"])
-        log = np.log(chance[rows, klass] + 1e-30)
-        grads = {}
-        if learn:
-            chance[rows, klass] -= 1
-            grads = {"word": np.zeros_like(p["word"]), "word0": np.zeros_like(p["word0"]),
-                     "klass": h.T @ chance / n, "klass0": chance.sum(0) / n}
-            back = chance @ p["klass"].T
+        klass, word = np.divmod(target.astype(np.int32), np.int32(per_class))
+        order = np.argsort(klass.astype(np.uint16), kind="stable")
+        near, klass, word = near.take(order, 0), klass[order], word[order]
+        x = p["embed"].take(near, 0).reshape(n, -1)
+        # The last column, always 1, takes the weights that do not depend on the surroundings.
+        h = np.ones((n, HIDDEN + 1), np.float32)
+        h[:, :-1] = np.tanh(x @ p["mix"] + p["mix0"])
+        to_class = np.vstack([p["klass"], p["klass0"]])
+        to_word = np.concatenate([p["word"], p["word0"][:, None]], 1)
+        log, back = np.empty(n, np.float32), np.zeros((n, HIDDEN + 1), np.float32)
+        by_class, by_word = np.zeros_like(to_class), np.zeros_like(to_word) if learn else None
+        small = _stays_small(to_class)
+        for lo in range(0, n, BLOCK):
+            at = slice(lo, lo + BLOCK)
+            log[at], back[at], g = _choice(h[at], to_class, klass[at], small, learn)
+            by_class += g
+        small = _stays_small(to_word)
         ends = np.searchsorted(klass, np.arange(classes + 1))
         for c in np.flatnonzero(np.diff(ends)):
             at = slice(ends[c], ends[c + 1])
-            own = _softmax(h[at] @ p["word"][c] + p["word0"][c])
-            picked = rows[:len(own)], word[at]
-            log[at] += np.log(own[picked] + 1e-30)
+            chosen, more, g = _choice(h[at], to_word[c], word[at], small, learn)
+            log[at] += chosen
             if learn:
-                own[picked] -= 1
-                grads["word"][c], grads["word0"][c] = h[at].T @ own / n, own.sum(0) / n
-                back[at] += own @ p["word"][c].T
-        if learn:
-            back *= (1 - h * h) / n
-            grads["mix"], grads["mix0"] = x.T @ back, back.sum(0)
-            to_words = (back @ p["mix"].T).reshape(-1, WIDTH)
-            grads["embed"] = np.column_stack([np.bincount(near.ravel(), to_words[:, k], len(p["embed"])) for k in range(WIDTH)])
+                back[at] += more
+                by_word[c] = g
         out = np.empty(n)
         out[order] = log
-        return out, grads
-
-
-def _softmax(z: np.ndarray) -> np.ndarray:
-    top = z.max()
-    # One maximum serves all rows while nothing lies so far below it that its exponential vanishes.
-    z -= top if top - z.min() < 80 else z.max(1, keepdims=True)
+        if not learn:
+            return out, {}
+        h, back = h[:, :-1], back[:, :-1]
+        back = back * ((1 - h * h) / np.float32(n))
+        to_words = (back @ p["mix"].T).reshape(-1, WIDTH)
+        at = near.ravel()
+        return out, {"klass": by_class[:-1] / n, "klass0": by_class[-1] / n, "word": by_word[:, :-1] / n, "word0": by_word[:, -1] / n,
+                     "mix": x.T @ back, "mix0": back.sum(0),
+                     "embed": np.column_stack([np.bincount(at, to_words[:, k], len(p["embed"])) for k in range(WIDTH)])}
+
+
+def _stays_small(weights: np.ndarray) -> bool:
+    """Whether no exponential of a score can overflow or vanish, as no input lies beyond 1."""
+    return np.abs(weights).sum(-2).max() < 80
+
+
+def _choice(h: np.ndarray, weights: np.ndarray, target: np.ndarray, small: bool, learn: bool) -> tuple:
+    """Log-probability of each row's target under a softmax and, to learn, the gradients of its sum by ``h`` and by ``weights``."""
+    z = h @ weights
+    at = np.arange(0, z.size, z.shape[1]) + target
+    if not small:
+        z -= z.max(1, keepdims=True)
     np.exp(z, out=z)
-    z /= (z @ np.ones(z.shape[1], z.dtype))[:, None]
-    return z
+    total = z @ np.ones(z.shape[1], z.dtype)
+    log = np.log(z.ravel()[at] / total + 1e-30)
+    if not learn:
+        return log, 0, 0
+    # Dividing the few columns of h by the totals does the same as dividing all of z.
+    z.ravel()[at] -= total
+    total = total[:, None]
+    return log, (z @ weights.T) / total, (h / total).T @ z
 
 
 def surroundings(numbers: np.ndarray, found: Words, outside: int) -> np.ndarray:

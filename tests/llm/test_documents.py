@@ -16,7 +16,7 @@ from intakeops.llm.decontamination import contaminated_documents, drop_contamina
 from intakeops.llm.line_dedup import remove_boilerplate
 from intakeops.llm.mixing import emit_copies, mix_sources
 from intakeops.llm.near_dedup import drop_near_duplicates, duplicate_classes
-from intakeops.llm.pseudo_likelihood import scored_texts, side
+from intakeops.llm.pseudo_likelihood import WindowNetwork, scored_texts, side
 from intakeops.llm.quality import scored_documents
 from intakeops.llm.substring_dedup import remove_repeats
 
@@ -255,6 +255,36 @@ def test_both_sided_model_prefers_text_in_order(spark):
     assert out[0].words == 60 and scored_texts(documents(spark, rows).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("scale", [1, 400])  # at 400, exponentials of plain scores overflow
+def test_the_network_follows_the_plain_softmax_and_its_gradient(scale):
+    rng = np.random.default_rng(5)
+    net = WindowNetwork.started(rng.integers(1, 50, 64))
+    p = net.parts
+    p["klass"], p["word"] = ((scale * rng.normal(size=p[k].shape)).astype(np.float32) for k in ("klass", "word"))
+    near, target = rng.integers(0, 65, (3000, 4)), rng.integers(0, 64, 3000)
+
+    def plain():
+        q = {k: v.astype(float) for k, v in p.items()}
+        h = np.tanh(q["embed"][near].reshape(3000, -1) @ q["mix"] + q["mix0"])
+        out = 0
+        for z, at in ((h @ q["klass"] + q["klass0"], target // 8),
+                      (np.einsum("nh,nhw->nw", h, q["word"][target // 8]) + q["word0"][target // 8], target % 8)):
+            z -= z.max(1, keepdims=True)
+            out = out + np.log(np.exp(z[np.arange(3000), at]) / np.exp(z).sum(1) + 1e-30)
+        return out
+
+    log, grads = net.run(near, target, learn=True)
+    assert np.allclose(log, plain(), rtol=1e-3, atol=1e-2) and np.allclose(log, net.run(near, target)[0])
+    for name in p if scale == 1 else ():
+        at = np.unravel_index(np.abs(grads[name]).argmax(), p[name].shape)
+        before, ends = p[name][at], []
+        for step in (0.01, -0.01):
+            p[name][at] = before + step
+            ends.append(-plain().mean())
+        p[name][at] = before
+        assert np.isclose((ends[0] - ends[1]) / 0.02, grads[name][at], rtol=0.02), name
+
+
 def test_chances_of_all_words_sum_to_one(spark):
     rows = [(k, f"v{k}") for k in range(9000)]
     out = scored_texts(documents(spark, [*rows, (9000, "v1"), (9001, "v1")])).filter("doc_id < 9000")
