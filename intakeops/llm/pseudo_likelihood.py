@@ -29,10 +29,17 @@ AROUND = (-2, -1, 1, 2)
 LEAST_SIDE, GROWTH = 64, 8
 #: So many of the numbers are shared, by hash, among words that are not frequent enough for their own.
 SHARED = 256
+#: What a hash is shifted by to leave its first 16 bits.
+BEGINNING = np.uint64(48)
 WIDTH, HIDDEN = 8, 24
 STEP_WORDS = 1 << 14
-#: Rows whose chances are worked out together, few enough for a processor's cache.
-BLOCK = 1 << 11
+#: Words scored together; more of them share the work for each class.
+SCORED_WORDS = 1 << 16
+#: Weights of the network that tasks send in one row.
+SENT = 1 << 10
+SCORE_COLUMNS = ["of", "word", "words", "log"]
+#: Rows whose chances are worked out together: their products stay in a processor's cache and need no repacking.
+BLOCK = 1 << 8
 
 
 def side(distinct: int) -> int:
@@ -57,12 +64,20 @@ class Vocabulary:
     numbers: np.ndarray
     size: int
 
+    def __post_init__(self) -> None:
+        """Note where the hashes of each beginning start, so that a word is compared with a few of them only."""
+        begins = (self.hashes >> BEGINNING).astype(np.int64)
+        self.starts = np.searchsorted(begins, np.arange(1 << 16))
+        self.most = int(np.bincount(begins).max()) if len(begins) else 0
+
     def numbered(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return (self.size - SHARED + hashes % np.uint64(SHARED)).astype(np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        shared = (self.size - SHARED + hashes % np.uint64(SHARED)).astype(np.int64)
-        return np.where(self.hashes[at] == hashes, self.numbers[at], shared)
+        out = self.size - SHARED + (hashes % np.uint64(SHARED)).astype(np.int64)
+        start = self.starts[(hashes >> BEGINNING).astype(np.int64)]
+        for k in range(self.most):
+            at = np.minimum(start + k, len(self.hashes) - 1)
+            same = np.flatnonzero(self.hashes[at] == hashes)
+            out[same] = self.numbers[at[same]]
+        return out
 
 
 class WindowNetwork:
@@ -97,22 +112,14 @@ class WindowNetwork:
         h[:, :-1] = np.tanh(x @ p["mix"] + p["mix0"])
         to_class = np.vstack([p["klass"], p["klass0"]])
         to_word = np.concatenate([p["word"], p["word0"][:, None]], 1)
-        log, back = np.empty(n, np.float32), np.zeros((n, HIDDEN + 1), np.float32)
+        log, back = np.zeros(n, np.float32), np.zeros((n, HIDDEN + 1), np.float32)
         by_class, by_word = np.zeros_like(to_class), np.zeros_like(to_word) if learn else None
-        small = _stays_small(to_class)
-        for lo in range(0, n, BLOCK):
-            at = slice(lo, lo + BLOCK)
-            log[at], back[at], g = _choice(h[at], to_class, klass[at], small, learn)
-            by_class += g
+        _choose(h, to_class, klass, _stays_small(to_class), log, back, by_class if learn else None)
         small = _stays_small(to_word)
         ends = np.searchsorted(klass, np.arange(classes + 1))
         for c in np.flatnonzero(np.diff(ends)):
             at = slice(ends[c], ends[c + 1])
-            chosen, more, g = _choice(h[at], to_word[c], word[at], small, learn)
-            log[at] += chosen
-            if learn:
-                back[at] += more
-                by_word[c] = g
+            _choose(h[at], to_word[c], word[at], small, log[at], back[at], by_word[c] if learn else None)
         out = np.empty(n)
         out[order] = log
         if not learn:
@@ -121,9 +128,11 @@ class WindowNetwork:
         back = back * ((1 - h * h) / np.float32(n))
         to_words = (back @ p["mix"].T).reshape(-1, WIDTH)
         at = near.ravel()
-        return out, {"klass": by_class[:-1] / n, "klass0": by_class[-1] / n, "word": by_word[:, :-1] / n, "word0": by_word[:, -1] / n,
-                     "mix": x.T @ back, "mix0": back.sum(0),
-                     "embed": np.column_stack([np.bincount(at, to_words[:, k], len(p["embed"])) for k in range(WIDTH)])}
+        by_class /= n
+        by_word /= n
+        return out, {"klass": by_class[:-1], "klass0": by_class[-1], "word": by_word[:, :-1], "word0": by_word[:, -1],
+                     "mix": sum(x[lo:lo + BLOCK].T @ back[lo:lo + BLOCK] for lo in range(0, n, BLOCK)), "mix0": np.ones(n, np.float32) @ back,
+                     "embed": np.column_stack([np.bincount(at, to_words[:, k], len(p["embed"])).astype(np.float32) for k in range(WIDTH)])}
 
 
 def _stays_small(weights: np.ndarray) -> bool:
@@ -131,30 +140,42 @@ def _stays_small(weights: np.ndarray) -> bool:
     return np.abs(weights).sum(-2).max() < 80
 
 
-def _choice(h: np.ndarray, weights: np.ndarray, target: np.ndarray, small: bool, learn: bool) -> tuple:
-    """Log-probability of each row's target under a softmax and, to learn, the gradients of its sum by ``h`` and by ``weights``."""
-    z = h @ weights
-    at = np.arange(0, z.size, z.shape[1]) + target
-    if not small:
-        z -= z.max(1, keepdims=True)
-    np.exp(z, out=z)
-    total = z @ np.ones(z.shape[1], z.dtype)
-    log = np.log(z.ravel()[at] / total + 1e-30)
-    if not learn:
-        return log, 0, 0
-    # Dividing the few columns of h by the totals does the same as dividing all of z.
-    z.ravel()[at] -= total
-    total = total[:, None]
-    return log, (z @ weights.T) / total, (h / total).T @ z
+def _choose(h: np.ndarray, weights: np.ndarray, target: np.ndarray, small: bool, log: np.ndarray, back: np.ndarray,
+            by_weight: np.ndarray | None) -> None:
+    """Add to ``log`` the log-probability of each row's target under a softmax.
+
+    Where ``by_weight`` is given, the gradients of its sum by ``h`` and by ``weights`` are added to ``back`` and ``by_weight``.
+    """
+    ones, turned = np.ones(weights.shape[1], np.float32), np.ascontiguousarray(weights.T)
+    for lo in range(0, len(h), BLOCK):
+        x = h[lo:lo + BLOCK]
+        z = x @ weights
+        if not small:
+            z -= z.max(1, keepdims=True)
+        np.exp(z, out=z)
+        total = z @ ones
+        flat, at = z.reshape(-1), np.arange(0, z.size, z.shape[1]) + target[lo:lo + BLOCK]
+        log[lo:lo + BLOCK] += np.log(flat[at] / total + 1e-30)
+        if by_weight is not None:
+            # Dividing the few columns of h by the totals does the same as dividing all of z.
+            flat[at] -= total
+            total = total[:, None]
+            back[lo:lo + BLOCK] += (z @ turned) / total
+            by_weight += (x / total).T @ z
 
 
 def surroundings(numbers: np.ndarray, found: Words, outside: int) -> np.ndarray:
     """For each word the numbers of the words around it, ``outside`` where the text has none."""
-    count = np.diff(found.first)
-    lo, hi = np.repeat(found.first[:-1], count), np.repeat(found.first[1:], count)
-    at = np.arange(len(numbers))
-    return np.column_stack([np.where((at + k >= lo) & (at + k < hi), numbers[np.clip(at + k, 0, len(numbers) - 1)], outside)
-                            for k in AROUND])
+    n, most = len(numbers), max(AROUND)
+    text, wide = np.full(n + 2 * most, -1, np.int32), np.zeros(n + 2 * most, numbers.dtype)
+    inner = slice(most, most + n)
+    text[inner] = np.repeat(np.arange(len(found.first) - 1, dtype=np.int32), np.diff(found.first))
+    wide[inner] = numbers
+    out = np.full((n, len(AROUND)), outside)
+    for column, k in enumerate(AROUND):
+        there = slice(most + k, most + k + n)
+        np.copyto(out[:, column], wide[there], where=text[there] == text[inner])
+    return out
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +202,7 @@ def vocabulary(docs: DataFrame) -> tuple[Vocabulary, np.ndarray, DataFrame]:
 
 
 def _trained(batches: Iterator[pa.RecordBatch], start: dict[str, np.ndarray], known: Vocabulary, passes: int) -> Iterator[pa.RecordBatch]:
-    """The task's network as rows (at, value), weighted by its number of words, which stands at -1."""
+    """The task's network in blocks (block, sums), weighted by its number of words, which stands before the weights."""
     net = WindowNetwork({name: x.copy() for name, x in start.items()})
     seen = {name: np.full(x.shape, 1e-8, np.float32) for name, x in start.items()}
     rng, total = np.random.default_rng(11), 0
@@ -199,66 +220,72 @@ def _trained(batches: Iterator[pa.RecordBatch], start: dict[str, np.ndarray], kn
                         seen[name] += g * g
                         net.parts[name] -= (0.05 * g / np.sqrt(seen[name])).astype(np.float32)
     if total:
-        flat = np.concatenate([net.parts[name].ravel() for name in net.parts]).astype(np.float64)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(flat), dtype=np.int32)), pa.array(np.append(1.0, flat) * total)], ["at", "value"])
+        flat = np.concatenate([[1.0], *(part.ravel() for part in net.parts.values())]) * total
+        blocks = [flat[lo:lo + SENT].tobytes() for lo in range(0, len(flat), SENT)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())], ["block", "sums"])
+
+
+def _added(group: pa.Table) -> pa.Table:
+    """One block of all tasks' networks, added up."""
+    total = np.sum([np.frombuffer(sums.as_py()) for sums in group["sums"]], axis=0)
+    return pa.table({"block": group["block"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
 
-def train(docs: DataFrame, text: str = "text", passes: int = 1) -> tuple[WindowNetwork, Vocabulary, DataFrame]:
-    """The network fitted to all documents, each read ``passes`` times, its vocabulary, and each text's ``shared_words``."""
+def trained_networks(docs: DataFrame, net: WindowNetwork, known: Vocabulary, passes: int) -> DataFrame:
+    """Every task's network after its texts, as ``_trained`` sends it."""
+    return docs.mapInArrow(partial(_trained, start=net.parts, known=known, passes=passes), "block int, sums binary")
+
+
+def train(docs: DataFrame, text: str = "text", passes: int = 1) -> tuple[WindowNetwork, Vocabulary, np.ndarray, DataFrame]:
+    """The network fitted to all documents, each read ``passes`` times, and what ``vocabulary`` returns for them."""
     docs = docs.select(docs[text].alias("text"))
     known, frequency, counts = vocabulary(docs)
     net = WindowNetwork.started(frequency)
-    fitted = docs.mapInArrow(partial(_trained, start=net.parts, known=known, passes=passes), "at int, value double")
-    got = fitted.groupBy("at").agg(F.sum("value").alias("value")).toArrow()  # one row per weight of the network
+    got = trained_networks(docs, net, known, passes).groupBy("block").applyInArrow(_added, "block int, sums binary").toArrow()  # the size of one network
     if got.num_rows:
-        values = got["value"].to_numpy()[np.argsort(got["at"].to_numpy())]
+        values = np.concatenate([np.frombuffer(sums) for sums in got.sort_by("block")["sums"].to_pylist()])
         flat, lo = (values[1:] / values[0]).astype(np.float32), 0
         for name, part in net.parts.items():
             net.parts[name] = flat[lo:lo + part.size].reshape(part.shape)
             lo += part.size
-    return net, known, shared_words(docs, known, frequency, counts)
+    return net, known, frequency, counts
+
 
+def _scores(batches: Iterator[pa.RecordBatch], net: WindowNetwork, known: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """Per text a row with its number of words and their log-probability, and a row for each word that shares its number.
 
-def _sharing(batches: Iterator[pa.RecordBatch], known: Vocabulary) -> Iterator[pa.RecordBatch]:
-    """Each word that shares its number, with its text; ``texts`` is 1 at the first one of a text."""
+    The rows of texts have the text's hash as ``word``, so that they are spread like the others.
+    """
     for batch in batches:
         for chunk in chunks(batch.column("text")):
             found = words(chunk)
-            rare = known.numbered(found.hashes) >= known.size - SHARED
-            text = np.repeat(np.arange(chunk.lo, chunk.hi), np.diff(found.first))[rare]
+            numbers = known.numbered(found.hashes)
+            near = surroundings(numbers, found, known.size)
+            log = [net.run(near[k:k + SCORED_WORDS], numbers[k:k + SCORED_WORDS])[0] for k in range(0, len(numbers), SCORED_WORDS)]
+            running = np.append(0.0, np.cumsum(np.concatenate(log or [np.zeros(0)])))
+            of = batch.column("of").slice(chunk.lo, chunk.hi - chunk.lo)
+            count = np.diff(found.first)
+            yield pa.RecordBatch.from_arrays(
+                [of, of, pa.array(count.astype(np.int64)), pa.array(running[found.first[1:]] - running[found.first[:-1]])], SCORE_COLUMNS)
+            rare = numbers >= known.size - SHARED
+            text = np.repeat(np.arange(len(count)), count)[rare]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("of").take(pa.array(text)), pa.array(found.hashes[rare].view(np.int64)),
-                 pa.array((np.diff(text, prepend=-1) != 0).astype(np.int64))], ["of", "word", "texts"])
+                [of.take(pa.array(text)), pa.array(found.hashes[rare].view(np.int64)), pa.nulls(len(text), pa.int64()),
+                 pa.nulls(len(text), pa.float64())], SCORE_COLUMNS)
 
 
-def shared_words(docs: DataFrame, known: Vocabulary, frequency: np.ndarray, counts: DataFrame) -> DataFrame:
-    """(of, within): by the hash of a text, the summed log-share that its rare words have in their numbers.
+def text_scores(docs: DataFrame, net: WindowNetwork, known: Vocabulary, frequency: np.ndarray, counts: DataFrame) -> DataFrame:
+    """(of, words, log_likelihood) by the hash of a text.
 
+    A word that shares its number has the number's chance times its share in it by ``counts``.
     Each number keeps a share of one occurrence for words that were never counted.
     """
-    rare = docs.select(F.xxhash64("text").alias("of"), "text").mapInArrow(partial(_sharing, known=known), "of long, word long, texts long")
+    rows = docs.select(F.xxhash64("text").alias("of"), "text").mapInArrow(
+        partial(_scores, net=net, known=known), "of long, word long, words long, log double")
     total = F.array(*[F.lit(float(n) + 1) for n in frequency[-SHARED:]])[F.expr(f"cast(word & {SHARED - 1} as int)")]
-    logs = rare.join(counts, "word", "left").select("of", "texts", F.log(F.coalesce("n", F.lit(1)) / total).alias("log"))
+    logs = rows.join(counts, "word", "left").select("of", "words", F.coalesce("log", F.log(F.coalesce("n", F.lit(1)) / total)).alias("log"))
     # Equal texts have one hash: their sum is divided by their number.
-    return saved(logs.groupBy("of").agg((F.sum("log") / F.sum("texts")).alias("within")), "shared-words")
-
-
-def text_score(net: WindowNetwork, known: Vocabulary) -> callable:
-    """A function from a text column to its number of words and their summed log-probability."""
-    def score(texts: pa.Array) -> pa.Array:
-        count, total = [], []
-        for chunk in chunks(texts):
-            found = words(chunk)
-            numbers = known.numbered(found.hashes)
-            near = surroundings(numbers, found, known.size)
-            log = [net.run(near[k:k + STEP_WORDS], numbers[k:k + STEP_WORDS])[0] for k in range(0, len(numbers), STEP_WORDS)]
-            running = np.append(0.0, np.cumsum(np.concatenate(log or [np.zeros(0)])))
-            count.append(np.diff(found.first))
-            total.append(running[found.first[1:]] - running[found.first[:-1]])
-        none = [np.zeros(0)]
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(count or none).astype(np.int64)), pa.array(np.concatenate(total or none))],
-                                          ["words", "log_likelihood"])
-    return F.arrow_udf(score, "words long, log_likelihood double")
+    return saved(logs.groupBy("of").agg(F.max("words").alias("words"), (F.sum("log") / F.count("words")).alias("log_likelihood")), "text-scores")
 
 
 def scored_texts(docs: DataFrame, text: str = "text", passes: int = 1, carry: list[str] | None = None) -> DataFrame:
@@ -268,10 +295,9 @@ def scored_texts(docs: DataFrame, text: str = "text", passes: int = 1, carry: li
     words has 0 words, log-likelihood 0 and a null mean.  Equal rows score alike;
     input columns named like the added ones are replaced.
     """
-    net, known, within = train(docs, text, passes)
-    rows = docs.select(packed(docs, carry).alias("row"), F.xxhash64(docs[text]).alias("id"), text_score(net, known)(docs[text]).alias("s"))
-    rows = rows.join(within, F.col("id") == F.col("of"), "left").select(
-        "row", "s.words", (F.col("s.log_likelihood") + F.coalesce("within", F.lit(0.0))).alias("log_likelihood"))
+    scores = text_scores(docs.select(docs[text].alias("text")), *train(docs, text, passes))
+    rows = docs.select(packed(docs, carry).alias("row"), F.xxhash64(docs[text]).alias("id"))
+    rows = rows.join(scores, F.col("id") == F.col("of"), "left").select("row", "words", "log_likelihood")
     mean = F.when(F.col("words") > 0, F.col("log_likelihood") / F.col("words"))
     return unpacked(rows.withColumn("mean_log_likelihood", mean), "row", ["words", "log_likelihood", "mean_log_likelihood"])
 

@@ -16,7 +16,7 @@ from intakeops.llm.decontamination import contaminated_documents, drop_contamina
 from intakeops.llm.line_dedup import remove_boilerplate
 from intakeops.llm.mixing import emit_copies, mix_sources
 from intakeops.llm.near_dedup import drop_near_duplicates, duplicate_classes
-from intakeops.llm.pseudo_likelihood import WindowNetwork, scored_texts, side
+from intakeops.llm.pseudo_likelihood import SHARED, Vocabulary, WindowNetwork, scored_texts, side, trained_networks
 from intakeops.llm.quality import scored_documents
 from intakeops.llm.substring_dedup import remove_repeats
 
@@ -292,6 +292,25 @@ def test_chances_of_all_words_sum_to_one(spark):
     assert side(10**8) > side(10**7) > side(10**6) > side(10**4)
 
 
+def test_words_are_numbered_by_their_whole_hash():
+    rng = np.random.default_rng(2)
+    # Many hashes begin alike, and some words differ from a known one in the last bits only.
+    known = np.unique(rng.integers(0, 1 << 20, 300, dtype=np.uint64) << np.uint64(32))
+    asked = np.concatenate([known, known + np.uint64(1), np.array([0, 2**64 - 1], np.uint64)])
+    number = {int(h): k for k, h in enumerate(known)}
+    for hashes in (known, known[:0]):
+        got = Vocabulary(hashes, np.arange(len(hashes)), 4096).numbered(asked)
+        assert got.tolist() == [number[int(h)] if len(hashes) and int(h) in number else 4096 - SHARED + int(h) % SHARED for h in asked]
+
+
+def test_tasks_send_their_networks_in_few_rows(spark):
+    net = WindowNetwork.started(np.ones(4096))
+    known = Vocabulary(np.zeros(0, np.uint64), np.zeros(0, np.int64), 4096)
+    sent = trained_networks(documents(spark, [(k, "some words to learn") for k in range(40)]).repartition(4).select("text"), net, known, 1)
+    weights = sum(part.size for part in net.parts.values())
+    assert 0 < sent.count() <= 4 * (weights // 1000 + 1)
+
+
 def test_repeated_bytes_match_brute_force(spark):
     rng = random.Random(9)
     passages = [prose(rng, rng.randint(15, 50)) + "\x00é\n" for _ in range(5)]
